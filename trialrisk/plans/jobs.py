@@ -10,11 +10,17 @@ quarantine, merges, streams) write below the session's checkpoint folder
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trialrisk.operators import cleaning as CL
+from trialrisk.operators import ingest as I
+from trialrisk.operators.tables import require_non_empty
 from trialrisk.plans import analyses as A
 from trialrisk.plans import audits as AU
+from trialrisk.plans import collection as CO
+from trialrisk.session import run_dir
 from trialrisk.sources import readers as R
+from trialrisk.sources import sinks as S
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,3 +209,124 @@ def trials_completed_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duration_quantiles_by_area_phase(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.duration_quantiles_by_area_phase(_trials(spark, data_dir))
+
+
+# --- collection from saved pages ---------------------------------------------------
+
+
+
+def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.read_study_pages(spark, data_dir)
+
+
+def _terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.read_search_terms(spark, data_dir)
+
+
+def _hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return I.study_hits(_pages(spark, data_dir))
+
+
+def limit_page_chain(spark: SparkSession, data_dir: str) -> DataFrame:
+    return CO.limit_page_chain(_pages(spark, data_dir))
+
+
+def page_chain_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return CO.page_chain_audit(_pages(spark, data_dir))
+
+
+def page_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return CO.page_counts(_pages(spark, data_dir))
+
+
+def study_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _hits(spark, data_dir)
+
+
+def pull_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return CO.pull_summary(_pages(spark, data_dir))
+
+
+def dedup_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return CO.dedup_counts(_hits(spark, data_dir))
+
+
+def multi_area_trials(spark: SparkSession, data_dir: str) -> DataFrame:
+    return CO.multi_area_trials(_hits(spark, data_dir), _terms(spark, data_dir))
+
+
+def area_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return CO.area_overlap(_hits(spark, data_dir))
+
+
+def approx_distinct_trials_by_term(spark: SparkSession, data_dir: str) -> DataFrame:
+    return CO.approx_distinct_trials_by_term(_hits(spark, data_dir))
+
+
+def failed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed pages, written to a quarantine folder and returned as stored."""
+    out = CO.failed_pages(_pages(spark, data_dir))
+    path = run_dir(spark, "quarantine")
+    S.write_parquet(out, path)
+    return spark.read.schema(out.schema).parquet(path).orderBy("page_id")
+
+
+def collect_trials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collect the raw study table per pull; fails without writing when no study is found."""
+    raw = I.collect_trials(_pages(spark, data_dir), _terms(spark, data_dir))
+    path = run_dir(spark, "raw_by_pull")
+    S.write_raw_by_pull(require_non_empty(raw, "studies"), path)
+    return S.read_raw_by_pull(spark, path)
+
+
+def clean_trials_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collect, then clean each pull's rows; the clean table is written and read back."""
+    raw = collect_trials(spark, data_dir)
+    clean = CL.clean_trials(raw, extra=("pull_id",))
+    path = run_dir(spark, "clean_by_pull")
+    S.write_parquet(clean, path)
+    return spark.read.schema(clean.schema).parquet(path)
+
+
+def termination_by_pull(spark: SparkSession, data_dir: str) -> DataFrame:
+    return CO.termination_by_pull(clean_trials_from_pages(spark, data_dir), CO.pull_times(_pages(spark, data_dir)))
+
+
+# --- storage and exports --------------------------------------------------------------
+
+
+def publish_trials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the clean table and return the stored table read back."""
+    path = run_dir(spark, "trials")
+    S.publish_trials(_trials(spark, data_dir), path)
+    return R.read_trials(spark, path)
+
+
+def trials_sql_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish, open the stored table as the view ``trials`` and select it with SQL."""
+    path = run_dir(spark, "trials")
+    S.publish_trials(_trials(spark, data_dir), path)
+    S.open_trials(spark, path)
+    return spark.sql("SELECT * FROM trials")
+
+
+def trial_lookup(spark: SparkSession, data_dir: str, nct_id: str | None = None) -> DataFrame:
+    """Point lookup of one study id in the published table.
+
+    Without an id, the smallest stored id is looked up (one scalar read).
+    """
+    path = run_dir(spark, "trials")
+    S.publish_trials(_trials(spark, data_dir), path)
+    stored = S.open_trials(spark, path)
+    if nct_id is None:
+        nct_id = stored.agg(F.min("nct_id")).first()[0]
+    return A.trial_lookup(stored, nct_id)
+
+
+def export_trials_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the clean table as CSV and return it read back with its declared schema."""
+    from trialrisk.schemas import TRIALS_SCHEMA
+
+    path = run_dir(spark, "trials_csv")
+    S.write_csv(_trials(spark, data_dir), path)
+    return S.read_csv(spark, path, TRIALS_SCHEMA)

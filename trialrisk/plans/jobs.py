@@ -330,3 +330,32 @@ def export_trials_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     path = run_dir(spark, "trials_csv")
     S.write_csv(_trials(spark, data_dir), path)
     return S.read_csv(spark, path, TRIALS_SCHEMA)
+
+
+# --- history across pulls ---------------------------------------------------------------
+
+
+def _collected_and_times(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return collect_trials(spark, data_dir), CO.pull_times(_pages(spark, data_dir))
+
+
+def current_trials_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge every pull, in time order, into a stored current table; return its final version."""
+    from trialrisk.operators.history import CurrentTable
+    from trialrisk.plans.history import merge_pulls
+
+    collected, times = _collected_and_times(spark, data_dir)
+    table = CurrentTable(spark, run_dir(spark, "current_trials"))
+    return merge_pulls(table, collected, times).orderBy("nct_id")
+
+
+def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    from trialrisk.plans.history import status_transitions as plan
+
+    return plan(*_collected_and_times(spark, data_dir))
+
+
+def newly_stopped_trials(spark: SparkSession, data_dir: str) -> DataFrame:
+    from trialrisk.plans.history import newly_stopped_trials as plan
+
+    return plan(*_collected_and_times(spark, data_dir))

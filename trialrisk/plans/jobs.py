@@ -359,3 +359,75 @@ def newly_stopped_trials(spark: SparkSession, data_dir: str) -> DataFrame:
     from trialrisk.plans.history import newly_stopped_trials as plan
 
     return plan(*_collected_and_times(spark, data_dir))
+
+
+# --- streaming ---------------------------------------------------------------------------
+
+
+def stream_clean_trials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean registry rows as a stream into an append-only trials folder; return the folder."""
+    from trialrisk.streaming import streams as ST
+
+    base = run_dir(spark, "stream_clean_trials")
+    q = ST.start_clean_trials(
+        spark, R.table_stream_source(data_dir, R.REGISTRY_EXPORT), f"{base}/trials", f"{base}/checkpoint"
+    )
+    q.awaitTermination()
+    return ST.read_clean_sink(spark, f"{base}/trials")
+
+
+def stream_termination_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running per-area termination rate over a stream of registry rows."""
+    from trialrisk.streaming import streams as ST
+
+    base = run_dir(spark, "stream_termination_by_area")
+    q = ST.start_termination_by_area(
+        spark, R.table_stream_source(data_dir, R.REGISTRY_EXPORT), f"{base}/changelog", f"{base}/checkpoint"
+    )
+    q.awaitTermination()
+    return ST.termination_by_area_result(spark, f"{base}/changelog")
+
+
+def stream_pages_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages, studies and failures per term and hour over a stream of saved pages."""
+    from trialrisk.streaming import streams as ST
+
+    base = run_dir(spark, "stream_pages_per_hour")
+    q = ST.start_pages_per_hour(
+        spark, R.table_stream_source(data_dir, R.STUDY_PAGES), f"{base}/changelog", f"{base}/checkpoint"
+    )
+    q.awaitTermination()
+    return ST.pages_per_hour_result(spark, f"{base}/changelog")
+
+
+def stream_collect_trials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collect studies from a stream of saved pages; return the per-pull raw table."""
+    from trialrisk.streaming import streams as ST
+
+    base = run_dir(spark, "stream_collect_trials")
+    q, sink = ST.start_collect_trials(
+        spark,
+        R.table_stream_source(data_dir, R.STUDY_PAGES),
+        f"{base}/out",
+        f"{base}/checkpoint",
+        _terms(spark, data_dir),
+    )
+    q.awaitTermination()
+    return sink.raw_table()
+
+
+def stream_current_trials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the current one-row-per-study table up to date from a stream of saved pages."""
+    from trialrisk.streaming import streams as ST
+
+    base = run_dir(spark, "stream_current_trials")
+    q, sink = ST.start_collect_trials(
+        spark,
+        R.table_stream_source(data_dir, R.STUDY_PAGES),
+        f"{base}/out",
+        f"{base}/checkpoint",
+        _terms(spark, data_dir),
+        keep_current=True,
+    )
+    q.awaitTermination()
+    return sink.current_table().orderBy("nct_id")

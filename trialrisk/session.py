@@ -14,11 +14,20 @@ class WorkDirNotSet(RuntimeError):
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Falls back to the folder set with ``SparkContext.setCheckpointDir``.
+    Falls back to the folder set with ``SparkContext.setCheckpointDir``.  A
+    cluster session without either is an error; only a local session gets a
+    folder of its own.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A local session runs on one machine, so a private folder is shared
+        # by all of its tasks; it is named once and reused for the session.
+        import tempfile
+
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="trialrisk-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise WorkDirNotSet("set spark.checkpoint.dir to a folder every executor can reach")
     return root.rstrip("/")

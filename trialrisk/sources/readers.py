@@ -70,3 +70,12 @@ def read_json_pages(spark: SparkSession, path: str) -> DataFrame:
         .json(path)
     )
     return df.withColumn("page_no", F.col("page_no").cast("int"))
+
+
+def table_stream_source(data_dir: str, name: str) -> str:
+    """A file-stream source path for one stored table file.
+
+    Stream sources take folders or glob patterns; the one-character class
+    turns the table's file name into a pattern that matches just that file.
+    """
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"

@@ -35,6 +35,9 @@ def _norm(v):
 def _same(a, b, rel: float) -> bool:
     if a is None or b is None:
         return a is None and b is None
+    numeric = (int, float)
+    if rel > 1e-9 and isinstance(a, numeric) and isinstance(b, numeric) and not isinstance(a, bool):
+        return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=1e-9)
     if isinstance(a, float) or isinstance(b, float):
         if isinstance(a, float) and math.isnan(a):
             return isinstance(b, float) and math.isnan(b)

@@ -84,14 +84,7 @@ def test_stream_pages_per_hour_equals_batch(spark, scratch_dir, folder):
         spark, landing, log, os.path.join(scratch_dir, "ck"), max_lateness=lateness, max_files_per_trigger=3
     )
     feed_in_rounds(os.path.join(d, "study_pages.parquet"), landing, 9, run)
-    sql = """
-    WITH p AS (SELECT DISTINCT ON (page_id) * FROM study_pages)
-    SELECT search_term, time_bucket(INTERVAL 1 HOUR, fetched_at) AS window_start, count(*)::BIGINT AS pages,
-      sum(coalesce(len(studies), 0))::BIGINT AS studies,
-      count(*) FILTER (WHERE coalesce(http_status != 200, true) OR corrupt_record IS NOT NULL)::BIGINT AS failed
-    FROM p GROUP BY 1, 2 ORDER BY 1, 2
-    """
-    assert_same_rows(ST.pages_per_hour_result(spark, log), sql, d, ordered=True)
+    assert_same_rows(ST.pages_per_hour_result(spark, log), CO.PAGES_PER_HOUR_SQL, d, ordered=True)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

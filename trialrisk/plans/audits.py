@@ -201,3 +201,6 @@ DUPLICATE_IDS_SQL = (
 FROM per_row WHERE nct_id IS NOT NULL GROUP BY 1 HAVING sum(copies) >= 2 ORDER BY n_rows DESC, 1
 """
 )
+
+# The published table's rows for the smallest stored id.
+TRIAL_LOOKUP_SQL = CLEAN_TRIALS_CTE + "SELECT * FROM trials WHERE nct_id = (SELECT min(nct_id) FROM trials)"

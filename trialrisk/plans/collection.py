@@ -376,3 +376,13 @@ def termination_by_pull(clean_by_pull: DataFrame, times: DataFrame) -> DataFrame
         .select("pull_id", "pull_time", "total_trials", "terminated_trials", "termination_rate_pct")
         .orderBy("pull_time", "pull_id")
     )
+
+
+# Pages, studies and failures per search term and UTC hour of fetch time.
+PAGES_PER_HOUR_SQL = """
+WITH p AS (SELECT DISTINCT ON (page_id) * FROM study_pages)
+SELECT search_term, time_bucket(INTERVAL 1 HOUR, fetched_at) AS window_start, count(*)::BIGINT AS pages,
+  sum(coalesce(len(studies), 0))::BIGINT AS studies,
+  count(*) FILTER (WHERE coalesce(http_status != 200, true) OR corrupt_record IS NOT NULL)::BIGINT AS failed
+FROM p GROUP BY 1, 2 ORDER BY 1, 2
+"""

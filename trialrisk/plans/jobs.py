@@ -49,7 +49,10 @@ def cleaning_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return CL.quality_report(CL.cleaning_stats(_raw(spark, data_dir)))
+    """The cleaning counters as report lines, also written as a summary file."""
+    lines = CL.quality_report(CL.cleaning_stats(_raw(spark, data_dir)))
+    S.write_report(lines, run_dir(spark, "cleaning_summary"))
+    return lines
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -431,3 +434,27 @@ def stream_current_trials(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     q.awaitTermination()
     return sink.current_table().orderBy("nct_id")
+
+
+# --- reports, exports and the risk model -----------------------------------------------------
+
+
+def export_analysis_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the eight analyses as CSV files; return the index of what was written."""
+    from trialrisk.plans.report import export_analyses
+
+    return export_analyses(_trials(spark, data_dir), run_dir(spark, "exports")).orderBy("analysis")
+
+
+def trial_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole report from saved pages; return the index of the exported analyses."""
+    from trialrisk.plans.report import run_report
+
+    return run_report(spark, data_dir, run_dir(spark, "trial_risk_report"))["exports"].orderBy("analysis")
+
+
+def termination_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the termination model on the clean trials and score each of them."""
+    from trialrisk.plans.model import termination_risk_model as fit_and_score
+
+    return fit_and_score(_trials(spark, data_dir))

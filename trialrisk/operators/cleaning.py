@@ -88,7 +88,12 @@ def clean_trials(raw: DataFrame, na_tokens=rules.NA_TOKENS, extra: tuple[str, ..
     rows and ids stay.  ``extra`` columns (such as ``pull_id``) are carried
     in front.
     """
-    return clean_annotated(annotate(normalize_na_tokens(raw, na_tokens)), extra)
+    tokens = list(na_tokens)
+    if rules.KEPT_STUDY_TYPE not in tokens:
+        # The kept type is never a missing-value token, so testing the raw
+        # text is the same test; done first, it reaches the Parquet reader.
+        raw = raw.filter(F.col("study_type") == F.lit(rules.KEPT_STUDY_TYPE))
+    return clean_annotated(annotate(normalize_na_tokens(raw, tokens)), extra)
 
 
 def _stats_aggs() -> list[Column]:

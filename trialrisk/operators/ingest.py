@@ -76,11 +76,14 @@ def chain_limits(latest: DataFrame, max_pages: int = rules.MAX_PAGES) -> DataFra
     1..max_pages matter, so each chain's list of present pages is bounded by
     ``max_pages`` entries.
     """
-    window = latest.filter((F.col("page_no") >= 1) & (F.col("page_no") <= max_pages))
-    agg = window.groupBy(*CHAIN_KEYS).agg(
-        F.collect_set("page_no").alias("present"),
-        F.min(F.when(F.col("failed"), F.col("page_no"))).alias("first_failed"),
-        F.min(F.when(~F.col("failed") & ~F.col("has_token"), F.col("page_no"))).alias("first_end"),
+    in_range = (F.col("page_no") >= 1) & (F.col("page_no") <= max_pages)
+    # The range test sits inside the aggregates (not as a filter) so this
+    # plan's input is identical to the other use of ``latest`` and Spark
+    # reuses one shuffle of the page metadata for both.
+    agg = latest.groupBy(*CHAIN_KEYS).agg(
+        F.collect_set(F.when(in_range, F.col("page_no"))).alias("present"),
+        F.min(F.when(in_range & F.col("failed"), F.col("page_no"))).alias("first_failed"),
+        F.min(F.when(in_range & ~F.col("failed") & ~F.col("has_token"), F.col("page_no"))).alias("first_end"),
     )
     candidates = F.sequence(F.lit(1), F.lit(max_pages + 1))
     first_missing = F.array_min(F.filter(candidates, lambda j: ~F.array_contains(F.col("present"), j)))
@@ -109,72 +112,101 @@ def used_pages(pages: DataFrame, max_pages: int = rules.MAX_PAGES) -> DataFrame:
     """Metadata of the pages a collection run follows (one row per used page)."""
     latest = latest_pages(page_metadata(pages))
     limits = chain_limits(latest, max_pages)
-    return (
-        latest.join(limits, list(CHAIN_KEYS))
-        .filter((F.col("page_no") >= 1) & (F.col("page_no") <= F.col("pages_used")))
-        .select("pull_id", "search_term", "page_no", "page_id", "fetched_at")
+    joined = latest.join(limits, list(CHAIN_KEYS))
+    return joined.filter((F.col("page_no") >= 1) & (F.col("page_no") <= F.col("pages_used"))).select(
+        "pull_id", "search_term", "page_no", "page_id", "fetched_at"
     )
 
 
-def used_page_bodies(pages: DataFrame, max_pages: int = rules.MAX_PAGES) -> DataFrame:
-    """The used pages with their studies, one row each (exact copies removed).
+_STUDY = "studies.protocolSection"
+# Leaf fields of a study record, by the raw column they feed.
+STUDY_LEAVES: dict[str, str] = {
+    "nct_id": "identificationModule.nctId",
+    "brief_title": "identificationModule.briefTitle",
+    "conditions": "conditionsModule.conditions",
+    "overall_status": "statusModule.overallStatus",
+    "phase": "designModule.phases",
+    "start_date": "statusModule.startDateStruct.date",
+    "completion_date": "statusModule.completionDateStruct.date",
+    "why_stopped": "statusModule.whyStopped",
+    "enrollment_count": "designModule.enrollmentInfo.count",
+    "study_type": "designModule.studyType",
+    "lead_sponsor": "sponsorCollaboratorsModule.leadSponsor.name",
+    "lead_sponsor_class": "sponsorCollaboratorsModule.leadSponsor.class",
+}
+
+
+def study_count(studies: str = "studies") -> Column:
+    """Number of study records on a page (0 when the list is null).
+
+    Counted on one leaf array, so the scan reads only that leaf of the
+    nested records.
+    """
+    ids = F.col(f"{studies}.protocolSection.identificationModule.nctId")
+    return F.greatest(F.coalesce(F.size(ids), F.lit(0)), F.lit(0))
+
+
+def study_columns(pages: DataFrame) -> DataFrame:
+    """Pages with their studies as one array of flat records holding only the needed leaves.
+
+    Each leaf is taken as a whole array straight from the scan (a null
+    record gives null entries, keeping positions), then the arrays are
+    zipped back into records.  Parquet then reads those leaves only, not the
+    long titles and summaries the analysis never uses.
+    """
+    leaves = [F.col(f"{_STUDY}.{path}").alias(name) for name, path in STUDY_LEAVES.items()]
+    return pages.select("page_id", "pull_id", "search_term", "page_no", F.arrays_zip(*leaves).alias("records"))
+
+
+def used_page_studies(pages: DataFrame, max_pages: int = rules.MAX_PAGES) -> DataFrame:
+    """The used pages with their flat study records.
 
-    The page rows are joined to the used-page ids; with a shuffle join the
-    pages are hash-partitioned by ``page_id``, so removing the copies after
-    it needs no further exchange.
+    Exact copies of a page both pass; every consumer either removes them
+    (``study_hits``) or is insensitive to them (the per-study choice of
+    ``collect_trials``).
     """
     used = used_pages(pages, max_pages).select("page_id")
-    bodies = pages.select("page_id", "pull_id", "search_term", "page_no", "studies")
-    return bodies.join(used, "page_id", "left_semi").dropDuplicates(["page_id"])
+    return study_columns(pages).join(used, "page_id", "left_semi")
 
 
-def flatten_study(study: Column, term: Column) -> list[Column]:
-    """The 13 raw columns of one nested study record.
+def flatten_record(rec: Column, term: Column) -> list[Column]:
+    """The 13 raw columns from one flat study record.
 
     A missing module or field gives null, except ``phase`` (first listed
     phase, else ``NA``) and ``conditions`` (joined with ``"; "``, else
     ``UNSPECIFIED``).
     """
-    p = study.getField("protocolSection")
-    ident = p.getField("identificationModule")
-    status = p.getField("statusModule")
-    design = p.getField("designModule")
-    sponsor = p.getField("sponsorCollaboratorsModule").getField("leadSponsor")
-    return [
-        ident.getField("nctId").alias("nct_id"),
-        ident.getField("briefTitle").alias("brief_title"),
-        term.alias("therapeutic_area_search_term"),
-        C.join_or_default(p.getField("conditionsModule").getField("conditions")).alias("conditions"),
-        status.getField("overallStatus").alias("overall_status"),
-        C.first_or_default(design.getField("phases")).alias("phase"),
-        status.getField("startDateStruct").getField("date").alias("start_date"),
-        status.getField("completionDateStruct").getField("date").alias("completion_date"),
-        status.getField("whyStopped").alias("why_stopped"),
-        design.getField("enrollmentInfo").getField("count").alias("enrollment_count"),
-        design.getField("studyType").alias("study_type"),
-        sponsor.getField("name").alias("lead_sponsor"),
-        sponsor.getField("class").alias("lead_sponsor_class"),
-    ]
-
-
-def explode_studies(bodies: DataFrame) -> DataFrame:
-    """One row per study of each page, with its position from 0; pages without studies give none."""
-    return bodies.select(
-        "page_id", "pull_id", "search_term", "page_no", F.posexplode("studies").alias("position", "study")
+    out = []
+    for name in RAW_COLUMNS:
+        if name == "therapeutic_area_search_term":
+            out.append(term.alias(name))
+        elif name == "phase":
+            out.append(C.first_or_default(rec.getField("phase")).alias(name))
+        elif name == "conditions":
+            out.append(C.join_or_default(rec.getField("conditions")).alias(name))
+        else:
+            out.append(rec.getField(name).alias(name))
+    return out
+
+
+def _hits_with_copies(pages: DataFrame, max_pages: int) -> DataFrame:
+    exploded = used_page_studies(pages, max_pages).select(
+        "page_id", "pull_id", "search_term", "page_no", F.posexplode("records").alias("position", "rec")
     )
-
-
-def study_hits(pages: DataFrame, max_pages: int = rules.MAX_PAGES) -> DataFrame:
-    """Every study on every used page, flattened to the raw columns."""
-    exploded = explode_studies(used_page_bodies(pages, max_pages))
     return exploded.select(
+        "page_id",
         "pull_id",
         "page_no",
         F.col("position").cast("int").alias("position"),
-        *flatten_study(F.col("study"), F.col("search_term")),
+        *flatten_record(F.col("rec"), F.col("search_term")),
     )
 
 
+def study_hits(pages: DataFrame, max_pages: int = rules.MAX_PAGES) -> DataFrame:
+    """Every study on every used page, flattened to the raw columns (page copies removed)."""
+    return _hits_with_copies(pages, max_pages).distinct().drop("page_id")
+
+
 def term_ranks(search_terms: DataFrame | None) -> DataFrame | None:
     """The (search_term, term_rank) lookup, marked for broadcast after a size check."""
     if search_terms is None:
@@ -205,9 +237,10 @@ def collect_trials(
     Per pull the first hit of an id wins, by term rank (terms missing from
     the term table last, then by term text), page number and position.  Null
     ids form one key.  The choice is a partial aggregation, so a study found
-    under many terms, or the null id, never gathers in one task.
+    under many terms, or the null id, never gathers in one task; exact copies
+    of a page give identical candidates and collapse in the same step.
     """
-    hits = with_term_order(study_hits(pages, max_pages), search_terms)
+    hits = with_term_order(_hits_with_copies(pages, max_pages), search_terms)
     keep = dedup_keep_first(
         hits.select("pull_id", "term_order", "page_no", "position", *RAW_COLUMNS),
         ["pull_id", "nct_id"],

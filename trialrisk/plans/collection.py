@@ -194,16 +194,15 @@ FROM trials t JOIN pull_times p USING (pull_id) GROUP BY 1, 2 ORDER BY 2, 1
 
 
 def limit_page_chain(pages: DataFrame, max_pages: int = rules.MAX_PAGES) -> DataFrame:
-    """The used pages of every chain, with their study counts."""
-    bodies = I.used_page_bodies(pages, max_pages)
+    """The used pages of every chain, with their study counts.
+
+    Chain decisions use page metadata; the counts come from one pruned scan
+    that reads a single leaf of the study records.
+    """
+    used = I.used_pages(pages, max_pages)
+    counts = pages.select("page_id", I.study_count().cast("int").alias("n_studies")).distinct()
     return T.order_by_keys(
-        bodies.select(
-            "pull_id",
-            "search_term",
-            "page_no",
-            "page_id",
-            F.coalesce(F.size("studies"), F.lit(0)).cast("int").alias("n_studies"),
-        ).withColumn("n_studies", F.greatest(F.col("n_studies"), F.lit(0))),
+        used.join(counts, "page_id").select("pull_id", "search_term", "page_no", "page_id", "n_studies"),
         ["pull_id", "search_term", "page_no"],
     )
 
@@ -268,7 +267,7 @@ def pull_summary(pages: DataFrame) -> DataFrame:
         "search_term",
         "fetched_at",
         I.page_failed().alias("failed"),
-        F.greatest(F.coalesce(F.size("studies"), F.lit(0)), F.lit(0)).alias("n_studies"),
+        I.study_count().alias("n_studies"),
     ).distinct()
     out = per_page.groupBy("pull_id").agg(
         F.count(F.lit(1)).alias("pages_saved"),

@@ -161,7 +161,7 @@ def start_pages_per_hour(
         "search_term",
         "fetched_at",
         I.page_failed().alias("failed"),
-        F.greatest(F.coalesce(F.size("studies"), F.lit(0)), F.lit(0)).alias("n_studies"),
+        I.study_count().alias("n_studies"),
     )
     unique = slim.withWatermark("fetched_at", max_lateness).dropDuplicates(["page_id", "fetched_at"])
     hourly = unique.groupBy("search_term", F.window("fetched_at", "1 hour")).agg(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from trialrisk import rules
 from trialrisk.functions import columns as C
-from trialrisk.operators.tables import broadcast_if_small, dedup_keep_first
+from trialrisk.operators.tables import EmptyInputError, broadcast_if_small, dedup_keep_first
 from trialrisk.schemas import RAW_COLUMNS
 
 CHAIN_KEYS = ("pull_id", "search_term")
@@ -202,6 +202,21 @@ def _hits_with_copies(pages: DataFrame, max_pages: int) -> DataFrame:
     )
 
 
+def has_studies(pages: DataFrame, max_pages: int = rules.MAX_PAGES) -> bool:
+    """True when any used page holds a study.
+
+    Checked on the exploded records before any aggregation, so the scan
+    stops at the first record found.
+    """
+    return not _hits_with_copies(pages, max_pages).select("page_id").isEmpty()
+
+
+def require_studies(pages: DataFrame, max_pages: int = rules.MAX_PAGES) -> None:
+    """Fail (before anything is written) when the used pages hold no study."""
+    if not has_studies(pages, max_pages):
+        raise EmptyInputError("no studies found on the used pages; nothing was written")
+
+
 def study_hits(pages: DataFrame, max_pages: int = rules.MAX_PAGES) -> DataFrame:
     """Every study on every used page, flattened to the raw columns (page copies removed)."""
     return _hits_with_copies(pages, max_pages).distinct().drop("page_id")

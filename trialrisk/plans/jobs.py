@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from trialrisk.operators import cleaning as CL
 from trialrisk.operators import ingest as I
-from trialrisk.operators.tables import require_non_empty
 from trialrisk.plans import analyses as A
 from trialrisk.plans import audits as AU
 from trialrisk.plans import collection as CO
@@ -276,9 +275,11 @@ def failed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collect_trials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collect the raw study table per pull; fails without writing when no study is found."""
-    raw = I.collect_trials(_pages(spark, data_dir), _terms(spark, data_dir))
+    pages = _pages(spark, data_dir)
+    I.require_studies(pages)
+    raw = I.collect_trials(pages, _terms(spark, data_dir))
     path = run_dir(spark, "raw_by_pull")
-    S.write_raw_by_pull(require_non_empty(raw, "studies"), path)
+    S.write_raw_by_pull(raw, path)
     return S.read_raw_by_pull(spark, path)
 
 

@@ -75,17 +75,19 @@ def parse_partial_date(c: ColumnOrName) -> Column:
     """Parse ``YYYY``, ``YYYY-M`` or ``YYYY-M-D`` text to a DATE.
 
     A missing month or day means the first.  Any other text, or a date that
-    does not exist (``2021-02-30``, ``2019-13``), gives null.
+    does not exist (``2021-02-30``, ``2019-13``), gives null.  The parts are
+    checked arithmetically (month 1 to 12, day within the month's length)
+    before ``make_date`` builds the value, so no formatter runs and nothing
+    throws for invalid dates.
     """
     c = _col(c)
     parts = F.split(c, "-")
-    full = F.concat_ws(
-        "-",
-        F.get(parts, 0),
-        F.coalesce(F.get(parts, 1), F.lit("1")),
-        F.coalesce(F.get(parts, 2), F.lit("1")),
-    )
-    return F.when(c.rlike(_PARTIAL_DATE), F.try_to_date(full, "yyyy-M-d"))
+    year = F.get(parts, 0).try_cast("int")
+    month = F.coalesce(F.get(parts, 1).try_cast("int"), F.lit(1))
+    day = F.coalesce(F.get(parts, 2).try_cast("int"), F.lit(1))
+    plausible = c.rlike(_PARTIAL_DATE) & (month >= 1) & (month <= 12) & (day >= 1)
+    month_length = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
+    return F.when(plausible, F.when(day <= month_length, F.make_date(year, month, day)))
 
 
 def duration_months(

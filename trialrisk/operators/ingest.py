@@ -118,24 +118,6 @@ def used_pages(pages: DataFrame, max_pages: int = rules.MAX_PAGES) -> DataFrame:
     )
 
 
-_STUDY = "studies.protocolSection"
-# Leaf fields of a study record, by the raw column they feed.
-STUDY_LEAVES: dict[str, str] = {
-    "nct_id": "identificationModule.nctId",
-    "brief_title": "identificationModule.briefTitle",
-    "conditions": "conditionsModule.conditions",
-    "overall_status": "statusModule.overallStatus",
-    "phase": "designModule.phases",
-    "start_date": "statusModule.startDateStruct.date",
-    "completion_date": "statusModule.completionDateStruct.date",
-    "why_stopped": "statusModule.whyStopped",
-    "enrollment_count": "designModule.enrollmentInfo.count",
-    "study_type": "designModule.studyType",
-    "lead_sponsor": "sponsorCollaboratorsModule.leadSponsor.name",
-    "lead_sponsor_class": "sponsorCollaboratorsModule.leadSponsor.class",
-}
-
-
 def study_count(studies: str = "studies") -> Column:
     """Number of study records on a page (0 when the list is null).
 
@@ -146,59 +128,56 @@ def study_count(studies: str = "studies") -> Column:
     return F.greatest(F.coalesce(F.size(ids), F.lit(0)), F.lit(0))
 
 
-def study_columns(pages: DataFrame) -> DataFrame:
-    """Pages with their studies as one array of flat records holding only the needed leaves.
-
-    Each leaf is taken as a whole array straight from the scan (a null
-    record gives null entries, keeping positions), then the arrays are
-    zipped back into records.  Parquet then reads those leaves only, not the
-    long titles and summaries the analysis never uses.
-    """
-    leaves = [F.col(f"{_STUDY}.{path}").alias(name) for name, path in STUDY_LEAVES.items()]
-    return pages.select("page_id", "pull_id", "search_term", "page_no", F.arrays_zip(*leaves).alias("records"))
-
-
 def used_page_studies(pages: DataFrame, max_pages: int = rules.MAX_PAGES) -> DataFrame:
-    """The used pages with their flat study records.
+    """The used pages with their study records.
 
     Exact copies of a page both pass; every consumer either removes them
     (``study_hits``) or is insensitive to them (the per-study choice of
     ``collect_trials``).
     """
     used = used_pages(pages, max_pages).select("page_id")
-    return study_columns(pages).join(used, "page_id", "left_semi")
+    return pages.select("page_id", "pull_id", "search_term", "page_no", "studies").join(used, "page_id", "left_semi")
 
 
-def flatten_record(rec: Column, term: Column) -> list[Column]:
-    """The 13 raw columns from one flat study record.
+def flatten_study(study: Column, term: Column) -> list[Column]:
+    """The 13 raw columns of one nested study record.
 
     A missing module or field gives null, except ``phase`` (first listed
     phase, else ``NA``) and ``conditions`` (joined with ``"; "``, else
     ``UNSPECIFIED``).
     """
-    out = []
-    for name in RAW_COLUMNS:
-        if name == "therapeutic_area_search_term":
-            out.append(term.alias(name))
-        elif name == "phase":
-            out.append(C.first_or_default(rec.getField("phase")).alias(name))
-        elif name == "conditions":
-            out.append(C.join_or_default(rec.getField("conditions")).alias(name))
-        else:
-            out.append(rec.getField(name).alias(name))
-    return out
+    p = study.getField("protocolSection")
+    ident = p.getField("identificationModule")
+    status = p.getField("statusModule")
+    design = p.getField("designModule")
+    sponsor = p.getField("sponsorCollaboratorsModule").getField("leadSponsor")
+    return [
+        ident.getField("nctId").alias("nct_id"),
+        ident.getField("briefTitle").alias("brief_title"),
+        term.alias("therapeutic_area_search_term"),
+        C.join_or_default(p.getField("conditionsModule").getField("conditions")).alias("conditions"),
+        status.getField("overallStatus").alias("overall_status"),
+        C.first_or_default(design.getField("phases")).alias("phase"),
+        status.getField("startDateStruct").getField("date").alias("start_date"),
+        status.getField("completionDateStruct").getField("date").alias("completion_date"),
+        status.getField("whyStopped").alias("why_stopped"),
+        design.getField("enrollmentInfo").getField("count").alias("enrollment_count"),
+        design.getField("studyType").alias("study_type"),
+        sponsor.getField("name").alias("lead_sponsor"),
+        sponsor.getField("class").alias("lead_sponsor_class"),
+    ]
 
 
 def _hits_with_copies(pages: DataFrame, max_pages: int) -> DataFrame:
     exploded = used_page_studies(pages, max_pages).select(
-        "page_id", "pull_id", "search_term", "page_no", F.posexplode("records").alias("position", "rec")
+        "page_id", "pull_id", "search_term", "page_no", F.posexplode("studies").alias("position", "study")
     )
     return exploded.select(
         "page_id",
         "pull_id",
         "page_no",
         F.col("position").cast("int").alias("position"),
-        *flatten_record(F.col("rec"), F.col("search_term")),
+        *flatten_study(F.col("study"), F.col("search_term")),
     )
 
 

@@ -138,6 +138,28 @@ STUDY_PAGES_SCHEMA = StructType(
     ]
 )
 
+
+
+def without_fields(schema: StructType, names: set[str]) -> StructType:
+    """``schema`` with the named fields removed at every nesting level."""
+    fields = []
+    for f in schema.fields:
+        if f.name in names:
+            continue
+        t = f.dataType
+        if isinstance(t, StructType):
+            t = without_fields(t, names)
+        elif isinstance(t, ArrayType) and isinstance(t.elementType, StructType):
+            t = ArrayType(without_fields(t.elementType, names), t.containsNull)
+        fields.append(StructField(f.name, t, f.nullable))
+    return StructType(fields)
+
+
+# Saved pages as collection reads them: the long free texts that no raw
+# column uses (official title, summary) are left out of the declared schema,
+# so the Parquet reader never decodes them.
+COLLECTION_PAGES_SCHEMA = without_fields(STUDY_PAGES_SCHEMA, {"officialTitle", "descriptionModule"})
+
 # The terms a collection run pages through, by priority.
 SEARCH_TERMS_SCHEMA = StructType(
     [

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from trialrisk.schemas import (
+    COLLECTION_PAGES_SCHEMA,
     PAGE_BODY_SCHEMA,
     RAW_SCHEMA,
     SEARCH_TERMS_SCHEMA,
@@ -33,9 +34,14 @@ def read_registry_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, REGISTRY_EXPORT), RAW_SCHEMA)
 
 
-def read_study_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Saved result pages, one row per page, with nested study records."""
-    return read_parquet(spark, table_path(data_dir, STUDY_PAGES), STUDY_PAGES_SCHEMA)
+def read_study_pages(spark: SparkSession, data_dir: str, full: bool = False) -> DataFrame:
+    """Saved result pages, one row per page, with nested study records.
+
+    By default the records carry only the fields collection uses; ``full``
+    reads every documented field.
+    """
+    schema = STUDY_PAGES_SCHEMA if full else COLLECTION_PAGES_SCHEMA
+    return read_parquet(spark, table_path(data_dir, STUDY_PAGES), schema)
 
 
 def read_search_terms(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ from trialrisk.operators import cleaning as CL
 from trialrisk.operators import history as H
 from trialrisk.operators import ingest as I
 from trialrisk.operators import tables as T
-from trialrisk.schemas import RAW_SCHEMA, STUDY_PAGES_SCHEMA, TRIALS_SCHEMA
+from trialrisk.schemas import COLLECTION_PAGES_SCHEMA, RAW_SCHEMA, TRIALS_SCHEMA
 from trialrisk.sources import sinks as S
 
 AREA = "therapeutic_area_search_term"
@@ -155,7 +155,7 @@ def start_pages_per_hour(
     evicted once the watermark passes; the hourly counts are a windowed
     aggregation under the same watermark, emitted in update mode.
     """
-    pages = read_stream(spark, source, STUDY_PAGES_SCHEMA, max_files_per_trigger)
+    pages = read_stream(spark, source, COLLECTION_PAGES_SCHEMA, max_files_per_trigger)
     slim = pages.select(
         "page_id",
         "search_term",
@@ -223,8 +223,8 @@ class CollectionSink:
         self.keep_current = keep_current
 
     def landed_pages(self) -> DataFrame:
-        return self.spark.read.schema(STUDY_PAGES_SCHEMA).parquet(self.landing).select(
-            *STUDY_PAGES_SCHEMA.fieldNames()
+        return self.spark.read.schema(COLLECTION_PAGES_SCHEMA).parquet(self.landing).select(
+            *COLLECTION_PAGES_SCHEMA.fieldNames()
         )
 
     def raw_table(self) -> DataFrame:
@@ -287,6 +287,6 @@ def start_collect_trials(
 ) -> tuple[StreamingQuery, CollectionSink]:
     """Collect studies continuously as saved pages arrive (late and out of order)."""
     sink = CollectionSink(spark, out_dir, search_terms, keep_current=keep_current)
-    pages = read_stream(spark, source, STUDY_PAGES_SCHEMA, max_files_per_trigger)
+    pages = read_stream(spark, source, COLLECTION_PAGES_SCHEMA, max_files_per_trigger)
     writer = pages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
     return _run(writer, available_now), sink

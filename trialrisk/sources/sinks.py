@@ -68,10 +68,12 @@ def write_lookup_layout(
     Files are partitioned by ``partition_by`` (folder pruning), sorted by
     ``key`` within each file (tight row-group min/max statistics) and carry a
     Parquet Bloom filter on ``key`` (skips row groups on equality lookups).
-    Rows are spread over writers by the partition columns plus the key, so a
-    large area is written by many tasks instead of one.
+    Rows are range-partitioned on the folder columns plus the key: each
+    writer gets a contiguous slice, so a folder is written as a few files
+    with disjoint key ranges, and a large area is split by key range over
+    many writers instead of landing on one.
     """
-    ordered = df.repartition(*[F.col(c) for c in partition_by], F.col(key)).sortWithinPartitions(
+    ordered = df.repartitionByRange(*[F.col(c) for c in partition_by], F.col(key)).sortWithinPartitions(
         *partition_by, key
     )
     (

@@ -50,12 +50,17 @@ def _run(writer, available_now: bool) -> StreamingQuery:
     return writer.start()
 
 
-def _write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
+def _write_batch_partition(df: DataFrame, path: str, batch_id: int, by: tuple[str, ...] = ()) -> None:
+    """Write one micro-batch under ``path``, partitioned by ``by`` and the batch id.
+
+    Dynamic partition overwrite replaces only the partitions this batch
+    writes, so a replayed batch overwrites its own earlier attempt.
+    """
     (
         df.withColumn("batch_id", F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
+        .partitionBy(*by, "batch_id")
         .parquet(path)
     )
 
@@ -223,6 +228,7 @@ class CollectionSink:
         self.keep_current = keep_current
 
     def landed_pages(self) -> DataFrame:
+        """All landed pages; a filter on ``pull_id`` prunes the landing folders."""
         return self.spark.read.schema(COLLECTION_PAGES_SCHEMA).parquet(self.landing).select(
             *COLLECTION_PAGES_SCHEMA.fieldNames()
         )
@@ -239,7 +245,7 @@ class CollectionSink:
             return self.spark.createDataFrame([], like.schema)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        _write_batch_partition(batch, self.landing, batch_id)
+        _write_batch_partition(batch, self.landing, batch_id, by=("pull_id",))
         _write_batch_partition(batch.filter(I.page_failed()), self.quarantine, batch_id)
         touched = [r[0] for r in batch.select("pull_id").distinct().collect()]
         if not touched:

@@ -80,6 +80,7 @@ def test_json_pages_reader(spark, scratch_dir):
         f.write('{"studies": [{"protocolSection": {"identificationModule": {"nctId": "NCT1"}}}],'
                 ' "nextPageToken": "abc"}')
     with open(os.path.join(bad, "body.json"), "w") as f:
+        # A deliberately truncated body, made up for the test.
         f.write('{"studies": [ {')
     df = R.read_json_pages(spark, base)
     got = {r["page_no"]: r for r in df.collect()}

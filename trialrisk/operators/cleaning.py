@@ -73,6 +73,16 @@ def _clean_projection(annotated: DataFrame) -> list[Column]:
     return [F.col(renames.get(c, c)).alias(c) for c in TRIAL_COLUMNS]
 
 
+def keep_study_type(df: DataFrame, study_type: str = rules.KEPT_STUDY_TYPE) -> DataFrame:
+    """Rows whose ``study_type`` equals ``study_type`` exactly; null types are dropped."""
+    return df.filter(F.col("study_type") == F.lit(study_type))
+
+
+def select_trial_columns(df: DataFrame) -> DataFrame:
+    """The 14 columns of the ``trials`` table, in order."""
+    return df.select(*TRIAL_COLUMNS)
+
+
 def clean_annotated(annotated: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """The clean rows of an annotated frame, in the ``trials`` column order."""
     return annotated.filter(F.col("kept")).select(*extra, *_clean_projection(annotated))
@@ -92,7 +102,7 @@ def clean_trials(raw: DataFrame, na_tokens=rules.NA_TOKENS, extra: tuple[str, ..
     if rules.KEPT_STUDY_TYPE not in tokens:
         # The kept type is never a missing-value token, so testing the raw
         # text is the same test; done first, it reaches the Parquet reader.
-        raw = raw.filter(F.col("study_type") == F.lit(rules.KEPT_STUDY_TYPE))
+        raw = keep_study_type(raw)
     return clean_annotated(annotate(normalize_na_tokens(raw, tokens)), extra)
 
 

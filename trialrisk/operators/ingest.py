@@ -168,10 +168,24 @@ def flatten_study(study: Column, term: Column) -> list[Column]:
     ]
 
 
-def _hits_with_copies(pages: DataFrame, max_pages: int) -> DataFrame:
-    exploded = used_page_studies(pages, max_pages).select(
+def explode_studies(pages: DataFrame) -> DataFrame:
+    """One row per study of each page, keeping its page and position (from 0).
+
+    A page whose ``studies`` list is null or empty gives no rows.
+    """
+    return pages.select(
         "page_id", "pull_id", "search_term", "page_no", F.posexplode("studies").alias("position", "study")
     )
+
+
+def flatten_studies(df: DataFrame, study_col: str = "study", term_col: str = "search_term") -> DataFrame:
+    """Project nested study records to the 13 raw columns, keeping the other columns."""
+    keep = [c for c in df.columns if c not in (study_col, term_col)]
+    return df.select(*keep, *flatten_study(F.col(study_col), F.col(term_col)))
+
+
+def _hits_with_copies(pages: DataFrame, max_pages: int) -> DataFrame:
+    exploded = explode_studies(used_page_studies(pages, max_pages))
     return exploded.select(
         "page_id",
         "pull_id",

@@ -145,6 +145,21 @@ def order_by_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.orderBy(*[F.col(c).asc_nulls_first() for c in keys])
 
 
+def union_tagged(frames_by_term: dict[str, DataFrame], term_col: str = "search_term") -> DataFrame:
+    """Concatenate per-term frames, duplicates kept, tagging rows with their term and its rank.
+
+    The rank is the term's position in ``frames_by_term`` (from 1), so the
+    first term listed has priority when rows are later deduplicated.
+    """
+    out = None
+    for rank, (term, df) in enumerate(frames_by_term.items(), start=1):
+        tagged = df.withColumns({term_col: F.lit(term), "term_rank": F.lit(rank)})
+        out = tagged if out is None else out.unionByName(tagged, allowMissingColumns=True)
+    if out is None:
+        raise EmptyInputError("no frames to concatenate")
+    return out
+
+
 def require_non_empty(df: DataFrame, what: str = "rows") -> DataFrame:
     """Fail before any write when ``df`` has no rows."""
     if df.isEmpty():

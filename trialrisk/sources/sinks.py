@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
+from trialrisk.operators.tables import normalize_na_tokens
 from trialrisk.schemas import RAW_COLUMNS, RAW_SCHEMA, TRIALS_SCHEMA
 from trialrisk.sources.readers import read_trials
 
@@ -38,12 +39,14 @@ def write_csv(df: DataFrame, path: str) -> None:
     )
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType, na_tokens=()) -> DataFrame:
     """Read a CSV folder written by :func:`write_csv` with a declared schema.
 
-    A missing path raises, so a stage never runs on nothing.
+    ``na_tokens`` (for example ``rules.NA_TOKENS`` for raw exports) are turned
+    into null in every text column.  A missing path raises, so a stage never
+    runs on nothing.
     """
-    return (
+    df = (
         spark.read.schema(schema)
         .option("header", True)
         .option("multiLine", True)
@@ -55,6 +58,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         .option("mode", "FAILFAST")
         .csv(path)
     )
+    return normalize_na_tokens(df, na_tokens) if na_tokens else df
 
 
 def write_lookup_layout(

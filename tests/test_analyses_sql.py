@@ -43,6 +43,8 @@ ORDERED = [
     ("phase_value_counts", AU.PHASE_VALUE_COUNTS_SQL),
     ("non_interventional_by_type", AU.NON_INTERVENTIONAL_BY_TYPE_SQL),
     ("duplicate_ids", AU.DUPLICATE_IDS_SQL),
+    ("sponsor_name_variants", AU.SPONSOR_NAME_VARIANTS_SQL),
+    ("code_variants", AU.CODE_VARIANTS_SQL),
 ]
 
 UNORDERED = [

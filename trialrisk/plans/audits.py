@@ -204,3 +204,97 @@ FROM per_row WHERE nct_id IS NOT NULL GROUP BY 1 HAVING sum(copies) >= 2 ORDER B
 
 # The published table's rows for the smallest stored id.
 TRIAL_LOOKUP_SQL = CLEAN_TRIALS_CTE + "SELECT * FROM trials WHERE nct_id = (SELECT min(nct_id) FROM trials)"
+
+
+def sponsor_name_variants(raw: DataFrame) -> DataFrame:
+    """Lead sponsor spellings that differ only by ASCII case or white space.
+
+    One row per spelling whose normalised key (white space trimmed and
+    collapsed, ASCII letters lower-cased) has two or more distinct
+    spellings, with its row count.  Counts are aggregated per spelling
+    first, so a dominant sponsor is reduced map-side; the window then runs
+    over distinct spellings only.
+    """
+    from pyspark.sql import Window
+
+    from trialrisk.functions import columns as C
+
+    df = T.normalize_na_tokens(raw).filter(F.col("lead_sponsor").isNotNull())
+    per_spelling = df.groupBy("lead_sponsor").agg(F.count(F.lit(1)).alias("n_rows"))
+    keyed = per_spelling.withColumn("sponsor_key", C.ascii_lower(C.normalize_whitespace("lead_sponsor")))
+    w = Window.partitionBy("sponsor_key")
+    out = keyed.withColumn("n_variants", F.count(F.lit(1)).over(w)).filter(F.col("n_variants") >= 2)
+    return out.select(
+        "sponsor_key", "lead_sponsor", F.col("n_rows").cast("bigint").alias("n_rows"),
+        F.col("n_variants").cast("bigint").alias("n_variants"),
+    ).orderBy("sponsor_key", "lead_sponsor")
+
+
+SPONSOR_NAME_VARIANTS_SQL = (
+    "WITH raw_nulled AS (SELECT " + null_tokens_select() + " FROM registry_export),\n"
+    + """per_spelling AS (
+  SELECT lead_sponsor, count(*) AS n_rows,
+    translate(regexp_replace(regexp_replace(lead_sponsor, '^[ \\t\\n\\x0B\\f\\r]+|[ \\t\\n\\x0B\\f\\r]+$', '', 'g'),
+      '[ \\t\\n\\x0B\\f\\r]+', ' ', 'g'), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS sponsor_key
+  FROM raw_nulled WHERE lead_sponsor IS NOT NULL GROUP BY 1
+),
+counted AS (SELECT *, count(*) OVER (PARTITION BY sponsor_key) AS n_variants FROM per_spelling)
+SELECT sponsor_key, lead_sponsor, n_rows::BIGINT AS n_rows, n_variants::BIGINT AS n_variants
+FROM counted WHERE n_variants >= 2 ORDER BY 1, 2
+"""
+)
+
+CODE_COLUMNS = ("overall_status", "phase", "study_type", "lead_sponsor_class")
+
+
+def code_variants(raw: DataFrame, columns=CODE_COLUMNS) -> DataFrame:
+    """Code values that are not in canonical form (upper case, no surrounding white space).
+
+    One row per column and non-canonical raw value, with its canonical form,
+    whether that canonical form occurs as a value of the column, and the row
+    count.  Cleaning compares codes exactly, so such values are treated as
+    unknown codes (a lower-case ``terminated`` is not flagged as stopped).
+    """
+    from pyspark.sql import Window
+
+    df = T.normalize_na_tokens(raw)
+    long = df.select(
+        F.explode(
+            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_value")) for c in columns])
+        ).alias("v")
+    ).select("v.*").filter(F.col("raw_value").isNotNull())
+    per_value = long.groupBy("column_name", "raw_value").agg(F.count(F.lit(1)).alias("n_rows"))
+    canonical = F.upper(F.regexp_replace(F.col("raw_value"), "^[ \\t\\n\\x0B\\f\\r]+|[ \\t\\n\\x0B\\f\\r]+$", ""))
+    keyed = per_value.withColumn("canonical_value", canonical)
+    w = Window.partitionBy("column_name", "canonical_value")
+    marked = keyed.withColumn(
+        "canonical_known", F.max((F.col("raw_value") == F.col("canonical_value")).cast("int")).over(w) == 1
+    )
+    return (
+        marked.filter(F.col("raw_value") != F.col("canonical_value"))
+        .select("column_name", "raw_value", "canonical_value", "canonical_known",
+                F.col("n_rows").cast("bigint").alias("n_rows"))
+        .orderBy("column_name", "raw_value")
+    )
+
+
+CODE_VARIANTS_SQL = (
+    "WITH raw_nulled AS (SELECT " + null_tokens_select() + " FROM registry_export),\n"
+    + "long AS ("
+    + " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, {c} AS raw_value FROM raw_nulled WHERE {c} IS NOT NULL" for c in CODE_COLUMNS
+    )
+    + """),
+per_value AS (
+  SELECT column_name, raw_value, count(*) AS n_rows,
+    upper(regexp_replace(raw_value, '^[ \\t\\n\\x0B\\f\\r]+|[ \\t\\n\\x0B\\f\\r]+$', '', 'g')) AS canonical_value
+  FROM long GROUP BY 1, 2
+),
+marked AS (
+  SELECT *, bool_or(raw_value = canonical_value) OVER (PARTITION BY column_name, canonical_value) AS canonical_known
+  FROM per_value
+)
+SELECT column_name, raw_value, canonical_value, canonical_known, n_rows::BIGINT AS n_rows
+FROM marked WHERE raw_value != canonical_value ORDER BY 1, 2
+"""
+)

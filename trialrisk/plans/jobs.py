@@ -459,3 +459,14 @@ def termination_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     from trialrisk.plans.model import termination_risk_model as fit_and_score
 
     return fit_and_score(_trials(spark, data_dir))
+
+
+# --- further data-quality audits --------------------------------------------------------------
+
+
+def sponsor_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AU.sponsor_name_variants(_raw(spark, data_dir))
+
+
+def code_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AU.code_variants(_raw(spark, data_dir))

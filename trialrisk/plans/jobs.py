@@ -40,7 +40,13 @@ def normalize_na_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_trials(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _trials(spark, data_dir)
+    """Clean the raw table, write it (replacing the previous one) with its counters; return it as stored."""
+    from trialrisk.schemas import TRIALS_SCHEMA
+
+    base = run_dir(spark, "clean_trials")
+    stats = CL.clean_and_write(_raw(spark, data_dir), f"{base}/trials")
+    S.write_parquet(stats, f"{base}/cleaning_stats")
+    return spark.read.schema(TRIALS_SCHEMA).parquet(f"{base}/trials")
 
 
 def cleaning_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -303,7 +309,7 @@ def publish_trials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the clean table and return the stored table read back."""
     path = run_dir(spark, "trials")
     S.publish_trials(_trials(spark, data_dir), path)
-    return R.read_trials(spark, path)
+    return S.open_trials(spark, path)
 
 
 def trials_sql_view(spark: SparkSession, data_dir: str) -> DataFrame:

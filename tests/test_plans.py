@@ -25,7 +25,10 @@ def test_no_python_evaluation(spark, sf_small, name):
 
 
 def test_cleaning_is_one_stage_with_pushed_filter(spark, sf_small):
-    plan = plan_text(J.clean_trials(spark, sf_small))
+    from trialrisk.operators import cleaning as CL
+    from trialrisk.sources import readers as R
+
+    plan = plan_text(CL.clean_trials(R.read_registry_export(spark, sf_small)))
     assert "Exchange" not in plan
     assert "EqualTo(study_type,INTERVENTIONAL)" in plan
 

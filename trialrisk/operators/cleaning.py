@@ -159,22 +159,14 @@ def cleaning_stats_by(raw: DataFrame, keys: tuple[str, ...], na_tokens=rules.NA_
 def clean_and_write(raw: DataFrame, path: str, na_tokens=rules.NA_TOKENS) -> DataFrame:
     """Clean ``raw``, overwrite the clean table at ``path`` and return the audit counters.
 
-    The counters are attached to the annotated rows with ``observe`` and
-    computed by the same job that writes the clean rows: one pass over the
-    raw data yields both, and the counters see every raw row because they
-    sit before the study-type filter.
+    Both come from the same annotated rows: the clean rows are a filter and
+    projection of them, written in one narrow job, and the counters are one
+    global aggregate over them, taken before the study-type filter so they
+    see every raw row.
     """
-    from pyspark.sql import Observation
-
-    spark = raw.sparkSession
     annotated = annotate(normalize_na_tokens(raw, na_tokens))
-    observation = Observation("cleaning_stats")
-    observed = annotated.observe(observation, *_stats_aggs())
-    clean_annotated(observed).write.mode("overwrite").parquet(path)
-    counts = observation.get
-    names = list(STATS_COLUMNS[:-1])
-    row = spark.createDataFrame([tuple(int(counts.get(n) or 0) for n in names)], ", ".join(f"{n} bigint" for n in names))
-    return _finish_stats(row)
+    clean_annotated(annotated).write.mode("overwrite").parquet(path)
+    return cleaning_stats_annotated(annotated)
 
 
 def null_profile(raw: DataFrame, na_tokens=rules.NA_TOKENS) -> DataFrame:

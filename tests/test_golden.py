@@ -113,7 +113,7 @@ def test_empty_input_gives_zero_counters(spark):
     assert (kpi["total_trials"], kpi["terminated_trials"], kpi["termination_rate_pct"]) == (0, 0, None)
 
 
-def test_clean_and_write_counts_in_the_same_pass(spark, raw, tmp_path):
+def test_clean_and_write_returns_counters(spark, raw, tmp_path):
     stats = CL.clean_and_write(raw, str(tmp_path / "trials"))
     assert tuple(stats.first()) == (11, 3, 1, 1, 2, 1, 3, 2, 2, 9, 81.8)
     stored = spark.read.parquet(str(tmp_path / "trials"))

@@ -48,3 +48,22 @@ def test_study_scan_skips_long_texts(spark, sf_small):
     text = plan_text(I.collect_trials(R.read_study_pages(spark, sf_small), R.read_search_terms(spark, sf_small)))
     assert "briefSummary" not in text and "officialTitle" not in text
     assert plan.count() >= 0
+
+
+def test_per_study_choice_is_partially_aggregated_before_the_shuffle(spark, sf_small):
+    from trialrisk.operators import ingest as I
+    from trialrisk.sources import readers as R
+
+    plan = plan_text(I.collect_trials(R.read_study_pages(spark, sf_small), R.read_search_terms(spark, sf_small)))
+    assert "partial_min" in plan
+
+
+@pytest.mark.parametrize("name", ["termination_by_area", "sponsor_portfolio", "termination_by_condition"])
+def test_group_rates_are_partially_aggregated(spark, sf_small, name):
+    plan = plan_text(getattr(J, name)(spark, sf_small))
+    assert "partial_count" in plan or "partial_sum" in plan
+
+
+def test_pull_time_join_never_shuffles_study_rows_by_pull(spark, sf_small):
+    plan = plan_text(J.status_transitions(spark, sf_small))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

@@ -371,7 +371,7 @@ def termination_by_pull(clean_by_pull: DataFrame, times: DataFrame) -> DataFrame
     """Termination rate of each collection run, in pull-time order."""
     rates = T.rate_by(clean_by_pull, ["pull_id"])
     return (
-        rates.join(times, "pull_id")
+        rates.join(T.broadcast_if_small(times), "pull_id")
         .select("pull_id", "pull_time", "total_trials", "terminated_trials", "termination_rate_pct")
         .orderBy("pull_time", "pull_id")
     )

@@ -77,9 +77,9 @@ def chain_limits(latest: DataFrame, max_pages: int = rules.MAX_PAGES) -> DataFra
     ``max_pages`` entries.
     """
     in_range = (F.col("page_no") >= 1) & (F.col("page_no") <= max_pages)
-    # The range test sits inside the aggregates (not as a filter) so this
-    # plan's input is identical to the other use of ``latest`` and Spark
-    # reuses one shuffle of the page metadata for both.
+    # The range test sits inside the aggregates rather than in a filter, so
+    # every chain gets a row, including one with no page in range (it uses
+    # no pages and ends with page 1 missing).
     agg = latest.groupBy(*CHAIN_KEYS).agg(
         F.collect_set(F.when(in_range, F.col("page_no"))).alias("present"),
         F.min(F.when(in_range & F.col("failed"), F.col("page_no"))).alias("first_failed"),

@@ -59,3 +59,15 @@ def test_registered_model_scores_every_trial(spark):
     n_trials = J.clean_trials(spark, d).count()
     assert scored.count() == n_trials
     assert scored.filter("termination_risk < 0 OR termination_risk > 1 OR termination_risk IS NULL").count() == 0
+
+
+def test_weighted_fit_on_counts_equals_fit_on_trials(spark):
+    trials = CL.clean_trials(synthetic_raw(spark, n=1500, seed=3)).cache()
+    on_counts = M.score_trials(M.fit_risk_model(trials, max_iter=300), trials)
+    per_trial = M.fit_risk_model_per_trial(trials, max_iter=300).transform(M.risk_features(trials))
+    from pyspark.ml.functions import vector_to_array
+
+    a = {r["nct_id"]: r["termination_risk"] for r in on_counts.collect()}
+    b = {r["nct_id"]: r["p"] for r in per_trial.select("nct_id", vector_to_array("probability")[1].alias("p")).collect()}
+    assert a.keys() == b.keys()
+    assert max(abs(a[k] - b[k]) for k in a) < 1e-4

@@ -1,11 +1,17 @@
 """A model of early termination, fitted and applied with Spark ML.
 
 Features are the trial traits the analyses compare: therapeutic area, phase,
-enrollment size bucket and sponsor class, one-hot encoded (unknown or unseen
-values get their own slot), plus an indicator for missing enrollment.  A
-logistic regression is fitted by distributed L-BFGS (one tree aggregation of
-gradients per iteration), so the fit scales with the number of executors and
-never gathers rows on the driver.
+enrollment size bucket (its own value when enrollment is missing) and
+sponsor class, one-hot encoded (unseen values get their own slot).
+
+All features are categorical, so the likelihood depends on the data only
+through, per combination of values, how many trials stopped and how many did
+not.  The training table is therefore that aggregate, two weighted rows per
+combination, built by one partial aggregation; logistic regression with
+those weights has the same optimum as on the individual trials, and each
+L-BFGS iteration runs over a table whose size is bounded by the number of
+combinations instead of the number of trials.  Scoring joins each trial to
+its combination's risk.
 """
 
 from __future__ import annotations
@@ -18,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialrisk.functions import columns as C
+from trialrisk.operators.tables import broadcast_if_small
 
 CATEGORICAL = ("therapeutic_area_search_term", "phase_clean", "enrollment_bucket", "lead_sponsor_class")
 
@@ -34,7 +41,17 @@ def risk_features(trials: DataFrame) -> DataFrame:
     )
 
 
-def risk_pipeline(reg_param: float = 0.01, max_iter: int = 50) -> Pipeline:
+def training_table(features: DataFrame) -> DataFrame:
+    """Per combination of trait values: one row for stopped and one for other trials, weighted by count."""
+    counts = features.groupBy(*CATEGORICAL).agg(
+        F.sum("label").alias("stopped"), F.count(F.lit(1)).cast("double").alias("n")
+    )
+    stopped = counts.select(*CATEGORICAL, F.lit(1.0).alias("label"), F.col("stopped").alias("weight"))
+    other = counts.select(*CATEGORICAL, F.lit(0.0).alias("label"), (F.col("n") - F.col("stopped")).alias("weight"))
+    return stopped.unionByName(other).filter(F.col("weight") > 0)
+
+
+def risk_pipeline(reg_param: float = 0.01, max_iter: int = 50, weighted: bool = True) -> Pipeline:
     idx = [
         StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep", stringOrderType="alphabetAsc")
         for c in CATEGORICAL
@@ -46,23 +63,42 @@ def risk_pipeline(reg_param: float = 0.01, max_iter: int = 50) -> Pipeline:
         dropLast=False,
     )
     assemble = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL], outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=max_iter)
+    lr = LogisticRegression(
+        featuresCol="features", labelCol="label", regParam=reg_param, maxIter=max_iter, tol=1e-9,
+        # Indicator features need no scaling, and without it the penalty is
+        # the same whether rows are trials or weighted combinations.
+        standardization=False,
+        **({"weightCol": "weight"} if weighted else {}),
+    )
     return Pipeline(stages=[*idx, enc, assemble, lr])
 
 
 def fit_risk_model(trials: DataFrame, reg_param: float = 0.01, max_iter: int = 50) -> PipelineModel:
-    """Fit the termination model on clean trials."""
-    return risk_pipeline(reg_param, max_iter).fit(risk_features(trials))
+    """Fit the termination model on the per-combination counts of clean trials."""
+    return risk_pipeline(reg_param, max_iter).fit(training_table(risk_features(trials)))
+
+
+def fit_risk_model_per_trial(trials: DataFrame, reg_param: float = 0.01, max_iter: int = 50) -> PipelineModel:
+    """The same model fitted on one row per trial (slower; for checking the weighted fit)."""
+    return risk_pipeline(reg_param, max_iter, weighted=False).fit(risk_features(trials))
 
 
 def score_trials(model: PipelineModel, trials: DataFrame) -> DataFrame:
-    """Each trial with its traits, its observed flag and the modelled termination risk."""
-    scored = model.transform(risk_features(trials))
-    return scored.select(
+    """Each trial with its traits, its observed flag and the modelled termination risk.
+
+    The model is applied once per combination of trait values; trials get
+    their combination's risk through a join with that small table.
+    """
+    features = risk_features(trials)
+    combos = features.select(*CATEGORICAL).distinct()
+    risks = model.transform(combos).select(
+        *CATEGORICAL, F.round(vector_to_array("probability")[1], 6).alias("termination_risk")
+    )
+    return features.join(broadcast_if_small(risks), list(CATEGORICAL), "left").select(
         "nct_id",
         *CATEGORICAL,
         F.col("label").cast("int").alias("terminated_flag"),
-        F.round(vector_to_array("probability")[1], 6).alias("termination_risk"),
+        "termination_risk",
     )
 
 

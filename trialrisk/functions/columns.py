@@ -71,6 +71,23 @@ def flag_in(c: ColumnOrName, values: Iterable[str] = rules.STOPPED_STATUSES) ->
     return F.when(_col(c).isin(list(values)), F.lit(1)).otherwise(F.lit(0)).cast("int")
 
 
+def date_parts(c: ColumnOrName) -> Column:
+    """The ``-``-separated parts of a date text (input of :func:`date_from_parts`)."""
+    return F.split(_col(c), "-")
+
+
+def date_from_parts(c: ColumnOrName, parts: ColumnOrName) -> Column:
+    """The DATE written by text ``c``, given its parts ``date_parts(c)``; see :func:`parse_partial_date`."""
+    c = _col(c)
+    parts = _col(parts)
+    year = F.get(parts, 0).try_cast("int")
+    month = F.coalesce(F.get(parts, 1).try_cast("int"), F.lit(1))
+    day = F.coalesce(F.get(parts, 2).try_cast("int"), F.lit(1))
+    plausible = c.rlike(_PARTIAL_DATE) & (month >= 1) & (month <= 12) & (day >= 1)
+    month_length = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
+    return F.when(plausible, F.when(day <= month_length, F.make_date(year, month, day)))
+
+
 def parse_partial_date(c: ColumnOrName) -> Column:
     """Parse ``YYYY``, ``YYYY-M`` or ``YYYY-M-D`` text to a DATE.
 
@@ -80,14 +97,7 @@ def parse_partial_date(c: ColumnOrName) -> Column:
     before ``make_date`` builds the value, so no formatter runs and nothing
     throws for invalid dates.
     """
-    c = _col(c)
-    parts = F.split(c, "-")
-    year = F.get(parts, 0).try_cast("int")
-    month = F.coalesce(F.get(parts, 1).try_cast("int"), F.lit(1))
-    day = F.coalesce(F.get(parts, 2).try_cast("int"), F.lit(1))
-    plausible = c.rlike(_PARTIAL_DATE) & (month >= 1) & (month <= 12) & (day >= 1)
-    month_length = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
-    return F.when(plausible, F.when(day <= month_length, F.make_date(year, month, day)))
+    return date_from_parts(c, date_parts(c))
 
 
 def duration_months(

@@ -39,24 +39,35 @@ def annotate(raw: DataFrame) -> DataFrame:
     ``completion_date_parsed``, ``duration_raw`` (before nulling),
     ``duration_months``, ``terminated_flag``, ``enrollment_numeric`` (before
     nulling), ``enrollment_clean``, ``sponsor_class_clean`` and ``kept``.
+
+    The two dates and the enrollment number are produced by a one-row
+    generator.  Spark pushes later filters (``duration_months IS NOT
+    NULL``, ``enrollment_count IS NOT NULL``) below plain projections by
+    inlining their expressions, which would parse each text several times
+    per row; a filter on generator output stays above the generator, so each
+    text is parsed once.  The split parts are computed in the projection
+    below it, where common subexpressions are evaluated once.
     """
-    start = C.parse_partial_date("start_date")
-    completion = C.parse_partial_date("completion_date")
-    out = raw.withColumns(
+    names = raw.columns
+    prepared = raw.select(
+        *names, C.date_parts("start_date").alias("_start_parts"), C.date_parts("completion_date").alias("_end_parts")
+    )
+    parsed = F.struct(
+        C.date_from_parts("start_date", "_start_parts").alias("start_date_parsed"),
+        C.date_from_parts("completion_date", "_end_parts").alias("completion_date_parsed"),
+        C.coerce_numeric("enrollment_count").alias("enrollment_numeric"),
+    )
+    out = prepared.select(*names, F.inline(F.array(parsed)))
+    out = out.withColumns(
         {
             "phase_clean": C.recode("phase"),
             "phase_unmapped": F.col("phase").isNull() | ~F.col("phase").isin(list(rules.PHASE_MAP)),
-            "start_date_parsed": start,
-            "completion_date_parsed": completion,
             "terminated_flag": C.flag_in("overall_status"),
-            "enrollment_numeric": C.coerce_numeric("enrollment_count"),
             "sponsor_class_clean": C.fill_missing("lead_sponsor_class"),
             "kept": F.coalesce(F.col("study_type") == F.lit(rules.KEPT_STUDY_TYPE), F.lit(False)),
+            "duration_raw": C.duration_months("start_date_parsed", "completion_date_parsed"),
         }
     )
-    out = out.withColumns(
-        {"duration_raw": C.duration_months("start_date_parsed", "completion_date_parsed")}
-    )
     return out.withColumns(
         {
             "duration_months": C.null_outside("duration_raw"),

@@ -34,6 +34,18 @@ def _col(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def bind(value: Column, body) -> Column:
+    """``body(value)``, with ``value`` evaluated once.
+
+    Filters that Spark pushes below a projection inline the projected
+    expressions, and filters get no common-subexpression elimination, so an
+    expression that names an input several times would be recomputed for
+    each mention.  Binding the input to a lambda variable (over a one-item
+    array) keeps it to one evaluation wherever the expression is inlined.
+    """
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def null_tokens(c: ColumnOrName, tokens: Iterable[str] = rules.NA_TOKENS) -> Column:
     """Null when the whole text equals one of ``tokens`` (exact, case-sensitive)."""
     c = _col(c)
@@ -71,23 +83,6 @@ def flag_in(c: ColumnOrName, values: Iterable[str] = rules.STOPPED_STATUSES) ->
     return F.when(_col(c).isin(list(values)), F.lit(1)).otherwise(F.lit(0)).cast("int")
 
 
-def date_parts(c: ColumnOrName) -> Column:
-    """The ``-``-separated parts of a date text (input of :func:`date_from_parts`)."""
-    return F.split(_col(c), "-")
-
-
-def date_from_parts(c: ColumnOrName, parts: ColumnOrName) -> Column:
-    """The DATE written by text ``c``, given its parts ``date_parts(c)``; see :func:`parse_partial_date`."""
-    c = _col(c)
-    parts = _col(parts)
-    year = F.get(parts, 0).try_cast("int")
-    month = F.coalesce(F.get(parts, 1).try_cast("int"), F.lit(1))
-    day = F.coalesce(F.get(parts, 2).try_cast("int"), F.lit(1))
-    plausible = c.rlike(_PARTIAL_DATE) & (month >= 1) & (month <= 12) & (day >= 1)
-    month_length = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
-    return F.when(plausible, F.when(day <= month_length, F.make_date(year, month, day)))
-
-
 def parse_partial_date(c: ColumnOrName) -> Column:
     """Parse ``YYYY``, ``YYYY-M`` or ``YYYY-M-D`` text to a DATE.
 
@@ -97,7 +92,17 @@ def parse_partial_date(c: ColumnOrName) -> Column:
     before ``make_date`` builds the value, so no formatter runs and nothing
     throws for invalid dates.
     """
-    return date_from_parts(c, date_parts(c))
+    c = _col(c)
+
+    def from_parts(parts: Column) -> Column:
+        year = F.get(parts, 0).try_cast("int")
+        month = F.coalesce(F.get(parts, 1).try_cast("int"), F.lit(1))
+        day = F.coalesce(F.get(parts, 2).try_cast("int"), F.lit(1))
+        plausible = (month >= 1) & (month <= 12) & (day >= 1)
+        month_length = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
+        return F.when(plausible, F.when(day <= month_length, F.make_date(year, month, day)))
+
+    return F.when(c.rlike(_PARTIAL_DATE), bind(F.split(c, "-"), from_parts))
 
 
 def duration_months(
@@ -113,8 +118,7 @@ def null_outside(
     hi: float = rules.DURATION_MAX_MONTHS,
 ) -> Column:
     """Keep ``c`` when it lies in [lo, hi]; null otherwise."""
-    c = _col(c)
-    return F.when((c >= F.lit(lo)) & (c <= F.lit(hi)), c)
+    return bind(_col(c), lambda x: F.when((x >= F.lit(lo)) & (x <= F.lit(hi)), x))
 
 
 def is_numeric_text(c: ColumnOrName) -> Column:
@@ -137,7 +141,11 @@ def coerce_numeric(c: ColumnOrName) -> Column:
     ``1,200`` and words give null.
     """
     c = _col(c)
-    return F.when(is_numeric_text(c), _strip(c).try_cast("double"))
+
+    def finite(v: Column) -> Column:
+        return F.when(v.isNotNull() & (F.abs(v) != F.lit(float("inf"))), v)
+
+    return F.when(c.rlike(_NUMBER), bind(_strip(c).try_cast("double"), finite))
 
 
 def null_non_positive(c: ColumnOrName) -> Column:

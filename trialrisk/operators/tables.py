@@ -23,15 +23,29 @@ def normalize_na_tokens(df: DataFrame, tokens: Iterable[str] = rules.NA_TOKENS)
     unchanged, so applying it twice equals applying it once.
     """
     tokens = list(tokens)
+    if not tokens:
+        return df
+    # Written as SQL text: one expression per column instead of one small
+    # object per token, which keeps building the plan cheap.
+    listed = ", ".join(_sql_string(t) for t in tokens)
     out = []
     for field in df.schema.fields:
+        name = _sql_name(field.name)
         if isinstance(field.dataType, StringType):
-            out.append(C.null_tokens(F.col(field.name), tokens).alias(field.name))
+            out.append(F.expr(f"CASE WHEN {name} IN ({listed}) THEN NULL ELSE {name} END").alias(field.name))
         else:
-            out.append(F.col(field.name))
+            out.append(F.col(name))
     return df.select(*out)
 
 
+def _sql_string(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _sql_name(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def filter_cohort(
     df: DataFrame,
     not_null: Sequence[str] = (),

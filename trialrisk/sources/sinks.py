@@ -75,9 +75,12 @@ def write_lookup_layout(
     Rows are range-partitioned on the folder columns plus the key: each
     writer gets a contiguous slice, so a folder is written as a few files
     with disjoint key ranges, and a large area is split by key range over
-    many writers instead of landing on one.
+    many writers instead of landing on one.  A hash of the whole row is the
+    last range key, so even an id repeated on a large share of the rows is
+    spread over several writers.
     """
-    ordered = df.repartitionByRange(*[F.col(c) for c in partition_by], F.col(key)).sortWithinPartitions(
+    row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
+    ordered = df.repartitionByRange(*[F.col(c) for c in partition_by], F.col(key), row_hash).sortWithinPartitions(
         *partition_by, key
     )
     (

@@ -118,3 +118,10 @@ def test_clean_and_write_returns_counters(spark, raw, tmp_path):
     assert tuple(stats.first()) == (11, 3, 1, 1, 2, 1, 3, 2, 2, 9, 81.8)
     stored = spark.read.parquet(str(tmp_path / "trials"))
     assert sorted(r["nct_id"] for r in stored.collect()) == [f"E0{i}" for i in range(1, 10)]
+
+
+def test_counter_schema(raw):
+    from trialrisk.schemas import CLEANING_STATS_SCHEMA
+
+    got = [(f.name, f.dataType) for f in CL.cleaning_stats(raw).schema]
+    assert got == [(f.name, f.dataType) for f in CLEANING_STATS_SCHEMA]

@@ -140,3 +140,20 @@ def test_collection_does_not_depend_on_partitioning(spark):
     base = sorted(I.collect_trials(frame(spark, rows)).collect())
     again = sorted(I.collect_trials(frame(spark, rows).repartition(7)).collect())
     assert base == again
+
+
+def test_union_tagged_keeps_duplicates_and_ranks_terms(spark):
+    from trialrisk.operators.tables import union_tagged
+
+    a = spark.createDataFrame([("X",), ("Y",)], "nct_id string")
+    b = spark.createDataFrame([("X",)], "nct_id string")
+    out = sorted(tuple(r) for r in union_tagged({"oncology": a, "cardiology": b}).collect())
+    assert out == [("X", "cardiology", 2), ("X", "oncology", 1), ("Y", "oncology", 1)]
+
+
+def test_explode_and_flatten_studies(spark):
+    rows = [page("oncology", 1, [study("A", phases=["PHASE3"]), None], token=None)]
+    flat = I.flatten_studies(I.explode_studies(frame(spark, rows)))
+    got = {r["position"]: r for r in flat.collect()}
+    assert got[0]["nct_id"] == "A" and got[0]["phase"] == "PHASE3" and got[0]["page_no"] == 1
+    assert got[1]["nct_id"] is None and got[1]["conditions"] == "UNSPECIFIED"

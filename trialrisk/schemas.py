@@ -7,7 +7,6 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     ArrayType,
-    BooleanType,
     DateType,
     DoubleType,
     IntegerType,
@@ -198,4 +197,3 @@ CLEANING_STATS_SCHEMA = StructType(
     + [StructField("pct_rows_retained", DoubleType(), True)]
 )
 
-BOOLEAN = BooleanType()

@@ -99,7 +99,7 @@ def test_stream_collect_and_current_equal_batch(spark, scratch_dir, folder):
     def run():
         q, sink = ST.start_collect_trials(
             spark, landing, os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ck"), terms,
-            keep_current=True, max_files_per_trigger=4,
+            keep_current=True, max_files_per_trigger=4, snapshot_every=2,
         )
         holder["sink"] = sink
         return q

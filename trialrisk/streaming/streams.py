@@ -217,8 +217,11 @@ class CollectionSink:
         search_terms: DataFrame | None,
         max_pages: int = rules.MAX_PAGES,
         keep_current: bool = False,
+        snapshot_every: int = 20,
     ):
         self.spark = spark
+        self.snapshot_every = snapshot_every
+        self.current_snapshots = f"{out_dir}/current_snapshots"
         self.landing = f"{out_dir}/landing"
         self.quarantine = f"{out_dir}/quarantine"
         self.raw = f"{out_dir}/raw_by_pull"
@@ -255,6 +258,8 @@ class CollectionSink:
         if self.keep_current:
             self._log_current(new_raw, touched, batch_id)
         S.write_raw_by_pull(new_raw, self.raw)
+        if self.keep_current and (batch_id + 1) % self.snapshot_every == 0:
+            self._snapshot_current(batch_id)
 
     def _log_current(self, new_raw: DataFrame, touched: list[int], batch_id: int) -> None:
         stored = self._stored_raw(new_raw).select(*new_raw.columns)
@@ -274,11 +279,34 @@ class CollectionSink:
         )
         _write_batch_partition(entries, self.current_log, batch_id)
 
-    def current_table(self) -> DataFrame:
-        """The standing current table: the newest logged row per study, tombstones removed."""
+    def _latest_snapshot(self, before: int | None = None) -> int | None:
+        try:
+            ids = self.spark.read.parquet(self.current_snapshots).select("batch_id").distinct()
+        except AnalysisException:
+            return None
+        if before is not None:
+            ids = ids.filter(F.col("batch_id") < before)
+        return ids.agg(F.max("batch_id")).first()[0]
+
+    def _current_view(self, upto: int | None = None) -> DataFrame:
+        """Newest row per study from the latest snapshot plus the log entries after it."""
+        snap_id = self._latest_snapshot(None if upto is None else upto + 1)
         log = self.spark.read.parquet(self.current_log)
-        latest = latest_from_changelog(log, ["nct_id"])
-        return latest.filter(~F.col("deleted")).select(*H.CURRENT_COLUMNS)
+        if upto is not None:
+            log = log.filter(F.col("batch_id") <= upto)
+        if snap_id is not None:
+            snap = self.spark.read.parquet(self.current_snapshots).filter(F.col("batch_id") == snap_id)
+            log = snap.unionByName(log.filter(F.col("batch_id") > snap_id))
+        return latest_from_changelog(log, ["nct_id"])
+
+    def _snapshot_current(self, batch_id: int) -> None:
+        """Write the current table as of ``batch_id``; later reads skip the log before it."""
+        view = self._current_view(upto=batch_id).filter(~F.col("deleted"))
+        _write_batch_partition(view.select(*H.CURRENT_COLUMNS, "deleted"), self.current_snapshots, batch_id)
+
+    def current_table(self) -> DataFrame:
+        """The standing current table: the newest row per study, tombstones removed."""
+        return self._current_view().filter(~F.col("deleted")).select(*H.CURRENT_COLUMNS)
 
 
 def start_collect_trials(
@@ -290,9 +318,10 @@ def start_collect_trials(
     keep_current: bool = False,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    snapshot_every: int = 20,
 ) -> tuple[StreamingQuery, CollectionSink]:
     """Collect studies continuously as saved pages arrive (late and out of order)."""
-    sink = CollectionSink(spark, out_dir, search_terms, keep_current=keep_current)
+    sink = CollectionSink(spark, out_dir, search_terms, keep_current=keep_current, snapshot_every=snapshot_every)
     pages = read_stream(spark, source, COLLECTION_PAGES_SCHEMA, max_files_per_trigger)
     writer = pages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
     return _run(writer, available_now), sink

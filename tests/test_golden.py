@@ -125,3 +125,15 @@ def test_counter_schema(raw):
 
     got = [(f.name, f.dataType) for f in CL.cleaning_stats(raw).schema]
     assert got == [(f.name, f.dataType) for f in CLEANING_STATS_SCHEMA]
+
+
+def test_null_profile_of_empty_table(spark):
+    empty = spark.createDataFrame([], RAW_SCHEMA)
+    got = [tuple(r) for r in CL.null_profile(empty).collect()]
+    assert got == [(c, 0) for c in RAW_SCHEMA.fieldNames()]
+
+
+def test_null_profile_counts_tokens(raw):
+    got = dict(tuple(r) for r in CL.null_profile(raw).collect())
+    # E01, E05, E06 and E11 have no reason; E07 has the token N/A
+    assert got["why_stopped"] == 5 and got["phase"] == 2 and got["study_type"] == 1

@@ -34,6 +34,7 @@ def _trials(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_na_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw table with whole-field missing-value tokens turned into null."""
     from trialrisk.operators.tables import normalize_na_tokens as op
 
     return op(_raw(spark, data_dir))
@@ -50,6 +51,7 @@ def clean_trials(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaning_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row of counters saying what each cleaning rule changed or dropped."""
     return CL.cleaning_stats(_raw(spark, data_dir))
 
 
@@ -61,34 +63,42 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null count per raw column after missing-value tokens."""
     return AU.null_profile(_raw(spark, data_dir))
 
 
 def phase_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct raw phase value, its clean label, row count and whether it is unmapped."""
     return AU.phase_value_counts(_raw(spark, data_dir))
 
 
 def date_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every date text that is present but does not parse, one row per row and field."""
     return AU.date_parse_failures(_raw(spark, data_dir))
 
 
 def duration_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows whose duration was nulled for being negative or over 240 months."""
     return AU.duration_outliers(_raw(spark, data_dir))
 
 
 def enrollment_invalid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enrollment texts nulled by cleaning, with the reason."""
     return AU.enrollment_invalid(_raw(spark, data_dir))
 
 
 def non_interventional_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows dropped by the study-type filter, per study type."""
     return AU.non_interventional_by_type(_raw(spark, data_dir))
 
 
 def cleaning_stats_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaning counters per therapeutic area."""
     return AU.cleaning_stats_by_area(_raw(spark, data_dir))
 
 
 def duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Study ids on two or more raw rows, with how far the copies differ."""
     return AU.duplicate_ids(_raw(spark, data_dir))
 
 
@@ -96,126 +106,157 @@ def duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def termination_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Termination rate per therapeutic area; rate descending, then area."""
     return A.termination_by_area(_trials(spark, data_dir))
 
 
 def termination_by_phase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Termination rate per phase, phases without an applicable label left out."""
     return A.termination_by_phase(_trials(spark, data_dir))
 
 
 def termination_by_area_phase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Termination rate per area and phase; area, then phase order."""
     return A.termination_by_area_phase(_trials(spark, data_dir))
 
 
 def duration_by_area_phase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean duration in months per area and phase; area, then phase as text."""
     return A.duration_by_area_phase(_trials(spark, data_dir))
 
 
 def stop_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stopped trials per stop-reason category; most frequent first."""
     return A.stop_reasons(_trials(spark, data_dir))
 
 
 def termination_by_sponsor_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Termination rate per lead sponsor class; rate descending, then class."""
     return A.termination_by_sponsor_class(_trials(spark, data_dir))
 
 
 def termination_by_enrollment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Termination rate per enrollment size bucket, in bucket order."""
     return A.termination_by_enrollment(_trials(spark, data_dir))
 
 
 def trials_started_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trials started per year and area; year, then area."""
     return A.trials_started_by_year(_trials(spark, data_dir))
 
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row of headline figures for the dashboard."""
     return A.kpi_summary(_trials(spark, data_dir))
 
 
 def duration_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean duration per area over trials with an applicable phase; longest first."""
     return A.duration_by_area(_trials(spark, data_dir))
 
 
 def trial_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean trials with the dashboard's derived labels."""
     return A.trial_features(_trials(spark, data_dir))
 
 
 def termination_by_area_enrollment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Termination rate per area and enrollment bucket."""
     return A.termination_by_area_enrollment(_trials(spark, data_dir))
 
 
 def termination_by_phase_enrollment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Termination rate per phase and enrollment bucket."""
     return A.termination_by_phase_enrollment(_trials(spark, data_dir))
 
 
 def termination_by_area_sponsor_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Termination rate per area and sponsor class; area, rate descending, class."""
     return A.termination_by_area_sponsor_class(_trials(spark, data_dir))
 
 
 def termination_by_start_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Termination rate by the year trials started."""
     return A.termination_by_start_year(_trials(spark, data_dir))
 
 
 def termination_by_area_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Termination rate per area and start year; year, then area."""
     return A.termination_by_area_year(_trials(spark, data_dir))
 
 
 def stop_reasons_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stopped trials per area and category, with the category's share of the area."""
     return A.stop_reasons_by_area(_trials(spark, data_dir))
 
 
 def stop_reasons_by_phase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stopped trials per phase label and category, all phases."""
     return A.stop_reasons_by_phase(_trials(spark, data_dir))
 
 
 def classify_stop_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stopped trial with a reason, labelled with its stop-reason category."""
     return A.classify_stop_reasons(_trials(spark, data_dir))
 
 
 def unclassified_stop_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalised reason texts that no keyword rule matches, with counts."""
     return A.unclassified_stop_reasons(_trials(spark, data_dir))
 
 
 def stop_reason_keyword_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each rule keyword, stopped trials whose reason mentions it."""
     return A.stop_reason_keyword_hits(_trials(spark, data_dir))
 
 
 def duration_by_enrollment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean duration per enrollment bucket, all phases."""
     return A.duration_by_enrollment(_trials(spark, data_dir))
 
 
 def duration_by_sponsor_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean duration per sponsor class, all phases; longest first."""
     return A.duration_by_sponsor_class(_trials(spark, data_dir))
 
 
 def enrollment_by_area_phase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean enrollment per area and phase."""
     return A.enrollment_by_area_phase(_trials(spark, data_dir))
 
 
 def status_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and share of each registry status within each area."""
     return A.status_by_area(_trials(spark, data_dir))
 
 
 def sponsor_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per lead sponsor: trials, stopped trials, rate, areas covered and mean enrollment."""
     return A.sponsor_portfolio(_trials(spark, data_dir))
 
 
 def termination_by_condition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Termination rate per listed condition, each condition counted once per trial."""
     return A.termination_by_condition(_trials(spark, data_dir))
 
 
 def condition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trials listing each condition within each area."""
     return A.condition_counts(_trials(spark, data_dir))
 
 
 def terminated_trials_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Detail rows of stopped trials with size bucket and stop-reason category."""
     return A.terminated_trials_list(_trials(spark, data_dir))
 
 
 def trials_completed_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trials per completion year (actual or expected) and area, with stopped counts."""
     return A.trials_completed_by_year(_trials(spark, data_dir))
 
 
 def duration_quantiles_by_area_phase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quartiles of duration per area and phase (Greenwald-Khanna sketches)."""
     return A.duration_quantiles_by_area_phase(_trials(spark, data_dir))
 
 
@@ -236,38 +277,47 @@ def _hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def limit_page_chain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The used pages of every chain, with their study counts."""
     return CO.limit_page_chain(_pages(spark, data_dir))
 
 
 def page_chain_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pull and term: pages saved and used, and why following the chain stopped."""
     return CO.page_chain_audit(_pages(spark, data_dir))
 
 
 def page_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Studies per used page with a running total per pull and term."""
     return CO.page_counts(_pages(spark, data_dir))
 
 
 def study_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every study on every used page, flattened to the raw columns (page copies removed)."""
     return _hits(spark, data_dir)
 
 
 def pull_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One line per collection run: pages saved and failed, terms, studies and fetch span."""
     return CO.pull_summary(_pages(spark, data_dir))
 
 
 def dedup_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pull: study rows before and after keeping one row per study id (null ids count as one)."""
     return CO.dedup_counts(_hits(spark, data_dir))
 
 
 def multi_area_trials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Studies found under two or more terms in one pull, and the term that keeps them."""
     return CO.multi_area_trials(_hits(spark, data_dir), _terms(spark, data_dir))
 
 
 def area_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Studies shared by each pair of terms within a pull."""
     return CO.area_overlap(_hits(spark, data_dir))
 
 
 def approx_distinct_trials_by_term(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HyperLogLog++ estimate of distinct study ids per search term, across pulls."""
     return CO.approx_distinct_trials_by_term(_hits(spark, data_dir))
 
 
@@ -299,6 +349,7 @@ def clean_trials_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def termination_by_pull(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Termination rate of each collection run, in pull-time order."""
     return CO.termination_by_pull(clean_trials_from_pages(spark, data_dir), CO.pull_times(_pages(spark, data_dir)))
 
 
@@ -360,12 +411,14 @@ def current_trials_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status changes between consecutive pulls of each study."""
     from trialrisk.plans.history import status_transitions as plan
 
     return plan(*_collected_and_times(spark, data_dir))
 
 
 def newly_stopped_trials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Studies that moved into a stopped status, with the pull where it first appeared."""
     from trialrisk.plans.history import newly_stopped_trials as plan
 
     return plan(*_collected_and_times(spark, data_dir))
@@ -471,8 +524,10 @@ def termination_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sponsor_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lead sponsor spellings that differ only by ASCII case or white space."""
     return AU.sponsor_name_variants(_raw(spark, data_dir))
 
 
 def code_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Code values that are not in canonical form (upper case, no surrounding white space)."""
     return AU.code_variants(_raw(spark, data_dir))

@@ -113,3 +113,17 @@ def test_stream_collect_and_current_equal_batch(spark, scratch_dir, folder):
 def test_registered_stream_jobs_run(spark, sf_small):
     assert J.stream_clean_trials(spark, sf_small).count() > 0
     assert J.stream_pages_per_hour(spark, sf_small).count() > 0
+
+
+def test_rows_later_than_the_lateness_are_detected(spark, scratch_dir):
+    d = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    landing = os.path.join(scratch_dir, "in")
+    os.makedirs(landing)
+    split_table(os.path.join(d, "study_pages.parquet"), landing, 9)
+    q = ST.start_pages_per_hour(
+        spark, landing, os.path.join(scratch_dir, "log"), os.path.join(scratch_dir, "ck"), max_files_per_trigger=3
+    )
+    q.awaitTermination()
+    assert ST.rows_dropped_by_watermark(q) > 0
+    with pytest.raises(ST.LateRowsDropped):
+        ST.require_no_late_rows(q)

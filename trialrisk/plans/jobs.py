@@ -460,6 +460,7 @@ def stream_pages_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, R.table_stream_source(data_dir, R.STUDY_PAGES), f"{base}/changelog", f"{base}/checkpoint"
     )
     q.awaitTermination()
+    ST.require_no_late_rows(q)
     return ST.pages_per_hour_result(spark, f"{base}/changelog")
 
 

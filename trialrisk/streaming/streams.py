@@ -183,6 +183,27 @@ def start_pages_per_hour(
     return _run(writer, available_now)
 
 
+class LateRowsDropped(RuntimeError):
+    """Raised when a stream dropped rows that arrived later than its allowed lateness."""
+
+
+def rows_dropped_by_watermark(query: StreamingQuery) -> int:
+    """Rows the query's stateful operators dropped as too late, over its recent progress."""
+    total = 0
+    for progress in query.recentProgress:
+        for op in progress.get("stateOperators", []) if isinstance(progress, dict) else progress.stateOperators:
+            value = op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else op.numRowsDroppedByWatermark
+            total += int(value or 0)
+    return total
+
+
+def require_no_late_rows(query: StreamingQuery) -> None:
+    """Fail when rows arrived later than the allowed lateness, instead of reporting without them."""
+    dropped = rows_dropped_by_watermark(query)
+    if dropped:
+        raise LateRowsDropped(f"{dropped} rows arrived later than the allowed lateness; rerun with a larger one")
+
+
 def pages_per_hour_result(spark: SparkSession, changelog: str) -> DataFrame:
     log = spark.read.parquet(changelog)
     latest = latest_from_changelog(log, ["search_term", "window_start"])

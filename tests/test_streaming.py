@@ -127,3 +127,19 @@ def test_rows_later_than_the_lateness_are_detected(spark, scratch_dir):
     assert ST.rows_dropped_by_watermark(q) > 0
     with pytest.raises(ST.LateRowsDropped):
         ST.require_no_late_rows(q)
+
+
+def test_replayed_batch_still_removes_vanished_studies(spark, scratch_dir):
+    from tests.test_ingest_cases import frame, page, study
+
+    first = page("oncology", 1, [study("A"), study("B")], token=None, minutes=0, page_id=1)
+    # a later fetch of the same page no longer lists B
+    later = page("oncology", 1, [study("A", status="TERMINATED")], token=None, minutes=60, page_id=2)
+    sink = ST.CollectionSink(spark, os.path.join(scratch_dir, "out"), None, keep_current=True)
+    sink(frame(spark, [first]), 0)
+    assert sorted(r["nct_id"] for r in sink.current_table().collect()) == ["A", "B"]
+    sink(frame(spark, [later]), 1)
+    sink(frame(spark, [later]), 1)  # the same batch delivered again after a failure
+    current = {r["nct_id"]: r for r in sink.current_table().collect()}
+    assert list(current) == ["A"] and current["A"]["overall_status"] == "TERMINATED"
+    assert [r["nct_id"] for r in sink.raw_table().collect()] == ["A"]

@@ -284,9 +284,12 @@ class CollectionSink:
 
     def _log_current(self, new_raw: DataFrame, touched: list[int], batch_id: int) -> None:
         stored = self._stored_raw(new_raw).select(*new_raw.columns)
-        old_touched = stored.filter(F.col("pull_id").isin(touched))
+        old_touched = stored.filter(F.col("pull_id").isin(touched)).select("nct_id")
+        # Ids whose current row came from a touched pull, as of the previous
+        # batch: covers a replay after the raw rows were already rewritten.
+        previous = self._previous_winners(touched, batch_id)
         affected = (
-            old_touched.select("nct_id").unionByName(new_raw.select("nct_id")).filter(F.col("nct_id").isNotNull())
+            old_touched.unionByName(previous).unionByName(new_raw.select("nct_id")).filter(F.col("nct_id").isNotNull())
         ).distinct()
         all_raw = stored.filter(~F.col("pull_id").isin(touched)).unionByName(new_raw)
         times = self.landed_pages().groupBy("pull_id").agg(F.min("fetched_at").alias("pull_time"))
@@ -320,6 +323,14 @@ class CollectionSink:
             log = snap.unionByName(log.filter(F.col("batch_id") > snap_id))
         return latest_from_changelog(log, ["nct_id"])
 
+    def _previous_winners(self, touched: list[int], batch_id: int) -> DataFrame:
+        try:
+            view = self._current_view(upto=batch_id - 1)
+            view.schema
+        except AnalysisException:
+            return self.spark.createDataFrame([], "nct_id string")
+        return view.filter(~F.col("deleted") & F.col("source_pull_id").isin(touched)).select("nct_id")
+
     def _snapshot_current(self, batch_id: int) -> None:
         """Write the current table as of ``batch_id``; later reads skip the log before it."""
         view = self._current_view(upto=batch_id).filter(~F.col("deleted"))

@@ -372,16 +372,16 @@ def trials_sql_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trial_lookup(spark: SparkSession, data_dir: str, nct_id: str | None = None) -> DataFrame:
-    """Point lookup of one study id in the published table.
+    """Publish the clean table, then look up one study id in the stored layout.
 
     Without an id, the smallest stored id is looked up (one scalar read).
+    Against an already published table, call ``sinks.lookup_trial`` directly.
     """
     path = run_dir(spark, "trials")
     S.publish_trials(_trials(spark, data_dir), path)
-    stored = S.open_trials(spark, path)
     if nct_id is None:
-        nct_id = stored.agg(F.min("nct_id")).first()[0]
-    return A.trial_lookup(stored, nct_id)
+        nct_id = R.read_trials(spark, path).agg(F.min("nct_id")).first()[0]
+    return S.lookup_trial(spark, path, nct_id)
 
 
 def export_trials_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -105,6 +105,16 @@ def open_trials(spark: SparkSession, path: str, view: str = TRIALS_VIEW) -> Data
     return spark.table(view)
 
 
+def lookup_trial(spark: SparkSession, path: str, nct_id: str) -> DataFrame:
+    """Every stored row of study ``nct_id`` (exact match).
+
+    The equality filter reaches the Parquet reader, where the id-sorted
+    files' min/max statistics and the Bloom filter skip the row groups that
+    cannot hold the id.
+    """
+    return read_trials(spark, path).filter(F.col("nct_id") == F.lit(nct_id))
+
+
 def write_raw_by_pull(raw: DataFrame, path: str) -> None:
     """Write raw study rows partitioned by ``pull_id``, replacing only the pulls present.
 

@@ -20,6 +20,7 @@ ORDERED = [
     ("multi_area_trials", CO.MULTI_AREA_TRIALS_SQL),
     ("area_overlap", CO.AREA_OVERLAP_SQL),
     ("termination_by_pull", CO.TERMINATION_BY_PULL_SQL),
+    ("termination_by_area_phase_pull", CO.TERMINATION_BY_AREA_PHASE_PULL_SQL),
 ]
 UNORDERED = [
     ("study_hits", CO.STUDY_HITS_SQL),

@@ -385,3 +385,47 @@ SELECT search_term, time_bucket(INTERVAL 1 HOUR, fetched_at) AS window_start, co
   count(*) FILTER (WHERE coalesce(http_status != 200, true) OR corrupt_record IS NOT NULL)::BIGINT AS failed
 FROM p GROUP BY 1, 2 ORDER BY 1, 2
 """
+
+
+def termination_by_area_phase_pull(clean_by_pull: DataFrame, times: DataFrame) -> DataFrame:
+    """Termination rate per pull, area and applicable phase, pulls in time order.
+
+    Shows whether a change of the headline rate between pulls is spread
+    over areas and phases or comes from one of them.  Grouped as a partial
+    aggregation; the per-pull times are broadcast after a size check.
+    """
+    from trialrisk.functions import columns as C
+
+    applicable = clean_by_pull.filter(F.col("phase_clean") != F.lit(rules.PHASE_DEFAULT))
+    rates = T.rate_by(applicable, ["pull_id", "therapeutic_area_search_term", "phase_clean"])
+    return (
+        rates.join(T.broadcast_if_small(times), "pull_id")
+        .orderBy(
+            "pull_time",
+            "pull_id",
+            F.col("therapeutic_area_search_term").asc_nulls_first(),
+            C.ordinal("phase_clean", rules.PHASE_ORDER, -1),
+        )
+        .select(
+            "pull_id", "pull_time", "therapeutic_area_search_term", "phase_clean",
+            "total_trials", "terminated_trials", "termination_rate_pct",
+        )
+    )
+
+
+TERMINATION_BY_AREA_PHASE_PULL_SQL = (
+    "WITH "
+    + _PAGES_CTE
+    + ","
+    + clean_cte("collected", extra="pull_id")[len("WITH "):]
+    + """,
+pull_times AS (SELECT pull_id, min(fetched_at) AS pull_time FROM study_pages GROUP BY 1)
+SELECT t.pull_id, p.pull_time, therapeutic_area_search_term, phase_clean, count(*)::BIGINT AS total_trials,
+  sum(terminated_flag)::BIGINT AS terminated_trials,
+  round(100.0::DOUBLE * sum(terminated_flag) / count(*), 1) AS termination_rate_pct
+FROM trials t JOIN pull_times p USING (pull_id) WHERE phase_clean != 'Not Applicable'
+GROUP BY 1, 2, 3, 4
+ORDER BY 2, 1, 3 NULLS FIRST, CASE phase_clean WHEN 'Early Phase 1' THEN 0 WHEN 'Phase 1' THEN 1
+  WHEN 'Phase 2' THEN 2 WHEN 'Phase 3' THEN 3 WHEN 'Phase 4' THEN 4 ELSE -1 END
+"""
+)

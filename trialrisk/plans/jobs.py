@@ -532,3 +532,10 @@ def sponsor_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 def code_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Code values that are not in canonical form (upper case, no surrounding white space)."""
     return AU.code_variants(_raw(spark, data_dir))
+
+
+def termination_by_area_phase_pull(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Termination rate per pull, area and applicable phase, pulls in time order."""
+    return CO.termination_by_area_phase_pull(
+        clean_trials_from_pages(spark, data_dir), CO.pull_times(_pages(spark, data_dir))
+    )

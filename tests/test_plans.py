@@ -41,13 +41,11 @@ def test_analysis_scan_reads_only_needed_columns(spark, sf_small):
 
 
 def test_study_scan_skips_long_texts(spark, sf_small):
-    plan = J.collect_trials(spark, sf_small)  # runs the job; inspect the planning of the pure plan
     from trialrisk.operators import ingest as I
     from trialrisk.sources import readers as R
 
     text = plan_text(I.collect_trials(R.read_study_pages(spark, sf_small), R.read_search_terms(spark, sf_small)))
     assert "briefSummary" not in text and "officialTitle" not in text
-    assert plan.count() >= 0
 
 
 def test_per_study_choice_is_partially_aggregated_before_the_shuffle(spark, sf_small):

@@ -2,6 +2,7 @@
 
 from trialrisk.functions.columns import (
     ascii_lower,
+    bind,
     bucketize,
     classify_keywords,
     coerce_numeric,
@@ -25,6 +26,7 @@ from trialrisk.functions.columns import (
 
 __all__ = [
     "ascii_lower",
+    "bind",
     "bucketize",
     "classify_keywords",
     "coerce_numeric",

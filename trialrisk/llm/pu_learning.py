@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialrisk.llm.staging import staged, utf8
@@ -101,7 +101,7 @@ def fit(
             )
 
     texts = documents.select("doc_id", F.col("text").cast("binary").alias("text")).where(drawn)
-    texts = texts.join(labels.where(drawn), "doc_id").select(F.col("label").cast("int"), "text")
+    texts = texts.join(F.broadcast(labels.where(drawn)), "doc_id").select(F.col("label").cast("int"), "text")
     sample = staged(texts.mapInArrow(described, "label int, features array<binary>"), "labelled-features")
     counted = sample.select("label", F.explode("features").alias("feature")).groupBy("feature")
     counted = counted.agg(F.count("*").alias("n"), F.sum("label").alias("k")).where(F.col("n") >= least_texts)
@@ -122,14 +122,11 @@ def fit(
     return PuModel(dict(zip(number, weights.tolist(), strict=True)), bias)
 
 
-def score(documents: DataFrame, model: PuModel, features: Features) -> DataFrame:
-    """``doc_id`` and ``score`` of every row; null texts count as empty ones."""
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+def score(text: Column, model: PuModel, features: Features) -> Column:
+    """The model's chance of label 1 for each text; null counts as an empty text."""
 
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores = [shared.value.score(features(t)) for t in utf8(batch.column(1))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64())], names=["doc_id", "score"])
+    @F.arrow_udf("double")
+    def scored(texts: pa.Array) -> pa.Array:
+        return pa.array([model.score(features(t)) for t in utf8(texts)], pa.float64())
 
-    rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-    return rows.mapInArrow(scored, "doc_id long, score double")
+    return scored.asNondeterministic()(text.cast("binary"))

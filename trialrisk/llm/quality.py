@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from trialrisk.llm import pu_learning
 
@@ -40,10 +40,6 @@ def fit_quality(documents: DataFrame, labels: DataFrame, **limits) -> pu_learnin
     return pu_learning.fit(documents, labels, shape, **limits)
 
 
-def score_quality(documents: DataFrame, model: pu_learning.PuModel) -> DataFrame:
-    """``doc_id`` and ``score`` (0 to 1, higher is better) of every row.
-
-    Empty and null texts share one score; repeated rows stay; an empty table
-    gives no rows; other columns are ignored.
-    """
-    return pu_learning.score(documents, model, shape)
+def quality_score(text: Column, model: pu_learning.PuModel) -> Column:
+    """Score of each text, 0 to 1, higher is better; empty and null texts share one score."""
+    return pu_learning.score(text, model, shape)

@@ -15,6 +15,24 @@ from pyspark.sql.types import IntegerType, LongType, StructType
 from trialrisk.session import run_dir
 
 
+#: Lower-cases A-Z and turns every other ASCII byte that is no letter or digit into a space.
+WORD_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in bytes(range(256)).lower())
+
+
+class Known(dict):
+    """A bounded cache that works out what it lacks."""
+
+    def __init__(self, work_out, most: int = 400_000):
+        super().__init__()
+        self.work_out, self.most = work_out, most
+
+    def __missing__(self, key):
+        if len(self) >= self.most:
+            self.clear()
+        self[key] = value = self.work_out(key)
+        return value
+
+
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One stored Parquet table of the folder ``data_dir``."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from trialrisk.llm import pu_learning
-
-#: Lower-cases A-Z and turns every other ASCII byte that is no letter or digit into a space.
-WORD_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in bytes(range(256)).lower())
+from trialrisk.llm.staging import WORD_BYTES
 
 
 def words(text: bytes) -> set[bytes]:
@@ -20,10 +18,6 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, **limits) -> pu_learni
     return pu_learning.fit(documents, labels, words, **limits)
 
 
-def score_toxicity(documents: DataFrame, model: pu_learning.PuModel) -> DataFrame:
-    """``doc_id`` and ``score`` (0 to 1, higher is more toxic) of every row.
-
-    Empty and null texts share one score; repeated rows stay; an empty table
-    gives no rows; other columns are ignored.
-    """
-    return pu_learning.score(documents, model, words)
+def toxicity_score(text: Column, model: pu_learning.PuModel) -> Column:
+    """Score of each text, 0 to 1, higher is more toxic; empty and null texts share one score."""
+    return pu_learning.score(text, model, words)

@@ -53,13 +53,38 @@ class ClassModel:
     def flat(cls) -> ClassModel:
         return cls(np.zeros((LAGS * BUCKETS + 1, CLASSES), np.float32))
 
-    def chances(self, features: np.ndarray) -> np.ndarray:
-        """Chance of each class for each column of ``features`` (a row per lag)."""
-        logits = self.weights[-1] + self.weights[features[0]]
+    def logits(self, features: np.ndarray) -> np.ndarray:
+        """Unscaled log-chance of each class for each column of ``features`` (a row per lag), 0 at most."""
+        logits = self.weights.take(features[0], axis=0)
         for row in features[1:]:
-            logits += self.weights[row]
-        np.exp(logits - logits.max(axis=1, keepdims=True), out=logits)
-        return logits / logits.sum(axis=1, keepdims=True)
+            logits += self.weights.take(row, axis=0)
+        logits += self.weights[-1]
+        logits -= logits.max(axis=1, keepdims=True)
+        return logits
+
+    def log10_chances(self, features: np.ndarray, classes: np.ndarray) -> np.ndarray:
+        """Log-chance of the class that came."""
+        logits = self.logits(features)
+        came = logits[np.arange(len(classes)), classes].astype(np.float64)
+        return (came - np.log(np.exp(logits, out=logits).sum(axis=1))) / np.log(10)
+
+    def learn(self, features: np.ndarray, classes: np.ndarray, squares: np.ndarray, rate: float) -> None:
+        """One adaptive gradient step; ``squares`` holds the squared slopes so far."""
+        error = self.logits(features)
+        np.exp(error, out=error)
+        error /= error.sum(axis=1, keepdims=True)
+        error[np.arange(len(classes)), classes] -= 1
+        error *= len(classes) ** -0.5
+        self._descend(np.array([len(self.weights) - 1]), error.sum(axis=0, keepdims=True), squares, rate)
+        for row in features:
+            order = np.argsort((row % BUCKETS).astype(np.uint16), kind="stable")
+            ordered = row[order]
+            first = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]])
+            self._descend(ordered[first], np.add.reduceat(error.take(order, axis=0), first, axis=0), squares, rate)
+
+    def _descend(self, rows: np.ndarray, slope: np.ndarray, squares: np.ndarray, rate: float) -> None:
+        squares[rows] += slope**2
+        self.weights[rows] -= rate * slope / np.sqrt(squares[rows])
 
 
 def contexts(codes: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -94,9 +119,10 @@ def train_classes(documents: DataFrame, rounds: int = 2, rate: float = 0.3) -> C
     """Fit the class model on every row of ``documents``, each seen once.
 
     The rows are dealt to ``rounds`` rounds by the hash of their id.  In a
-    round each task follows the gradient over its own texts from the shared
-    weights; the results are averaged by their tokens in a tree of tasks, so
-    the driver gets one set of weights, whose size is fixed.
+    round one task per core follows the gradient over its own texts from the
+    shared weights; the results are averaged by their tokens in a tree of
+    tasks.  So what is averaged follows the cluster, not the corpus, and the
+    driver gets one set of weights of fixed size.
     """
     model, context = ClassModel.flat(), documents.sparkSession.sparkContext
     for turn in range(rounds):
@@ -106,24 +132,14 @@ def train_classes(documents: DataFrame, rounds: int = 2, rate: float = 0.3) -> C
             own, squares, n = ClassModel(shared.value.copy()), np.full(shared.value.shape, 1e-3, np.float32), 0
             texts = (t for batch in batches for t in utf8(batch.column(0)))
             for features, classes in gathered(texts, Known(_hashed)):
-                error = own.chances(features)
-                error[np.arange(len(classes)), classes] -= 1
-                error /= len(classes) ** 0.5
-                slope = np.empty_like(own.weights)
-                slope[-1] = error.sum(axis=0)
-                for lag, row in enumerate(features):
-                    cells = (row - lag * BUCKETS)[:, None] * CLASSES + np.arange(CLASSES)
-                    sums = np.bincount(cells.ravel(), error.ravel(), BUCKETS * CLASSES)
-                    slope[lag * BUCKETS : (lag + 1) * BUCKETS] = sums.reshape(BUCKETS, CLASSES)
-                squares += slope**2
-                own.weights -= rate * slope / np.sqrt(squares)
+                own.learn(features, classes, squares, rate)
                 n += len(classes)
             if n:
                 yield pa.RecordBatch.from_arrays([pa.array([own.weights.tobytes()]), pa.array([n])], names=["weights", "n"])
 
         rows = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(rounds)) == turn).select(F.col("text").cast("binary"))
-        parts = rows.mapInArrow(learnt, "weights binary, n long").rdd
-        sums = parts.map(lambda r: (np.frombuffer(r["weights"], np.float32) * np.float64(r["n"]), r["n"]))
+        parts = rows.coalesce(context.defaultParallelism).mapInArrow(learnt, "weights binary, n long").rdd
+        sums = parts.map(lambda r: (np.frombuffer(r["weights"], np.float32) * np.float32(r["n"]), r["n"]))
         total, n = sums.treeAggregate((0.0, 0), _add, _add, 3)
         if n:
             model = ClassModel((total / n).astype(np.float32).reshape(model.weights.shape))
@@ -185,7 +201,7 @@ def score_documents(documents: DataFrame, training: DataFrame, head_words: int =
         for batch in batches:
             for start in range(0, len(batch), 1_000):
                 ids, texts = batch.column(0).slice(start, 1_000), utf8(batch.column(1).slice(start, 1_000))
-                logs = [np.log10(model.chances(f)[np.arange(len(c)), c]) - class_log[c] for f, c in gathered(iter(texts), codes)]
+                logs = [model.log10_chances(f, c) - class_log[c] for f, c in gathered(iter(texts), codes)]
                 rows, logs, at = [], np.concatenate(logs), 0
                 for text in texts:
                     words = tokens_of(text)

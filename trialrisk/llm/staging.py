@@ -20,16 +20,22 @@ WORD_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in bytes(range
 
 
 class Known(dict):
-    """A bounded cache that works out what it lacks."""
+    """A bounded cache that works out what it lacks.
+
+    It holds two generations of up to ``most`` entries: when the new one is
+    full it becomes the old one, and what is still in use moves over.
+    """
 
     def __init__(self, work_out, most: int = 400_000):
         super().__init__()
-        self.work_out, self.most = work_out, most
+        self.work_out, self.most, self.old = work_out, most, {}
 
     def __missing__(self, key):
         if len(self) >= self.most:
+            self.old = dict(self)
             self.clear()
-        self[key] = value = self.work_out(key)
+        value = self.old.get(key)
+        self[key] = value = self.work_out(key) if value is None else value
         return value
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
 
-from trialrisk.llm.staging import Known, running_total
+from trialrisk.llm.staging import Known, running_total, staged
 
 #: Printable Latin-1 characters: each is one code point before and after normalisation.
 PLAIN = regex.compile("[!-~¡-¬®-ÿ]*")
@@ -41,13 +41,16 @@ class TextEncoder:
             spec["model"]["vocab"], merges, cache_capacity=0, end_of_word_suffix=spec["model"]["end_of_word_suffix"]
         )
         self.split = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+        self.id_bytes = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
         self.words = Known(self._word)
         self.parts = Known(self._part)
 
     def _word(self, word: str) -> bytes:
-        return np.array([t.id for t in self.model.tokenize(word)], "<u4").tobytes()
+        return b"".join([self.id_bytes[t.id] for t in self.model.tokenize(word)])
 
     def _part(self, part: str) -> bytes:
+        if part.isascii() and part.isalpha():
+            return self.words[part.lower()]
         if "<|" in part or not PLAIN.fullmatch(part):
             return np.array(self.tokenizer.encode(part, add_special_tokens=False).ids, "<u4").tobytes()
         words = self.split(part.lower())
@@ -103,4 +106,4 @@ def token_file_index(tokens: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_tokens", "ids_crc32"])
 
     rows = tokens.select("doc_id", "tokens").mapInArrow(summed, "doc_id long, n_tokens long, ids_crc32 long")
-    return running_total(rows, ["doc_id"], "n_tokens", "start").select("doc_id", "start", "n_tokens", "ids_crc32")
+    return running_total(staged(rows, "token-sums"), ["doc_id"], "n_tokens", "start").select("doc_id", "start", "n_tokens", "ids_crc32")

@@ -54,13 +54,12 @@ class ClassModel:
         return cls(np.zeros((LAGS * BUCKETS + 1, CLASSES), np.float32))
 
     def logits(self, features: np.ndarray) -> np.ndarray:
-        """Unscaled log-chance of each class for each column of ``features`` (a row per lag), 0 at most."""
+        """Unscaled log-chance of each class for each column of ``features`` (a row per lag), from -60 to 60."""
         logits = self.weights.take(features[0], axis=0)
         for row in features[1:]:
             logits += self.weights.take(row, axis=0)
         logits += self.weights[-1]
-        logits -= logits.max(axis=1, keepdims=True)
-        return logits
+        return np.clip(logits, -60, 60, out=logits)
 
     def log10_chances(self, features: np.ndarray, classes: np.ndarray) -> np.ndarray:
         """Log-chance of the class that came."""
@@ -76,11 +75,12 @@ class ClassModel:
         error[np.arange(len(classes)), classes] -= 1
         error *= len(classes) ** -0.5
         self._descend(np.array([len(self.weights) - 1]), error.sum(axis=0, keepdims=True), squares, rate)
-        for row in features:
-            order = np.argsort((row % BUCKETS).astype(np.uint16), kind="stable")
-            ordered = row[order]
-            first = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]])
-            self._descend(ordered[first], np.add.reduceat(error.take(order, axis=0), first, axis=0), squares, rate)
+        for lag, row in enumerate(features):
+            buckets = row - lag * BUCKETS
+            cells = buckets[:, None] * CLASSES + np.arange(CLASSES)
+            slope = np.bincount(cells.ravel(), error.ravel(), BUCKETS * CLASSES).reshape(BUCKETS, CLASSES)
+            seen = np.flatnonzero(np.bincount(buckets, minlength=BUCKETS))
+            self._descend(seen + lag * BUCKETS, slope[seen].astype(np.float32), squares, rate)
 
     def _descend(self, rows: np.ndarray, slope: np.ndarray, squares: np.ndarray, rate: float) -> None:
         squares[rows] += slope**2

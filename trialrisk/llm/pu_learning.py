@@ -94,11 +94,9 @@ def fit(
     drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < math.ceil(1_000_000 * min(1, max_rows / n))
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [list(features(t)) for t in utf8(batch.column(1))]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sets, pa.list_(pa.binary()))], names=["label", "features"]
-            )
+        for part in (batch.slice(at, 1_000) for batch in batches for at in range(0, len(batch), 1_000)):
+            sets = [list(features(t)) for t in utf8(part.column(1))]
+            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sets, pa.list_(pa.binary()))], names=["label", "features"])
 
     texts = documents.select("doc_id", F.col("text").cast("binary").alias("text")).where(drawn)
     texts = texts.join(F.broadcast(labels.where(drawn)), "doc_id").select(F.col("label").cast("int"), "text")

@@ -9,16 +9,16 @@ from pyspark.sql import functions as F
 
 from trialrisk.llm.staging import running_total, staged
 
-FIRST_BITS, MORE_BITS = 12, 8
+FIRST_BITS, MORE_BITS = 16, 8
 
 
 def byte_splitters(rows: DataFrame, shards: int, tolerance: float) -> list[int]:
     """Keys that cut ``rows`` (``_key`` long, ``_size``) into ``shards`` parts of near-equal size.
 
-    Each pass counts the exact bytes below every candidate boundary, at most
-    4,096 of them in the first pass and 256 for each open cut after it.  A cut
-    whose range still holds more than ``tolerance`` of a shard is probed more
-    finely in the next pass.
+    Each pass counts the exact bytes below every candidate boundary: 65,536 of
+    them in the first pass, 256 for each open cut after it.  A cut whose range
+    still holds more than ``tolerance`` of a shard is probed more finely in the
+    next pass.
     """
     total = rows.agg(F.sum("_size")).first()[0] or 0
     targets = {cut: total * cut / shards for cut in range(1, shards)}

@@ -9,8 +9,12 @@ from trialrisk.llm.staging import WORD_BYTES
 
 
 def words(text: bytes) -> set[bytes]:
-    """The distinct words of a UTF-8 text: runs of ASCII letters, digits and non-ASCII characters."""
-    return set(text.translate(WORD_BYTES).split())
+    """The distinct words of a UTF-8 text and, with a dash, how longer ones begin, so that rare forms of a word count too.
+
+    Words are lower-cased runs of ASCII letters, digits and non-ASCII characters.
+    """
+    found = set(text.translate(WORD_BYTES).split())
+    return found | {w[:5] + b"-" for w in found if len(w) > 5}
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, **limits) -> pu_learning.PuModel:

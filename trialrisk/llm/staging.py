@@ -72,7 +72,7 @@ def running_total(df: DataFrame, order: list[str], amount: str, name: str) -> Da
     Rows are dealt into ranges of the order once and summed within each range;
     the only rows that meet in one task are the totals, one per range.
     """
-    schema = StructType(df.schema.fields).add("_before", LongType()).add("_range", IntegerType())
+    schema = StructType(list(df.schema.fields)).add("_before", LongType()).add("_range", IntegerType())
 
     def within(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, part = 0, TaskContext.get().partitionId()

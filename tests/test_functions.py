@@ -85,3 +85,11 @@ def test_first_and_join(spark):
 @pytest.mark.parametrize("tokens", [rules.NA_TOKENS])
 def test_token_list_has_nineteen_entries(tokens):
     assert len(tokens) == 19 and "" in tokens
+
+
+def test_dates_with_a_trailing_line_terminator_are_not_dates(spark):
+    from trialrisk.functions import columns as C
+
+    texts = ["2020-05-17", "2020-05-17\n", "2020-05-17\r", "2020-05\u2028", "2020-05-17\u2028", "2020\u0085", "2020"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select(C.parse_partial_date("t").cast("string").alias("d"))
+    assert [r["d"] for r in df.collect()] == ["2020-05-17", None, None, None, None, None, "2020-01-01"]

@@ -77,11 +77,8 @@ def test_stream_pages_per_hour_equals_batch(spark, scratch_dir, folder):
     d = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     landing = os.path.join(scratch_dir, "in")
     log = os.path.join(scratch_dir, "log")
-    # The odd table delivers pages up to four weeks out of fetch order; the
-    # watermark must allow that much lateness for no page to be late.
-    lateness = "48 hours" if folder != "odd" else "60 days"
     run = lambda: ST.start_pages_per_hour(
-        spark, landing, log, os.path.join(scratch_dir, "ck"), max_lateness=lateness, max_files_per_trigger=3
+        spark, landing, log, os.path.join(scratch_dir, "ck"), max_files_per_trigger=3
     )
     feed_in_rounds(os.path.join(d, "study_pages.parquet"), landing, 9, run)
     assert_same_rows(ST.pages_per_hour_result(spark, log), CO.PAGES_PER_HOUR_SQL, d, ordered=True)
@@ -115,18 +112,29 @@ def test_registered_stream_jobs_run(spark, sf_small):
     assert J.stream_pages_per_hour(spark, sf_small).count() > 0
 
 
-def test_rows_later_than_the_lateness_are_detected(spark, scratch_dir):
-    d = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
-    landing = os.path.join(scratch_dir, "in")
-    os.makedirs(landing)
-    split_table(os.path.join(d, "study_pages.parquet"), landing, 9)
-    q = ST.start_pages_per_hour(
-        spark, landing, os.path.join(scratch_dir, "log"), os.path.join(scratch_dir, "ck"), max_files_per_trigger=3
-    )
-    q.awaitTermination()
-    assert ST.rows_dropped_by_watermark(q) > 0
-    with pytest.raises(ST.LateRowsDropped):
-        ST.require_no_late_rows(q)
+def test_a_pull_emptied_by_a_later_failed_fetch_leaves_no_rows(spark, scratch_dir):
+    from tests.test_ingest_cases import frame, page, study
+
+    kept = page("oncology", 1, [study("A", status="COMPLETED"), study("C")], token=None, minutes=90, page_id=9, pull=2)
+    first = page("oncology", 1, [study("A", status="TERMINATED"), study("B")], token=None, minutes=0, page_id=1)
+    failed = page("oncology", 1, None, token=None, minutes=60, page_id=2, status=500)
+    oldest = page("oncology", 1, [study("B", status="WITHDRAWN")], token=None, minutes=-500, page_id=3, pull=3)
+    # One order delivers the failed page's batch twice; the other has it before the page that it replaces.
+    orders = {"replayed": [(0, first), (1, kept), (2, failed), (2, failed), (3, oldest)],
+              "late": [(0, kept), (1, failed), (2, first), (3, oldest)]}
+    for name, batches in orders.items():
+        sink = ST.CollectionSink(spark, os.path.join(scratch_dir, name), None, keep_current=True, snapshot_every=2)
+        for batch_id, saved in batches:
+            sink(frame(spark, [saved]), batch_id)
+        raw = sorted((r["pull_id"], r["nct_id"]) for r in sink.raw_table().collect())
+        assert raw == [(2, "A"), (2, "C"), (3, "B")], name
+        current = {r["nct_id"]: r["overall_status"] for r in sink.current_table().collect()}
+        assert current["A"] == "COMPLETED" and current["B"] == "WITHDRAWN" and set(current) == {"A", "B", "C"}, name
+
+
+def test_empty_streams_give_no_rows(spark, scratch_dir):
+    assert ST.pages_per_hour_result(spark, os.path.join(scratch_dir, "a")).count() == 0
+    assert ST.termination_by_area_result(spark, os.path.join(scratch_dir, "b")).count() == 0
 
 
 def test_replayed_batch_still_removes_vanished_studies(spark, scratch_dir):

@@ -22,11 +22,11 @@ ColumnOrName = Column | str
 _WS = "[ \\t\\n\\x0B\\f\\r]"
 # A date written as a four-digit year with optional one- or two-digit month
 # and day.
-_PARTIAL_DATE = "^[0-9]{4}(-[0-9]{1,2}(-[0-9]{1,2})?)?$"
+_PARTIAL_DATE = "^[0-9]{4}(-[0-9]{1,2}(-[0-9]{1,2})?)?\\z"
 # A finite decimal number: optional sign, digits with optional fraction,
 # optional exponent, optional surrounding white space.
 _NUMBER = (
-    "^" + _WS + "*[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?" + _WS + "*$"
+    "^" + _WS + "*[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?" + _WS + "*\\z"
 )
 
 
@@ -96,8 +96,8 @@ def parse_partial_date(c: ColumnOrName) -> Column:
 
     def from_parts(parts: Column) -> Column:
         year = F.get(parts, 0).try_cast("int")
-        month = F.coalesce(F.get(parts, 1).try_cast("int"), F.lit(1))
-        day = F.coalesce(F.get(parts, 2).try_cast("int"), F.lit(1))
+        month = F.coalesce(F.get(parts, 1), F.lit("1")).try_cast("int")
+        day = F.coalesce(F.get(parts, 2), F.lit("1")).try_cast("int")
         plausible = (month >= 1) & (month <= 12) & (day >= 1)
         month_length = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
         return F.when(plausible, F.when(day <= month_length, F.make_date(year, month, day)))

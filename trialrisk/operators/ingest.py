@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from trialrisk import rules
 from trialrisk.functions import columns as C
-from trialrisk.operators.tables import EmptyInputError, broadcast_if_small, dedup_keep_first
+from trialrisk.operators.tables import EmptyInputError, dedup_keep_first, stored
 from trialrisk.schemas import RAW_COLUMNS
 
 CHAIN_KEYS = ("pull_id", "search_term")
@@ -184,7 +184,8 @@ def flatten_studies(df: DataFrame, study_col: str = "study", term_col: str = "se
     return df.select(*keep, *flatten_study(F.col(study_col), F.col(term_col)))
 
 
-def _hits_with_copies(pages: DataFrame, max_pages: int) -> DataFrame:
+def hits_with_copies(pages: DataFrame, max_pages: int = rules.MAX_PAGES) -> DataFrame:
+    """Every study on every used page, flattened; a page saved twice gives its studies twice."""
     exploded = explode_studies(used_page_studies(pages, max_pages))
     return exploded.select(
         "page_id",
@@ -201,7 +202,7 @@ def has_studies(pages: DataFrame, max_pages: int = rules.MAX_PAGES) -> bool:
     Checked on the exploded records before any aggregation, so the scan
     stops at the first record found.
     """
-    return not _hits_with_copies(pages, max_pages).select("page_id").isEmpty()
+    return not hits_with_copies(pages, max_pages).select("page_id").isEmpty()
 
 
 def require_studies(pages: DataFrame, max_pages: int = rules.MAX_PAGES) -> None:
@@ -212,15 +213,15 @@ def require_studies(pages: DataFrame, max_pages: int = rules.MAX_PAGES) -> None:
 
 def study_hits(pages: DataFrame, max_pages: int = rules.MAX_PAGES) -> DataFrame:
     """Every study on every used page, flattened to the raw columns (page copies removed)."""
-    return _hits_with_copies(pages, max_pages).distinct().drop("page_id")
+    return hits_with_copies(pages, max_pages).distinct().drop("page_id")
 
 
 def term_ranks(search_terms: DataFrame | None) -> DataFrame | None:
-    """The (search_term, term_rank) lookup, marked for broadcast after a size check."""
+    """The (search_term, term_rank) lookup, stored so that the planner knows its size."""
     if search_terms is None:
         return None
     ranks = search_terms.groupBy("search_term").agg(F.min("term_rank").alias("term_rank"))
-    return broadcast_if_small(ranks)
+    return stored(ranks, "term_ranks")
 
 
 def with_term_order(hits: DataFrame, search_terms: DataFrame | None) -> DataFrame:
@@ -248,7 +249,7 @@ def collect_trials(
     under many terms, or the null id, never gathers in one task; exact copies
     of a page give identical candidates and collapse in the same step.
     """
-    hits = with_term_order(_hits_with_copies(pages, max_pages), search_terms)
+    hits = with_term_order(hits_with_copies(pages, max_pages), search_terms)
     keep = dedup_keep_first(
         hits.select("pull_id", "term_order", "page_no", "position", *RAW_COLUMNS),
         ["pull_id", "nct_id"],

@@ -10,6 +10,7 @@ from pyspark.sql.types import StringType
 
 from trialrisk import rules
 from trialrisk.functions import columns as C
+from trialrisk.session import run_dir
 
 
 class EmptyInputError(RuntimeError):
@@ -181,12 +182,12 @@ def require_non_empty(df: DataFrame, what: str = "rows") -> DataFrame:
     return df
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it holds at most ``max_rows`` rows.
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh folder below the session's shared folder and read it back.
 
-    Larger inputs are returned unmarked, so the join falls back to a
-    shuffle join (and adaptive execution may still pick a broadcast at run
-    time from measured sizes).
+    The table is computed once however often it is used, and the planner
+    knows its size, so it broadcasts a small one and shuffles a large one.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -77,12 +77,9 @@ def phase_value_counts(raw: DataFrame) -> DataFrame:
     """Each distinct raw phase value, its clean label, row count and whether it is unmapped."""
     return (
         _annotated(raw)
-        .groupBy("phase")
-        .agg(
-            F.first("phase_clean").alias("phase_clean"),
-            F.count(F.lit(1)).alias("n_rows"),
-            F.first("phase_unmapped").alias("unmapped"),
-        )
+        .groupBy("phase", "phase_clean", F.col("phase_unmapped").alias("unmapped"))
+        .agg(F.count(F.lit(1)).alias("n_rows"))
+        .select("phase", "phase_clean", "n_rows", "unmapped")
         .orderBy(F.col("n_rows").desc(), F.col("phase").asc_nulls_first())
     )
 
@@ -190,7 +187,7 @@ def duplicate_ids(raw: DataFrame) -> DataFrame:
         F.sum("variants").cast("bigint").alias("n_distinct_rows"),
         F.count("overall_status").cast("bigint").alias("n_statuses"),
     )
-    return out.filter(F.col("n_rows") >= 2).orderBy(F.col("n_rows").desc(), "nct_id")
+    return out.filter(F.col("n_rows") >= 2)
 
 
 DUPLICATE_IDS_SQL = (

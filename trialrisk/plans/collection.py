@@ -318,7 +318,6 @@ def multi_area_trials(hits: DataFrame, search_terms: DataFrame | None) -> DataFr
     return (
         sets.filter(F.col("n_terms") >= 2)
         .select("pull_id", "nct_id", "terms", "n_terms", F.get(F.col("terms"), 0).alias("kept_term"))
-        .orderBy("pull_id", "nct_id")
     )
 
 
@@ -371,7 +370,7 @@ def termination_by_pull(clean_by_pull: DataFrame, times: DataFrame) -> DataFrame
     """Termination rate of each collection run, in pull-time order."""
     rates = T.rate_by(clean_by_pull, ["pull_id"])
     return (
-        rates.join(T.broadcast_if_small(times), "pull_id")
+        rates.join(T.stored(times, "pull_times"), "pull_id")
         .select("pull_id", "pull_time", "total_trials", "terminated_trials", "termination_rate_pct")
         .orderBy("pull_time", "pull_id")
     )
@@ -399,7 +398,7 @@ def termination_by_area_phase_pull(clean_by_pull: DataFrame, times: DataFrame) -
     applicable = clean_by_pull.filter(F.col("phase_clean") != F.lit(rules.PHASE_DEFAULT))
     rates = T.rate_by(applicable, ["pull_id", "therapeutic_area_search_term", "phase_clean"])
     return (
-        rates.join(T.broadcast_if_small(times), "pull_id")
+        rates.join(T.stored(times, "pull_times"), "pull_id")
         .orderBy(
             "pull_time",
             "pull_id",

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from trialrisk.operators import cleaning as CL
 from trialrisk.operators import ingest as I
+from trialrisk.operators.tables import stored
 from trialrisk.plans import analyses as A
 from trialrisk.plans import audits as AU
 from trialrisk.plans import collection as CO
@@ -57,7 +58,7 @@ def cleaning_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaning counters as report lines, also written as a summary file."""
-    lines = CL.quality_report(CL.cleaning_stats(_raw(spark, data_dir)))
+    lines = CL.quality_report(stored(CL.cleaning_stats(_raw(spark, data_dir)), "cleaning_stats"))
     S.write_report(lines, run_dir(spark, "cleaning_summary"))
     return lines
 
@@ -303,7 +304,8 @@ def pull_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pull: study rows before and after keeping one row per study id (null ids count as one)."""
-    return CO.dedup_counts(_hits(spark, data_dir))
+    hits = I.hits_with_copies(_pages(spark, data_dir)).select("page_id", "position", "pull_id", "nct_id")
+    return CO.dedup_counts(hits.distinct())
 
 
 def multi_area_trials(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -318,7 +320,7 @@ def area_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_trials_by_term(spark: SparkSession, data_dir: str) -> DataFrame:
     """HyperLogLog++ estimate of distinct study ids per search term, across pulls."""
-    return CO.approx_distinct_trials_by_term(_hits(spark, data_dir))
+    return CO.approx_distinct_trials_by_term(I.hits_with_copies(_pages(spark, data_dir)))
 
 
 def failed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -401,13 +403,13 @@ def _collected_and_times(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 
 
 def current_trials_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge every pull, in time order, into a stored current table; return its final version."""
+    """Merge all pulls into a stored current table; return its new version."""
     from trialrisk.operators.history import CurrentTable
     from trialrisk.plans.history import merge_pulls
 
     collected, times = _collected_and_times(spark, data_dir)
     table = CurrentTable(spark, run_dir(spark, "current_trials"))
-    return merge_pulls(table, collected, times).orderBy("nct_id")
+    return merge_pulls(table, collected, times)
 
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -457,11 +459,10 @@ def stream_pages_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
     base = run_dir(spark, "stream_pages_per_hour")
     q = ST.start_pages_per_hour(
-        spark, R.table_stream_source(data_dir, R.STUDY_PAGES), f"{base}/changelog", f"{base}/checkpoint"
+        spark, R.table_stream_source(data_dir, R.STUDY_PAGES), f"{base}/page_log", f"{base}/checkpoint"
     )
     q.awaitTermination()
-    ST.require_no_late_rows(q)
-    return ST.pages_per_hour_result(spark, f"{base}/changelog")
+    return ST.pages_per_hour_result(spark, f"{base}/page_log")
 
 
 def stream_collect_trials(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -494,7 +495,7 @@ def stream_current_trials(spark: SparkSession, data_dir: str) -> DataFrame:
         keep_current=True,
     )
     q.awaitTermination()
-    return sink.current_table().orderBy("nct_id")
+    return sink.current_table()
 
 
 # --- reports, exports and the risk model -----------------------------------------------------
@@ -504,7 +505,7 @@ def export_analysis_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the eight analyses as CSV files; return the index of what was written."""
     from trialrisk.plans.report import export_analyses
 
-    return export_analyses(_trials(spark, data_dir), run_dir(spark, "exports")).orderBy("analysis")
+    return export_analyses(stored(_trials(spark, data_dir), "trials"), run_dir(spark, "exports")).orderBy("analysis")
 
 
 def trial_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialrisk.functions import columns as C
-from trialrisk.operators.tables import broadcast_if_small
+from trialrisk.operators.tables import stored
 
 CATEGORICAL = ("therapeutic_area_search_term", "phase_clean", "enrollment_bucket", "lead_sponsor_class")
 
@@ -94,7 +94,7 @@ def score_trials(model: PipelineModel, trials: DataFrame) -> DataFrame:
     risks = model.transform(combos).select(
         *CATEGORICAL, F.round(vector_to_array("probability")[1], 6).alias("termination_risk")
     )
-    return features.join(broadcast_if_small(risks), list(CATEGORICAL), "left").select(
+    return features.join(stored(risks, "risks"), list(CATEGORICAL), "left").select(
         "nct_id",
         *CATEGORICAL,
         F.col("label").cast("int").alias("terminated_flag"),

@@ -18,9 +18,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, LongType, StructType
 
 from trialrisk import rules
 from trialrisk.functions import columns as C
@@ -29,7 +28,7 @@ from trialrisk.operators import history as H
 from trialrisk.operators import ingest as I
 from trialrisk.operators import tables as T
 from trialrisk.schemas import COLLECTION_PAGES_SCHEMA, RAW_SCHEMA, TRIALS_SCHEMA
-from trialrisk.sources import sinks as S
+from trialrisk.sources import readers as R
 
 AREA = "therapeutic_area_search_term"
 
@@ -65,6 +64,12 @@ def _write_batch_partition(df: DataFrame, path: str, batch_id: int, by: tuple[st
     )
 
 
+def _read_log(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """A log written by :func:`_write_batch_partition`; no rows when nothing was written yet."""
+    stored = R.read_if_stored(spark, path, schema)
+    return spark.createDataFrame([], schema) if stored is None else stored
+
+
 def latest_from_changelog(changelog: DataFrame, keys: list[str]) -> DataFrame:
     """The newest row per key of a changelog written one folder per batch id."""
     values = [c for c in changelog.columns if c not in keys and c != "batch_id"]
@@ -130,7 +135,7 @@ def start_termination_by_area(
 
 def termination_by_area_result(spark: SparkSession, changelog: str) -> DataFrame:
     """The latest complete per-area result from the changelog."""
-    log = spark.read.parquet(changelog)
+    log = _read_log(spark, changelog, f"{AREA} string, total_trials long, terminated_trials long, batch_id long")
     latest = latest_from_changelog(log, [AREA])
     out = latest.withColumn("termination_rate_pct", C.percent("terminated_trials", "total_trials"))
     return T.order_by_metric(out, "termination_rate_pct", [AREA]).select(
@@ -144,91 +149,67 @@ def termination_by_area_result(spark: SparkSession, changelog: str) -> DataFrame
 # --- pages per term and hour -------------------------------------------------------------
 
 
+PAGE_LOG_SCHEMA = "page_id long, search_term string, window_start timestamp, failed boolean, n_studies long, batch_id long"
+
+
 def start_pages_per_hour(
     spark: SparkSession,
     source: str,
-    changelog: str,
+    page_log: str,
     checkpoint: str,
-    max_lateness: str = "48 hours",
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Pages, studies and failures per search term and UTC hour of fetch time.
+    """Log one narrow row per saved page as pages arrive, for the hourly counts.
 
-    Copies of a page are dropped with a watermark of ``max_lateness`` on
-    ``fetched_at`` (a copy has the same fetch time), so the dedup state is
-    evicted once the watermark passes; the hourly counts are a windowed
-    aggregation under the same watermark, emitted in update mode.
+    Nothing is held in streaming state, so a page counts however late it
+    comes.  A batch delivered again overwrites its own rows.
     """
     pages = read_stream(spark, source, COLLECTION_PAGES_SCHEMA, max_files_per_trigger)
     slim = pages.select(
         "page_id",
         "search_term",
-        "fetched_at",
+        F.date_trunc("hour", "fetched_at").alias("window_start"),
         I.page_failed().alias("failed"),
-        I.study_count().alias("n_studies"),
-    )
-    unique = slim.withWatermark("fetched_at", max_lateness).dropDuplicates(["page_id", "fetched_at"])
-    hourly = unique.groupBy("search_term", F.window("fetched_at", "1 hour")).agg(
-        F.count(F.lit(1)).alias("pages"),
-        F.sum("n_studies").cast("bigint").alias("studies"),
-        F.sum(F.when(F.col("failed"), 1).otherwise(0)).cast("bigint").alias("failed"),
+        I.study_count().cast("long").alias("n_studies"),
     )
-    flat = hourly.select("search_term", F.col("window.start").alias("window_start"), "pages", "studies", "failed")
-    writer = (
-        flat.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, batch_id: _write_batch_partition(df, changelog, batch_id))
+    writer = slim.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        lambda df, batch_id: _write_batch_partition(df, page_log, batch_id)
     )
     return _run(writer, available_now)
 
 
-class LateRowsDropped(RuntimeError):
-    """Raised when a stream dropped rows that arrived later than its allowed lateness."""
-
-
-def rows_dropped_by_watermark(query: StreamingQuery) -> int:
-    """Rows the query's stateful operators dropped as too late, over its recent progress."""
-    total = 0
-    for progress in query.recentProgress:
-        for op in progress.get("stateOperators", []) if isinstance(progress, dict) else progress.stateOperators:
-            value = op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else op.numRowsDroppedByWatermark
-            total += int(value or 0)
-    return total
-
-
-def require_no_late_rows(query: StreamingQuery) -> None:
-    """Fail when rows arrived later than the allowed lateness, instead of reporting without them."""
-    dropped = rows_dropped_by_watermark(query)
-    if dropped:
-        raise LateRowsDropped(f"{dropped} rows arrived later than the allowed lateness; rerun with a larger one")
+def pages_per_hour_result(spark: SparkSession, page_log: str) -> DataFrame:
+    """Pages, studies and failures per search term and UTC hour of fetch time; copies of a page count once."""
+    log = _read_log(spark, page_log, PAGE_LOG_SCHEMA)
+    once = log.groupBy("page_id").agg(F.min(F.struct("search_term", "window_start", "failed", "n_studies")).alias("page"))
+    hourly = once.select("page.*").groupBy("search_term", "window_start").agg(
+        F.count(F.lit(1)).alias("pages"),
+        F.coalesce(F.sum("n_studies"), F.lit(0)).alias("studies"),
+        F.count_if("failed").alias("failed"),
+    )
+    return hourly.orderBy("search_term", "window_start")
 
 
-def pages_per_hour_result(spark: SparkSession, changelog: str) -> DataFrame:
-    log = spark.read.parquet(changelog)
-    latest = latest_from_changelog(log, ["search_term", "window_start"])
-    return latest.select(
-        "search_term",
-        "window_start",
-        F.col("pages").cast("bigint").alias("pages"),
-        F.col("studies").cast("bigint").alias("studies"),
-        F.col("failed").cast("bigint").alias("failed"),
-    ).orderBy("search_term", "window_start")
+# --- collection and the current table ------------------------------------------------------
 
 
-# --- collection and the current table ------------------------------------------------------
+_RAW_VERSIONS = StructType(list(RAW_SCHEMA.fields)).add("pull_id", LongType()).add("batch_id", LongType())
+_LANDED = StructType(list(COLLECTION_PAGES_SCHEMA.fields)).add("batch_id", LongType())
+_CURRENT_LOG = StructType(list(H.CURRENT_SCHEMA.fields)).add("deleted", BooleanType()).add("batch_id", LongType())
 
 
 class CollectionSink:
     """Per-batch work of streaming collection.
 
     Each micro-batch of pages is landed (one folder per batch id), its
-    failed pages are quarantined, and the raw table of every pull the batch
-    touched is recomputed from all landed pages of that pull and replaced as
-    a unit.  With ``keep_current`` the current row of every study those
-    pulls hold (before or after the batch) is recomputed from the raw rows
-    of all pulls and logged under the batch id; a study no pull holds any
-    more gets a tombstone.
+    failed pages are quarantined, and the raw rows of every pull the batch
+    touched are recomputed from all landed pages of that pull.  They are
+    stored under the batch id, and the batch is noted as the pull's newest
+    version even if the pull has no rows any more; readers see only the
+    newest version.  With ``keep_current`` the current row of every study
+    that the batch may have changed is logged under the batch id; a study no
+    pull holds any more gets a tombstone.
     """
 
     def __init__(
@@ -246,6 +227,7 @@ class CollectionSink:
         self.landing = f"{out_dir}/landing"
         self.quarantine = f"{out_dir}/quarantine"
         self.raw = f"{out_dir}/raw_by_pull"
+        self.versions = f"{out_dir}/pull_versions"
         self.current_log = f"{out_dir}/current_log"
         self.search_terms = search_terms
         self.max_pages = max_pages
@@ -257,44 +239,55 @@ class CollectionSink:
             *COLLECTION_PAGES_SCHEMA.fieldNames()
         )
 
-    def raw_table(self) -> DataFrame:
-        return S.read_raw_by_pull(self.spark, self.raw)
-
-    def _stored_raw(self, like: DataFrame) -> DataFrame:
-        try:
-            df = self.raw_table()
-            df.schema
-            return df
-        except AnalysisException:
-            return self.spark.createDataFrame([], like.schema)
+    def raw_table(self, before: int | None = None) -> DataFrame:
+        """The raw rows of every pull's newest version (of those older than batch ``before``)."""
+        versions = _read_log(self.spark, self.versions, "pull_id long, batch_id long")
+        if before is not None:
+            versions = versions.filter(F.col("batch_id") < before)
+        newest = versions.groupBy("pull_id").agg(F.max("batch_id").alias("batch_id"))
+        stored = _read_log(self.spark, self.raw, _RAW_VERSIONS)
+        return stored.join(newest, ["pull_id", "batch_id"]).select("pull_id", *RAW_SCHEMA.fieldNames())
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         _write_batch_partition(batch, self.landing, batch_id, by=("pull_id",))
-        _write_batch_partition(batch.filter(I.page_failed()), self.quarantine, batch_id)
-        touched = [r[0] for r in batch.select("pull_id").distinct().collect()]
+        landed = self.spark.read.schema(_LANDED).parquet(self.landing).filter(F.col("batch_id") == batch_id)
+        touched = [r[0] for r in landed.select("pull_id").distinct().collect()]
         if not touched:
             return
+        _write_batch_partition(landed.filter(I.page_failed()).drop("batch_id"), self.quarantine, batch_id)
         pages = self.landed_pages().filter(F.col("pull_id").isin(touched))
-        new_raw = I.collect_trials(pages, self.search_terms, self.max_pages)
+        raw = I.collect_trials(pages, self.search_terms, self.max_pages).select("pull_id", *RAW_SCHEMA.fieldNames())
+        _write_batch_partition(raw, self.raw, batch_id)
+        pulls = self.spark.createDataFrame([(p,) for p in touched], "pull_id long")
+        _write_batch_partition(pulls, self.versions, batch_id)
         if self.keep_current:
-            self._log_current(new_raw, touched, batch_id)
-        S.write_raw_by_pull(new_raw, self.raw)
-        if self.keep_current and (batch_id + 1) % self.snapshot_every == 0:
-            self._snapshot_current(batch_id)
-
-    def _log_current(self, new_raw: DataFrame, touched: list[int], batch_id: int) -> None:
-        stored = self._stored_raw(new_raw).select(*new_raw.columns)
-        old_touched = stored.filter(F.col("pull_id").isin(touched)).select("nct_id")
-        # Ids whose current row came from a touched pull, as of the previous
-        # batch: covers a replay after the raw rows were already rewritten.
-        previous = self._previous_winners(touched, batch_id)
-        affected = (
-            old_touched.unionByName(previous).unionByName(new_raw.select("nct_id")).filter(F.col("nct_id").isNotNull())
-        ).distinct()
-        all_raw = stored.filter(~F.col("pull_id").isin(touched)).unionByName(new_raw)
-        times = self.landed_pages().groupBy("pull_id").agg(F.min("fetched_at").alias("pull_time"))
-        winners = H.latest_per_study(H.as_current_rows(all_raw.join(affected, "nct_id", "left_semi"), times))
-        gone = affected.join(winners, "nct_id", "left_anti")
+            self._log_current(pages, touched, batch_id)
+            if (batch_id + 1) % self.snapshot_every == 0:
+                self._snapshot_current(batch_id)
+
+    def _log_current(self, pages: DataFrame, touched: list[int], batch_id: int) -> None:
+        """Log the current rows that the touched pulls change.
+
+        Their new rows meet the current table as it was before this batch.
+        Older pulls are read only if a study lost the row that was current:
+        it left its pull, or its pull turned out to be older.
+        """
+        stored = _read_log(self.spark, self.raw, _RAW_VERSIONS).filter(F.col("batch_id") == batch_id)
+        new = H.latest_per_study(H.as_current_rows(stored, _pull_times(pages)))
+        before = self._current_view(upto=batch_id - 1).filter(~F.col("deleted")).select(*H.CURRENT_COLUMNS)
+        held = before.filter(F.col("source_pull_id").isin(touched))
+        rank = new.select("nct_id", F.struct("last_seen", "source_pull_id").alias("rank"))
+        lost = held.join(rank, "nct_id", "left").filter(
+            F.col("rank").isNull() | (F.col("rank") < F.struct("last_seen", "source_pull_id"))
+        )
+        lost = lost.select("nct_id")
+        others = before.filter(~F.col("source_pull_id").isin(touched)).join(new, "nct_id", "left_semi")
+        rows = new.unionByName(others)
+        if not lost.isEmpty():
+            older = self.raw_table(before=batch_id).filter(~F.col("pull_id").isin(touched)).join(lost, "nct_id", "left_semi")
+            rows = rows.unionByName(H.as_current_rows(older, _pull_times(self.landed_pages())))
+        winners = H.latest_per_study(rows)
+        gone = lost.join(winners, "nct_id", "left_anti")
         tombstones = gone.select(
             "nct_id", *[F.lit(None).cast(f.dataType).alias(f.name) for f in H.CURRENT_SCHEMA.fields if f.name != "nct_id"]
         )
@@ -303,34 +296,17 @@ class CollectionSink:
         )
         _write_batch_partition(entries, self.current_log, batch_id)
 
-    def _latest_snapshot(self, before: int | None = None) -> int | None:
-        try:
-            ids = self.spark.read.parquet(self.current_snapshots).select("batch_id").distinct()
-        except AnalysisException:
-            return None
-        if before is not None:
-            ids = ids.filter(F.col("batch_id") < before)
-        return ids.agg(F.max("batch_id")).first()[0]
-
     def _current_view(self, upto: int | None = None) -> DataFrame:
         """Newest row per study from the latest snapshot plus the log entries after it."""
-        snap_id = self._latest_snapshot(None if upto is None else upto + 1)
-        log = self.spark.read.parquet(self.current_log)
+        log = _read_log(self.spark, self.current_log, _CURRENT_LOG)
+        snapshots = _read_log(self.spark, self.current_snapshots, _CURRENT_LOG)
         if upto is not None:
-            log = log.filter(F.col("batch_id") <= upto)
-        if snap_id is not None:
-            snap = self.spark.read.parquet(self.current_snapshots).filter(F.col("batch_id") == snap_id)
-            log = snap.unionByName(log.filter(F.col("batch_id") > snap_id))
+            log, snapshots = (df.filter(F.col("batch_id") <= upto) for df in (log, snapshots))
+        newest = snapshots.agg(F.max("batch_id")).first()[0]
+        if newest is not None:
+            log = snapshots.filter(F.col("batch_id") == newest).unionByName(log.filter(F.col("batch_id") > newest))
         return latest_from_changelog(log, ["nct_id"])
 
-    def _previous_winners(self, touched: list[int], batch_id: int) -> DataFrame:
-        try:
-            view = self._current_view(upto=batch_id - 1)
-            view.schema
-        except AnalysisException:
-            return self.spark.createDataFrame([], "nct_id string")
-        return view.filter(~F.col("deleted") & F.col("source_pull_id").isin(touched)).select("nct_id")
-
     def _snapshot_current(self, batch_id: int) -> None:
         """Write the current table as of ``batch_id``; later reads skip the log before it."""
         view = self._current_view(upto=batch_id).filter(~F.col("deleted"))
@@ -341,6 +317,10 @@ class CollectionSink:
         return self._current_view().filter(~F.col("deleted")).select(*H.CURRENT_COLUMNS)
 
 
+def _pull_times(pages: DataFrame) -> DataFrame:
+    return pages.groupBy("pull_id").agg(F.min("fetched_at").alias("pull_time"))
+
+
 def start_collect_trials(
     spark: SparkSession,
     source: str,

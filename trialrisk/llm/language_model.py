@@ -75,12 +75,12 @@ class ClassModel:
         error[np.arange(len(classes)), classes] -= 1
         error *= len(classes) ** -0.5
         self._descend(np.array([len(self.weights) - 1]), error.sum(axis=0, keepdims=True), squares, rate)
+        by_class = np.ascontiguousarray(error.T, np.float64)
         for lag, row in enumerate(features):
             buckets = row - lag * BUCKETS
-            cells = buckets[:, None] * CLASSES + np.arange(CLASSES)
-            slope = np.bincount(cells.ravel(), error.ravel(), BUCKETS * CLASSES).reshape(BUCKETS, CLASSES)
             seen = np.flatnonzero(np.bincount(buckets, minlength=BUCKETS))
-            self._descend(seen + lag * BUCKETS, slope[seen].astype(np.float32), squares, rate)
+            slope = np.stack([np.bincount(buckets, e, BUCKETS)[seen] for e in by_class], axis=1)
+            self._descend(seen + lag * BUCKETS, slope.astype(np.float32), squares, rate)
 
     def _descend(self, rows: np.ndarray, slope: np.ndarray, squares: np.ndarray, rate: float) -> None:
         squares[rows] += slope**2
@@ -119,7 +119,7 @@ def train_classes(documents: DataFrame, rounds: int = 2, rate: float = 0.3) -> C
     """Fit the class model on every row of ``documents``, each seen once.
 
     The rows are dealt to ``rounds`` rounds by the hash of their id.  In a
-    round one task per core follows the gradient over its own texts from the
+    round two tasks per core follow the gradient over their own texts from the
     shared weights; the results are averaged by their tokens in a tree of
     tasks.  So what is averaged follows the cluster, not the corpus, and the
     driver gets one set of weights of fixed size.
@@ -131,14 +131,14 @@ def train_classes(documents: DataFrame, rounds: int = 2, rate: float = 0.3) -> C
         def learnt(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             own, squares, n = ClassModel(shared.value.copy()), np.full(shared.value.shape, 1e-3, np.float32), 0
             texts = (t for batch in batches for t in utf8(batch.column(0)))
-            for features, classes in gathered(texts, Known(_hashed)):
+            for features, classes in gathered(texts, Known(_hashed, 150_000)):
                 own.learn(features, classes, squares, rate)
                 n += len(classes)
             if n:
                 yield pa.RecordBatch.from_arrays([pa.array([own.weights.tobytes()]), pa.array([n])], names=["weights", "n"])
 
         rows = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(rounds)) == turn).select(F.col("text").cast("binary"))
-        parts = rows.coalesce(context.defaultParallelism).mapInArrow(learnt, "weights binary, n long").rdd
+        parts = rows.coalesce(2 * context.defaultParallelism).mapInArrow(learnt, "weights binary, n long").rdd
         sums = parts.map(lambda r: (np.frombuffer(r["weights"], np.float32) * np.float32(r["n"]), r["n"]))
         total, n = sums.treeAggregate((0.0, 0), _add, _add, 3)
         if n:
@@ -197,7 +197,7 @@ def score_documents(documents: DataFrame, training: DataFrame, head_words: int =
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, class_log, head_log = shared.value
-        model, codes = ClassModel(weights), Known(_hashed)
+        model, codes = ClassModel(weights), Known(_hashed, 150_000)
         for batch in batches:
             for start in range(0, len(batch), 1_000):
                 ids, texts = batch.column(0).slice(start, 1_000), utf8(batch.column(1).slice(start, 1_000))

@@ -3,9 +3,12 @@
 The chance of a word is the chance of its class, given the words before it,
 times the share of the word in its class:
 
-    P(word | context) = softmax(bias + sum of weights[context features])[class] * (count + 0.1) / total of the class
+    P(word | context) = P(group | context) * P(class | group, context) * (count + 0.1) / total of the class
 
-A word's class comes from its last two bytes, so any word has one.  Context
+The 64 classes form 8 groups of 8, and both chances are a softmax over the
+bias plus the weights of all context features; so a word costs 16 outcomes
+instead of 64.  A word's class comes from its last two bytes, so any word has
+one.  Context
 features are the hashed word before (a bigram) and the hashed words two to
 four places before (skips).  Each class keeps the share of one more word for
 all words never seen in training, so the chances sum to 1.
@@ -15,7 +18,7 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import repeat
 
@@ -29,6 +32,8 @@ from trialrisk.llm.staging import Known, staged, utf8
 
 END = b"\n"
 CLASSES, BUCKETS, LAGS = 64, 4096, 4
+GROUP = 8
+CHOICES = 1 + CLASSES // GROUP
 STEP_TOKENS = 32_768
 UNSEEN = 0.1
 
@@ -43,48 +48,60 @@ def _hashed(word: bytes) -> int:
     return zlib.crc32(word[-2:]) % CLASSES * BUCKETS + 1 + zlib.crc32(word) % (BUCKETS - 1)
 
 
+def choices(features: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The two choices that lead to each class: its group, then the class within the group.
+
+    Returns the rows of the weights that vote on each choice, a row per feature
+    and one for the bias, and what was chosen: first for all groups, then for
+    all classes.
+    """
+    group = classes // GROUP
+    rows = np.concatenate([features, np.full((1, len(classes)), LAGS * BUCKETS)]) * CHOICES
+    return np.concatenate([rows, rows + 1 + group], axis=1), np.concatenate([group, classes - group * GROUP])
+
+
 @dataclass
 class ClassModel:
-    """Weights of every context bucket and place for each class; the last row is the bias."""
+    """Weights of every context bucket and place, and of the bias: ``CHOICES`` rows each, one for the group and one for the class within each group."""
 
     weights: np.ndarray
 
     @classmethod
     def flat(cls) -> ClassModel:
-        return cls(np.zeros((LAGS * BUCKETS + 1, CLASSES), np.float32))
+        return cls(np.zeros(((LAGS * BUCKETS + 1) * CHOICES, GROUP), np.float32))
 
-    def logits(self, features: np.ndarray) -> np.ndarray:
-        """Unscaled log-chance of each class for each column of ``features`` (a row per lag), from -60 to 60."""
-        logits = self.weights.take(features[0], axis=0)
-        for row in features[1:]:
+    def logits(self, rows: np.ndarray) -> np.ndarray:
+        """Unscaled log-chance of each outcome of each choice, from -60 to 60."""
+        logits = self.weights.take(rows[0], axis=0)
+        for row in rows[1:]:
             logits += self.weights.take(row, axis=0)
-        logits += self.weights[-1]
         return np.clip(logits, -60, 60, out=logits)
 
     def log10_chances(self, features: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        """Log-chance of the class that came."""
-        logits = self.logits(features)
-        came = logits[np.arange(len(classes)), classes].astype(np.float64)
-        return (came - np.log(np.exp(logits, out=logits).sum(axis=1))) / np.log(10)
+        """Log-chance of the class that came, for each column of ``features`` (a row per lag)."""
+        rows, came = choices(features, classes)
+        logits = self.logits(rows)
+        chosen = logits[np.arange(len(came)), came].astype(np.float64)
+        chosen -= np.log(np.exp(logits, out=logits) @ np.ones(GROUP, np.float32))
+        return chosen.reshape(2, -1).sum(axis=0) / np.log(10)
 
     def learn(self, features: np.ndarray, classes: np.ndarray, squares: np.ndarray, rate: float) -> None:
-        """One adaptive gradient step; ``squares`` holds the squared slopes so far."""
-        error = self.logits(features)
+        """One adaptive gradient step along the touched weights; ``squares`` holds the squared slopes so far."""
+        rows, came = choices(features, classes)
+        error = self.logits(rows)
         np.exp(error, out=error)
-        error /= error.sum(axis=1, keepdims=True)
-        error[np.arange(len(classes)), classes] -= 1
+        error /= (error @ np.ones(GROUP, np.float32))[:, None]
+        error[np.arange(len(came)), came] -= 1
         error *= len(classes) ** -0.5
-        self._descend(np.array([len(self.weights) - 1]), error.sum(axis=0, keepdims=True), squares, rate)
-        by_class = np.ascontiguousarray(error.T, np.float64)
-        for lag, row in enumerate(features):
-            buckets = row - lag * BUCKETS
-            seen = np.flatnonzero(np.bincount(buckets, minlength=BUCKETS))
-            slope = np.stack([np.bincount(buckets, e, BUCKETS)[seen] for e in by_class], axis=1)
-            self._descend(seen + lag * BUCKETS, slope.astype(np.float32), squares, rate)
-
-    def _descend(self, rows: np.ndarray, slope: np.ndarray, squares: np.ndarray, rate: float) -> None:
-        squares[rows] += slope**2
-        self.weights[rows] -= rate * slope / np.sqrt(squares[rows])
+        by_outcome = np.ascontiguousarray(error.T, np.float64)
+        for row in rows:
+            first = row.min()
+            row = row - first
+            seen = np.flatnonzero(np.bincount(row))
+            slope = np.stack([np.bincount(row, e)[seen] for e in by_outcome], axis=1).astype(np.float32)
+            seen += first
+            squares[seen] = square = squares[seen] + slope**2
+            self.weights[seen] -= rate * slope / np.sqrt(square)
 
 
 def contexts(codes: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -96,13 +113,20 @@ def contexts(codes: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return np.stack([bucket[at - lag] + (lag - 1) * BUCKETS for lag in range(1, LAGS + 1)]), line[at] // BUCKETS
 
 
-def gathered(texts: Iterator[bytes], codes: Known) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Features and classes in steps of about ``STEP_TOKENS`` tokens."""
-    held, n = [], 0
+def coded(texts: Iterator[bytes]) -> Iterator[np.ndarray]:
+    """The tokens of each text as numbers of class and bucket."""
+    codes = Known(_hashed, 150_000)
     for text in texts:
         words = tokens_of(text)
-        held.append(np.fromiter(map(codes.__getitem__, words), np.int64, len(words)))
-        n += len(words)
+        yield np.fromiter(map(codes.__getitem__, words), np.int64, len(words))
+
+
+def gathered(codes: Iterable[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Features and classes of coded texts, in steps of about ``STEP_TOKENS`` tokens."""
+    held, n = [], 0
+    for code in codes:
+        held.append(code)
+        n += len(code)
         if n >= STEP_TOKENS:
             yield from _steps(*contexts(held))
             held, n = [], 0
@@ -131,7 +155,7 @@ def train_classes(documents: DataFrame, rounds: int = 2, rate: float = 0.3) -> C
         def learnt(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             own, squares, n = ClassModel(shared.value.copy()), np.full(shared.value.shape, 1e-3, np.float32), 0
             texts = (t for batch in batches for t in utf8(batch.column(0)))
-            for features, classes in gathered(texts, Known(_hashed, 150_000)):
+            for features, classes in gathered(coded(texts)):
                 own.learn(features, classes, squares, rate)
                 n += len(classes)
             if n:
@@ -190,29 +214,34 @@ def score_documents(documents: DataFrame, training: DataFrame, head_words: int =
     sums = {r["c"]: r["n"] for r in counts.groupBy(group.alias("c")).agg(F.sum(F.col("n") + UNSEEN).alias("n")).collect()}
     class_log = np.log10(np.array([sums.get(c, 0.0) + UNSEEN for c in range(CLASSES)]))
     head = counts.orderBy(F.desc("n"), "word").limit(head_words)
-    head_log = {bytes(w): float(np.log10(n + UNSEEN)) for w, n in head.collect()}
-    shared = documents.sparkSession.sparkContext.broadcast((train_classes(training).weights, class_log, head_log))
+    head = {bytes(w): n for w, n in head.collect()}
+    head_log, head_code = np.log10(np.array([*head.values()]) + UNSEEN), np.fromiter(map(_hashed, head), np.int64, len(head))
+    head = dict(zip(head, range(len(head)), strict=True))
+    learnt = (train_classes(training).weights, class_log, head, head_log, head_code)
+    shared = documents.sparkSession.sparkContext.broadcast(learnt)
     schema = "doc_id long, n_tokens long, n_head long, head_log double, class_log double, tail array<struct<h:long,k:int>>"
     names = ["doc_id", "n_tokens", "n_head", "head_log", "class_log", "tail"]
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, class_log, head_log = shared.value
-        model, codes = ClassModel(weights), Known(_hashed, 150_000)
+        weights, class_log, head, head_log, head_code = shared.value
+        model, rare_codes = ClassModel(weights), Known(_hashed, 50_000)
         for batch in batches:
             for start in range(0, len(batch), 1_000):
-                ids, texts = batch.column(0).slice(start, 1_000), utf8(batch.column(1).slice(start, 1_000))
-                logs = [model.log10_chances(f, c) - class_log[c] for f, c in gathered(iter(texts), codes)]
-                rows, logs, at = [], np.concatenate(logs), 0
-                for text in texts:
+                ids, rows, codes = batch.column(0).slice(start, 1_000), [], []
+                for text in utf8(batch.column(1).slice(start, 1_000)):
                     words = tokens_of(text)
-                    known = np.fromiter(map(head_log.get, words, repeat(np.nan)), np.float64, len(words))
-                    rare = np.flatnonzero(np.isnan(known))
-                    tail = Counter(words[i] for i in rare.tolist())
+                    number = np.fromiter(map(head.get, words, repeat(-1)), np.int64, len(words))
+                    common, rare = number >= 0, [words[i] for i in np.flatnonzero(number < 0).tolist()]
+                    code = np.empty(len(words), np.int64)
+                    code[common], code[~common] = head_code[number[common]], [rare_codes[w] for w in rare]
+                    codes.append(code)
+                    tail = Counter(rare)
                     hashes = np.array([xxhash.xxh64_intdigest(w, 42) for w in tail], np.uint64).view(np.int64)
-                    own = float(logs[at : at + len(words)].sum())
-                    rows.append((len(words), len(words) - len(rare), float(np.nansum(known)), own, hashes, list(tail.values())))
-                    at += len(words)
-                n, n_head, heads, own, hashes, times = zip(*rows, strict=True)
+                    heads = float(head_log[number[common]].sum())
+                    rows.append((len(words), len(words) - len(rare), heads, hashes, list(tail.values())))
+                logs = np.concatenate([model.log10_chances(f, c) - class_log[c] for f, c in gathered(codes)])
+                n, n_head, heads, hashes, times = zip(*rows, strict=True)
+                own = np.add.reduceat(logs, np.cumsum([0, *n[:-1]]))
                 pairs = pa.StructArray.from_arrays(
                     [pa.array(np.concatenate(hashes)), pa.array(sum(times, []), pa.int32())], names=["h", "k"]
                 )

@@ -8,6 +8,7 @@ written to behave the same with ANSI mode on or off.
 from __future__ import annotations
 
 import string
+import unicodedata
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
@@ -60,6 +61,23 @@ def ascii_lower(c: ColumnOrName) -> Column:
     return F.translate(_col(c), string.ascii_uppercase, string.ascii_lowercase)
 
 
+def _accented_letters() -> tuple[str, str]:
+    """Every single character that is an ASCII letter with marks, and those plain letters in lower case."""
+    accented = plain = ""
+    for char in map(chr, range(0xC0, 0x2000)):
+        parts = unicodedata.normalize("NFD", char)
+        if len(parts) > 1 and parts[0] in string.ascii_letters and all(map(unicodedata.combining, parts[1:])):
+            accented, plain = accented + char, plain + parts[0].lower()
+    return accented, plain
+
+
+def plain_lower(c: ColumnOrName) -> Column:
+    """Lower-case ASCII letters, with accents and umlauts taken off, whether one character or combining marks."""
+    accented, plain = _accented_letters()
+    letters = F.translate(_col(c), string.ascii_uppercase + accented, string.ascii_lowercase + plain)
+    return F.regexp_replace(letters, "\\p{M}+", "")
+
+
 def normalize_whitespace(c: ColumnOrName) -> Column:
     """Trim surrounding white space and turn inner runs of it into one space."""
     return F.regexp_replace(_strip(_col(c)), _WS + "+", " ")

@@ -11,7 +11,7 @@ tests compare the two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trialrisk import rules
@@ -24,6 +24,7 @@ from trialrisk.plans.sql_base import (
     bucket_sql,
     phase_rank_sql,
     rate_sql,
+    foreign_stop_reason_sql,
     stop_reason_sql,
 )
 
@@ -135,6 +136,60 @@ GROUP BY 1 ORDER BY {bucket_rank_sql('enrollment_bucket')}
 """
 
 
+def termination_effects_adjusted(trials: DataFrame) -> DataFrame:
+    """Stopped trials per area, phase and enrollment bucket against those expected from the other two traits.
+
+    The trials are counted once per combination of the three traits; every
+    share comes from that small table.  ``risk_ratio`` is above 1 where a
+    value goes with termination beyond what the other two traits explain.
+    """
+    traits = {"area": AREA, "phase": "phase_clean", "enrollment": "enrollment_bucket"}
+    cells = _with_bucket(_with_phase(trials)).groupBy(*traits.values())
+    cells = cells.agg(F.count(F.lit(1)).alias("n"), F.sum("terminated_flag").alias("stopped"))
+    effects = []
+    for trait, column in traits.items():
+        alike = Window.partitionBy(*[c for c in traits.values() if c != column])
+        expected = F.col("n") * F.sum("stopped").over(alike) / F.sum("n").over(alike)
+        cells = cells.withColumn(f"expected_{trait}", expected)
+        value, expected = F.col(column).alias("trait_value"), F.col(f"expected_{trait}").alias("expected")
+        effects.append(F.struct(F.lit(trait).alias("trait"), value, expected))
+    out = cells.select("n", "stopped", F.inline(F.array(*effects))).groupBy("trait", "trait_value")
+    out = out.agg(
+        F.sum("n").alias("total_trials"),
+        F.sum("stopped").alias("terminated_trials"),
+        F.sum("expected").alias("expected_terminated"),
+    )
+    return out.select(
+        "trait", "trait_value", "total_trials", "terminated_trials",
+        C.percent("terminated_trials", "total_trials").alias("termination_rate_pct"),
+        "expected_terminated",
+        F.try_divide(F.col("terminated_trials").cast("double"), F.col("expected_terminated")).alias("risk_ratio"),
+    )
+
+
+TERMINATION_EFFECTS_ADJUSTED_SQL = CLEAN_TRIALS_CTE + f""",
+kept AS (
+  SELECT therapeutic_area_search_term AS area, phase_clean AS phase, {bucket_sql('enrollment_count')} AS enrollment,
+    terminated_flag AS flag
+  FROM trials WHERE phase_clean != 'Not Applicable' AND enrollment_count IS NOT NULL
+),
+expected AS (
+  SELECT *, avg(flag) OVER (PARTITION BY phase, enrollment) AS by_area,
+    avg(flag) OVER (PARTITION BY area, enrollment) AS by_phase, avg(flag) OVER (PARTITION BY area, phase) AS by_enrollment
+  FROM kept
+),
+effects AS (
+  SELECT 'area' AS trait, area AS trait_value, flag, by_area AS e FROM expected
+  UNION ALL SELECT 'phase', phase, flag, by_phase FROM expected
+  UNION ALL SELECT 'enrollment', enrollment, flag, by_enrollment FROM expected
+)
+SELECT trait, trait_value, count(*)::BIGINT AS total_trials, sum(flag)::BIGINT AS terminated_trials,
+  {rate_sql('sum(flag)', 'count(*)')} AS termination_rate_pct, sum(e) AS expected_terminated,
+  CASE WHEN sum(e) > 0 THEN sum(flag) / sum(e) END AS risk_ratio
+FROM effects GROUP BY 1, 2
+"""
+
+
 def termination_by_area_enrollment(trials: DataFrame) -> DataFrame:
     """Termination rate per area and enrollment bucket."""
     out = T.rate_by(_with_bucket(trials), [AREA, "enrollment_bucket"])
@@ -395,6 +450,35 @@ GROUP BY 1 ORDER BY n_trials DESC, 1
 """
 
 
+def stop_reasons_multilingual(trials: DataFrame) -> DataFrame:
+    """Stopped trials per category, with German, French and Spanish reasons recognised besides the English ones.
+
+    ``n_added`` counts the trials that the English keywords alone leave unclassified.
+    """
+    unknown = F.col("stop_reason_category") == rules.STOP_REASON_DEFAULT
+    foreign = C.classify_keywords(C.plain_lower("why_stopped"), rules.FOREIGN_STOP_REASON_RULES)
+    rows = _stopped_with_reason(trials).select(
+        F.when(unknown, foreign).otherwise(F.col("stop_reason_category")).alias("category"), unknown.alias("unknown")
+    )
+    added = F.col("unknown") & (F.col("category") != rules.STOP_REASON_DEFAULT)
+    out = rows.groupBy(F.col("category").alias("stop_reason_category")).agg(
+        F.count(F.lit(1)).alias("n_trials"), F.count_if(added).alias("n_added")
+    )
+    return T.order_by_metric(out, "n_trials", ["stop_reason_category"])
+
+
+STOP_REASONS_MULTILINGUAL_SQL = CLEAN_TRIALS_CTE + f""",
+reasons AS (
+  SELECT {stop_reason_sql('why_stopped')} AS english, {foreign_stop_reason_sql('why_stopped')} AS other
+  FROM trials WHERE terminated_flag = 1 AND why_stopped IS NOT NULL
+)
+SELECT CASE WHEN english = 'Other/unspecified' THEN other ELSE english END AS stop_reason_category,
+  count(*)::BIGINT AS n_trials,
+  count(*) FILTER (WHERE english = 'Other/unspecified' AND other != 'Other/unspecified')::BIGINT AS n_added
+FROM reasons GROUP BY 1 ORDER BY n_trials DESC, 1
+"""
+
+
 def stop_reasons_by_area(trials: DataFrame) -> DataFrame:
     """Stopped trials per area and category, with the category's share of the area."""
     out = T.count_by(_stopped_with_reason(trials), [AREA, "stop_reason_category"])

@@ -186,6 +186,16 @@ def termination_by_area_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.termination_by_area_year(_trials(spark, data_dir))
 
 
+def stop_reasons_multilingual(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stopped trials per category, German, French and Spanish reasons included."""
+    return A.stop_reasons_multilingual(_trials(spark, data_dir))
+
+
+def termination_effects_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stopped trials per trait value against those expected from the other traits."""
+    return A.termination_effects_adjusted(_trials(spark, data_dir))
+
+
 def stop_reasons_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stopped trials per area and category, with the category's share of the area."""
     return A.stop_reasons_by_area(_trials(spark, data_dir))
@@ -426,6 +436,30 @@ def newly_stopped_trials(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan(*_collected_and_times(spark, data_dir))
 
 
+def study_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every study across pulls, with the time each was valid."""
+    from trialrisk.operators.history import study_versions
+
+    return study_versions(*_collected_and_times(spark, data_dir))
+
+
+def refresh_trials(spark: SparkSession, data_dir: str, out_dir: str | None = None, runs: int = 2) -> DataFrame:
+    """Bring the trials table in ``out_dir`` (a new folder by default) up to date, the saved pulls spread over ``runs`` runs."""
+    from trialrisk.plans.history import refresh_trials as refresh
+
+    pages, terms, out_dir = _pages(spark, data_dir), _terms(spark, data_dir), out_dir or run_dir(spark, "refresh_trials")
+    for run in range(runs):
+        trials = refresh(pages.where(F.pmod("pull_id", F.lit(runs)) == run), terms, out_dir)
+    return trials
+
+
+def termination_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per area, the share of trials not terminated after each year since their start."""
+    from trialrisk.plans.history import termination_over_time as plan
+
+    return plan(refresh_trials(spark, data_dir, runs=1))
+
+
 # --- streaming ---------------------------------------------------------------------------
 
 
@@ -522,6 +556,13 @@ def termination_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_and_score(_trials(spark, data_dir))
 
 
+def risk_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out AUC and calibration by decile of the termination model, per area."""
+    from trialrisk.plans.model import evaluate_risks, held_out_risks
+
+    return evaluate_risks(held_out_risks(_trials(spark, data_dir)))
+
+
 # --- further data-quality audits --------------------------------------------------------------
 
 

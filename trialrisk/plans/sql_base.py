@@ -68,6 +68,14 @@ def stop_reason_sql(c: str) -> str:
     )
 
 
+def foreign_stop_reason_sql(c: str) -> str:
+    whens = []
+    for label, stems in rules.FOREIGN_STOP_REASON_RULES:
+        test = " OR ".join(f"contains(lower(strip_accents({c})), {_quote(k)})" for k in stems)
+        whens.append(f"WHEN {test} THEN {_quote(label)}")
+    return "CASE " + " ".join(whens) + f" ELSE {_quote(rules.STOP_REASON_DEFAULT)} END"
+
+
 def bucket_sql(c: str) -> str:
     parts = [f"WHEN {c} < {e} THEN {_quote(l)}" for e, l in zip(rules.ENROLLMENT_EDGES, rules.ENROLLMENT_LABELS)]
     return f"CASE WHEN {c} IS NULL THEN NULL " + " ".join(parts) + f" ELSE {_quote(rules.ENROLLMENT_LABELS[-1])} END"

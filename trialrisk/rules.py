@@ -82,3 +82,20 @@ DEFAULT_TERMS: tuple[str, ...] = ("oncology", "cardiology", "neurology", "immuno
 CONDITION_SEPARATOR = "; "
 CONDITIONS_DEFAULT = "UNSPECIFIED"
 PHASE_CODE_DEFAULT = "NA"
+
+# Word stems that name a stop reason in German, French and Spanish, in priority
+# order, written without accents; used where the rules above find no category.
+FOREIGN_STOP_REASON_RULES: tuple[tuple[str, tuple[str, ...]], ...] = (
+    ("Low enrollment/recruitment", ("rekrut", "recrut", "reclut")),
+    ("COVID-19/pandemic-related", ("pandemi",)),
+    (
+        "Safety concern",
+        (
+            "sicherheit", "nebenwirkung", "toxiz", "securite", "indesirable", "toxicite", "seguridad", "adverso",
+            "toxicidad",
+        ),
+    ),
+    ("Lack of efficacy", ("wirksam", "efficacite", "eficacia", "futili")),
+    ("Funding issue", ("finanz", "forderung", "fonds", "fondos")),
+    ("Business/sponsor decision", ("geschaft", "strategisch", "strategique", "estrategic", "comercial")),
+)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trialrisk.schemas import (
@@ -67,8 +68,6 @@ def read_json_pages(spark: SparkSession, path: str) -> DataFrame:
     in ``_corrupt_record``, which marks the page as failed.  The folder
     names become the ``search_term`` and ``page_no`` columns.
     """
-    from pyspark.sql import functions as F
-
     df = (
         spark.read.schema(PAGE_BODY_SCHEMA)
         .option("multiLine", True)
@@ -79,6 +78,34 @@ def read_json_pages(spark: SparkSession, path: str) -> DataFrame:
     return df.withColumn("page_no", F.col("page_no").cast("int"))
 
 
+RESPONSE_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+RESPONSE_SCHEMA = (
+    "page_id long, pull_id long, search_term string, page_no int, fetched_at timestamp, http_status int, body string"
+)
+
+
+def read_responses(spark: SparkSession, path: str) -> DataFrame:
+    """Saved responses as result pages, ready for collection.
+
+    The files hold one JSON object per line: the fields of ``RESPONSE_SCHEMA``,
+    with the body as the text that was received.  A body that is not one whole
+    JSON object is kept in ``corrupt_record``, which marks its page as failed
+    and leaves all others alone; a missing key means null.
+    """
+    responses = spark.read.schema(RESPONSE_SCHEMA).option("timestampFormat", RESPONSE_TIME).json(path)
+    record = COLLECTION_PAGES_SCHEMA["studies"].dataType.simpleString()
+    # Read as a list, a body with anything before or after its object has no single item.
+    bodies = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), f"array<struct<nextPageToken:string,studies:{record}>>")
+    body = F.when(F.size(bodies) == 1, F.get(bodies, 0))
+    rows = responses.withColumn("_page", body)
+    return rows.select(
+        "page_id", "pull_id", "search_term", "page_no", "fetched_at", "http_status",
+        F.col("_page.nextPageToken").alias("next_page_token"),
+        F.when(F.col("_page").isNull(), F.coalesce("body", F.lit(""))).alias("corrupt_record"),
+        F.col("_page.studies").alias("studies"),
+    )
+
+
 def table_stream_source(data_dir: str, name: str) -> str:
     """A file-stream source path for one stored table file.
 

@@ -27,6 +27,7 @@ ORDERED = [
     ("termination_by_area_year", A.TERMINATION_BY_AREA_YEAR_SQL),
     ("stop_reasons_by_area", A.STOP_REASONS_BY_AREA_SQL),
     ("stop_reasons_by_phase", A.STOP_REASONS_BY_PHASE_SQL),
+    ("stop_reasons_multilingual", A.STOP_REASONS_MULTILINGUAL_SQL),
     ("unclassified_stop_reasons", A.UNCLASSIFIED_STOP_REASONS_SQL),
     ("stop_reason_keyword_hits", A.STOP_REASON_KEYWORD_HITS_SQL),
     ("duration_by_enrollment", A.DURATION_BY_ENROLLMENT_SQL),
@@ -47,6 +48,7 @@ ORDERED = [
 ]
 
 UNORDERED = [
+    ("termination_effects_adjusted", A.TERMINATION_EFFECTS_ADJUSTED_SQL),
     ("duplicate_ids", AU.DUPLICATE_IDS_SQL),
     ("clean_trials", AU.CLEAN_TRIALS_SQL),
     ("normalize_na_tokens", AU.NORMALIZE_NA_TOKENS_SQL),

@@ -8,6 +8,7 @@ import random
 
 from pyspark.sql import functions as F
 
+import pytest
 from trialrisk.operators import cleaning as CL
 from trialrisk.plans import model as M
 from trialrisk.schemas import RAW_SCHEMA
@@ -71,3 +72,17 @@ def test_weighted_fit_on_counts_equals_fit_on_trials(spark):
     b = {r["nct_id"]: r["p"] for r in per_trial.select("nct_id", vector_to_array("probability")[1].alias("p")).collect()}
     assert a.keys() == b.keys()
     assert max(abs(a[k] - b[k]) for k in a) < 1e-4
+
+
+def test_evaluation_matches_a_plain_count(spark):
+    blocks = [("a", 0.1, 7, 1), ("a", 0.3, 9, 3), ("a", 0.3, 4, 2), ("a", 0.8, 3, 3), ("b", 0.5, 2, 0)]
+    frame = spark.createDataFrame(blocks, "therapeutic_area_search_term string, risk double, n long, stopped long")
+    got = [r for r in M.evaluate_risks(frame).orderBy("therapeutic_area_search_term", "decile").collect()]
+    a = [r for r in got if r[0] == "a"]
+    assert [r["n_trials"] for r in a] == [3, 3, 3, 2, 2, 2, 2, 2, 2, 2]
+    assert sum(r["terminated_trials"] for r in a) == 9
+    assert sum(r["predicted_pct"] * r["n_trials"] for r in a) == pytest.approx(100 * (0.7 + 3.9 + 2.4))
+    trials = [(risk, i < stopped) for area, risk, n, stopped in blocks if area == "a" for i in range(n)]
+    pairs = [(x > y) + (x == y) / 2 for x, flag in trials for y, other in trials if flag and not other]
+    assert a[0]["auc"] == pytest.approx(sum(pairs) / len(pairs))
+    assert [(r["decile"], r["n_trials"], r["auc"]) for r in got if r[0] == "b"] == [(1, 1, None), (2, 1, None)]

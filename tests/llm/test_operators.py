@@ -216,9 +216,23 @@ def test_language_model_is_a_distribution_and_beats_word_counts(spark):
         assert got[i]["score"] < 0
     held = [r for r in got[:400] if r["doc_id"] % 10 == 0]
     assert sum(r["score"] for r in held) > sum(r["base_score"] for r in held) + len(held)
-    model = language_model.ClassModel(np.random.default_rng(0).normal(size=language_model.ClassModel.flat().weights.shape).astype(np.float32))
-    context = np.zeros((4, language_model.CLASSES), np.int64)
-    assert (10 ** model.log10_chances(context, np.arange(language_model.CLASSES))).sum() == pytest.approx(1, rel=1e-5)
+    counts = {b"w%d" % i: 1 + i % 9 for i in range(700)}
+    vocabulary = language_model.Vocabulary(counts, np.full(language_model.CLASSES, 500.0))
+    model = language_model.WordModel.from_counts(vocabulary, 12)
+    model.weights[:4096] = np.random.default_rng(0).normal(size=(4096, language_model.GROUP))
+    symbols = np.arange(language_model.CLASSES + len(counts))
+    context = np.full((4, len(symbols)), 12345, np.uint32)
+    assert (10 ** model.log10_chances(context, symbols)).sum() == pytest.approx(1, rel=1e-5)
+
+
+def test_context_tells_words_of_one_class_apart(spark):
+    """Words with the same ending, each told by the word before it."""
+    dice = random.Random(5)
+    texts = [" ".join(dice.choice(("red baker", "old miner", "shy tiger", "big river")) for _ in range(40)) for _ in range(400)]
+    frame = rows(spark, texts)
+    held = language_model.score_documents(frame, frame.where("doc_id % 10 != 0")).where("doc_id % 10 = 0").collect()
+    # Known classes alone leave one of four words open each time: log10(4) a word, or more.
+    assert sum(r["score"] for r in held) > -np.log10(4) * sum(r["n_tokens"] - 1 for r in held)
 
 
 @pytest.mark.parametrize(("query", "column", "floor"), [("document_quality", "quality", 0.97), ("document_toxicity", "toxic", 0.93)])

@@ -1,17 +1,21 @@
-"""A maximum-entropy language model with hashed context features and a class-factored softmax.
+"""A maximum-entropy language model over words, with hashed context features and a class-factored softmax.
 
 The chance of a word is the chance of its class, given the words before it,
-times the share of the word in its class:
+times the chance of the word within its class, given the same words:
 
-    P(word | context) = P(group | context) * P(class | group, context) * (count + 0.1) / total of the class
+    P(word | context) = P(class | context) * P(word | class, context)
 
-The 64 classes form 8 groups of 8, and both chances are a softmax over the
-bias plus the weights of all context features; so a word costs 16 outcomes
-instead of 64.  A word's class comes from its last two bytes, so any word has
-one.  Context
-features are the hashed word before (a bigram) and the hashed words two to
-four places before (skips).  Each class keeps the share of one more word for
-all words never seen in training, so the chances sum to 1.
+Both factors are chains of choices among at most 8 outcomes, and each choice is
+a softmax over its bias plus the weights of all context features.  The 64
+classes form 8 groups of 8; a word's class comes from its last two bytes, so
+any word has one.  The words of a class form a Huffman tree, so common words
+cost few choices.  Context features are the word before (a bigram) and the
+words two to four places before (skips), hashed together with the choice into
+a table whose size follows the number of distinct words.
+
+The words beyond the most common ones are one outcome of their class, and share
+its chance by their counts; words never seen in training get a share too, so
+the chances sum to 1.
 """
 
 from __future__ import annotations
@@ -20,7 +24,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import repeat
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -31,11 +35,13 @@ from pyspark.sql import functions as F
 from trialrisk.llm.staging import Known, staged, utf8
 
 END = b"\n"
-CLASSES, BUCKETS, LAGS = 64, 4096, 4
+CLASSES, LAGS = 64, 4
 GROUP = 8
-CHOICES = 1 + CLASSES // GROUP
-STEP_TOKENS = 32_768
+STEP_TOKENS = 16_384
 UNSEEN = 0.1
+#: Odd factors that spread the word at each place before, and the choice, over the table.
+PLACE_FACTORS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F], np.uint32)
+CHOICE_FACTOR = np.uint32(0x165667B1)
 
 
 def tokens_of(text: bytes) -> list[bytes]:
@@ -43,86 +49,142 @@ def tokens_of(text: bytes) -> list[bytes]:
     return [*text.lower().split(), END]
 
 
-def _hashed(word: bytes) -> int:
-    """Class and context bucket of a word in one number."""
-    return zlib.crc32(word[-2:]) % CLASSES * BUCKETS + 1 + zlib.crc32(word) % (BUCKETS - 1)
+def class_of(word: bytes) -> int:
+    return zlib.crc32(word[-2:]) % CLASSES
 
 
-def choices(features: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The two choices that lead to each class: its group, then the class within the group.
+class Vocabulary:
+    """The choices that lead to each symbol: first one symbol per class for its rarer words, then the common words.
 
-    Returns the rows of the weights that vote on each choice, a row per feature
-    and one for the bias, and what was chosen: first for all groups, then for
-    all classes.
+    ``counts`` has the common words, and ``class_sums`` the counts of all words
+    of each class, with ``UNSEEN`` added for every word and for the unseen ones.
     """
-    group = classes // GROUP
-    rows = np.concatenate([features, np.full((1, len(classes)), LAGS * BUCKETS)]) * CHOICES
-    return np.concatenate([rows, rows + 1 + group], axis=1), np.concatenate([group, classes - group * GROUP])
+
+    def __init__(self, counts: dict[bytes, int], class_sums: np.ndarray):
+        self.symbols = {word: number for number, word in enumerate(counts, CLASSES)}
+        self.rest = class_sums.astype(np.float64)
+        leaves = [[] for _ in range(CLASSES)]
+        for word, number in self.symbols.items():
+            leaves[class_of(word)].append((counts[word] + UNSEEN, number))
+        for c, own in enumerate(leaves):
+            self.rest[c] = max(UNSEEN, self.rest[c] - sum(n for n, _ in own))
+            own.append((self.rest[c], c))
+        nodes = [[] for _ in range(1 + CLASSES // GROUP)]
+        for c, own in enumerate(leaves):
+            nodes[1 + c // GROUP].append(_tree(own, nodes))
+        nodes[0] = [(sum(n for n, _ in nodes[1 + g]), -2 - g) for g in range(CLASSES // GROUP)]
+        self.bias = np.full((len(nodes), GROUP), -60, np.float32)
+        paths, reached = [()] * (CLASSES + len(counts)), [(0, ())]
+        while reached:
+            node, path = reached.pop()
+            total = sum(n for n, _ in nodes[node])
+            for outcome, (n, child) in enumerate(nodes[node]):
+                self.bias[node, outcome] = np.log(n / total)
+                longer = (*path, node * GROUP + outcome)
+                if child < 0:
+                    reached.append((-1 - child, longer))
+                else:
+                    paths[child] = longer
+        self.length = np.fromiter(map(len, paths), np.int64, len(paths))
+        self.start = np.cumsum(self.length) - self.length
+        self.steps = np.fromiter((x for path in paths for x in path), np.int64, self.length.sum())
+
+    def coded(self, word: bytes) -> int:
+        """Symbol and hash of a word in one number."""
+        number = self.symbols.get(word)
+        return (class_of(word) if number is None else number) << 32 | zlib.crc32(word)
+
+    def choices(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For all choices that lead to the symbols: the symbol's place, the choice's number and what was chosen."""
+        length = self.length[symbols]
+        of = np.repeat(np.arange(len(symbols)), length)
+        steps = self.steps[np.arange(len(of)) + np.repeat(self.start[symbols] - np.cumsum(length) + length, length)]
+        return of, steps // GROUP, steps % GROUP
+
+
+def _tree(leaves: list[tuple[float, int]], nodes: list) -> tuple[float, int]:
+    """Join the rarest first until one is left; a new node ``k`` of ``nodes`` is named ``-1 - k``."""
+    heapify(leaves)
+    width = (len(leaves) - 2) % (GROUP - 1) + 2
+    while len(leaves) > 1:
+        nodes.append([heappop(leaves) for _ in range(width)])
+        heappush(leaves, (sum(n for n, _ in nodes[-1]), -len(nodes)))
+        width = GROUP
+    return leaves[0]
 
 
 @dataclass
-class ClassModel:
-    """Weights of every context bucket and place, and of the bias: ``CHOICES`` rows each, one for the group and one for the class within each group."""
+class WordModel:
+    """Weights of the hashed context features, a power of two of rows, and then of each choice's bias."""
 
+    vocabulary: Vocabulary
     weights: np.ndarray
 
     @classmethod
-    def flat(cls) -> ClassModel:
-        return cls(np.zeros(((LAGS * BUCKETS + 1) * CHOICES, GROUP), np.float32))
+    def from_counts(cls, vocabulary: Vocabulary, table_bits: int) -> WordModel:
+        """The model that ignores the context and knows the counts."""
+        return cls(vocabulary, np.concatenate([np.zeros((1 << table_bits, GROUP), np.float32), vocabulary.bias]))
+
+    def rows(self, features: np.ndarray, of: np.ndarray, choice: np.ndarray) -> list[np.ndarray]:
+        """The rows of the weights that vote on each choice: one per context feature, and the bias."""
+        size = len(self.weights) - len(self.vocabulary.bias)
+        shift, mixed = np.uint32(33 - size.bit_length()), choice.astype(np.uint32) * CHOICE_FACTOR
+        return [*(((f[of] + mixed) >> shift).astype(np.int64) for f in features), size + choice]
 
-    def logits(self, rows: np.ndarray) -> np.ndarray:
+    def logits(self, rows: list[np.ndarray]) -> np.ndarray:
         """Unscaled log-chance of each outcome of each choice, from -60 to 60."""
         logits = self.weights.take(rows[0], axis=0)
         for row in rows[1:]:
             logits += self.weights.take(row, axis=0)
         return np.clip(logits, -60, 60, out=logits)
 
-    def log10_chances(self, features: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        """Log-chance of the class that came, for each column of ``features`` (a row per lag)."""
-        rows, came = choices(features, classes)
-        logits = self.logits(rows)
+    def log10_chances(self, features: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        """Log-chance of the symbol that came, for each column of ``features`` (a row per lag)."""
+        of, choice, came = self.vocabulary.choices(symbols)
+        logits = self.logits(self.rows(features, of, choice))
         chosen = logits[np.arange(len(came)), came].astype(np.float64)
         chosen -= np.log(np.exp(logits, out=logits) @ np.ones(GROUP, np.float32))
-        return chosen.reshape(2, -1).sum(axis=0) / np.log(10)
+        return np.bincount(of, chosen, len(symbols)) / np.log(10)
 
-    def learn(self, features: np.ndarray, classes: np.ndarray, squares: np.ndarray, rate: float) -> None:
-        """One adaptive gradient step along the touched weights; ``squares`` holds the squared slopes so far."""
-        rows, came = choices(features, classes)
+    def learn(self, features: np.ndarray, symbols: np.ndarray, squares: np.ndarray, rate: float) -> None:
+        """One adaptive gradient step along the touched weights; ``squares`` holds the squared slopes of each row so far."""
+        of, choice, came = self.vocabulary.choices(symbols)
+        rows = self.rows(features, of, choice)
         error = self.logits(rows)
         np.exp(error, out=error)
         error /= (error @ np.ones(GROUP, np.float32))[:, None]
         error[np.arange(len(came)), came] -= 1
-        error *= len(classes) ** -0.5
-        by_outcome = np.ascontiguousarray(error.T, np.float64)
+        by_outcome, places = np.ascontiguousarray(error.T, np.float64), np.arange(len(came), dtype=np.int32)
+        last = np.empty(len(self.weights), np.int32)
         for row in rows:
-            first = row.min()
-            row = row - first
-            seen = np.flatnonzero(np.bincount(row))
-            slope = np.stack([np.bincount(row, e)[seen] for e in by_outcome], axis=1).astype(np.float32)
-            seen += first
-            squares[seen] = square = squares[seen] + slope**2
-            self.weights[seen] -= rate * slope / np.sqrt(square)
+            last[row] = places
+            one = last[row]
+            first = one == places
+            seen, number = row[first], (np.cumsum(first) - 1)[one]
+            slope = np.stack([np.bincount(number, e, len(seen)) for e in by_outcome], axis=1).astype(np.float32)
+            squares[seen] = square = squares[seen] + np.einsum("ij,ij->i", slope, slope)
+            self.weights[seen] -= slope * (rate / np.sqrt(square))[:, None]
 
 
 def contexts(codes: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Context features and classes of all tokens of some texts; places before a text's start are bucket 0."""
+    """Context features and symbols of all tokens of some texts; places before a text's start are hash 0."""
     gap = np.full(LAGS, -1, np.int64)
     line = np.concatenate([x for code in codes for x in (gap, code)])
     at = np.flatnonzero(line >= 0)
-    bucket = np.where(line >= 0, line % BUCKETS, 0)
-    return np.stack([bucket[at - lag] + (lag - 1) * BUCKETS for lag in range(1, LAGS + 1)]), line[at] // BUCKETS
+    hashes = np.where(line >= 0, line, 0).astype(np.uint32)
+    return np.stack([hashes[at - lag] * PLACE_FACTORS[lag - 1] for lag in range(1, LAGS + 1)]), line[at] >> 32
 
 
-def coded(texts: Iterator[bytes]) -> Iterator[np.ndarray]:
-    """The tokens of each text as numbers of class and bucket."""
-    codes = Known(_hashed, 150_000)
+def coded(texts: Iterator[bytes], vocabulary: Vocabulary) -> Iterator[np.ndarray]:
+    """The tokens of each text as numbers of symbol and hash."""
+    codes = Known(vocabulary.coded, 150_000)
     for text in texts:
         words = tokens_of(text)
         yield np.fromiter(map(codes.__getitem__, words), np.int64, len(words))
 
 
 def gathered(codes: Iterable[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Features and classes of coded texts, in steps of about ``STEP_TOKENS`` tokens."""
+    """Features and symbols of coded texts, in steps of about ``STEP_TOKENS`` tokens."""
     held, n = [], 0
     for code in codes:
         held.append(code)
@@ -134,44 +196,53 @@ def gathered(codes: Iterable[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarr
         yield from _steps(*contexts(held))
 
 
-def _steps(features: np.ndarray, classes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for at in range(0, len(classes), 2 * STEP_TOKENS):
-        yield features[:, at : at + 2 * STEP_TOKENS], classes[at : at + 2 * STEP_TOKENS]
+def _steps(features: np.ndarray, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for at in range(0, len(symbols), 2 * STEP_TOKENS):
+        yield features[:, at : at + 2 * STEP_TOKENS], symbols[at : at + 2 * STEP_TOKENS]
 
 
-def train_classes(documents: DataFrame, rounds: int = 2, rate: float = 0.3) -> ClassModel:
-    """Fit the class model on every row of ``documents``, each seen once.
+def train_words(documents: DataFrame, vocabulary: Vocabulary, table_bits: int, rounds: int = 2, rate: float = 0.3) -> WordModel:
+    """Fit the model on every row of ``documents``, each seen once.
 
     The rows are dealt to ``rounds`` rounds by the hash of their id.  In a
     round two tasks per core follow the gradient over their own texts from the
-    shared weights; the results are averaged by their tokens in a tree of
-    tasks.  So what is averaged follows the cluster, not the corpus, and the
-    driver gets one set of weights of fixed size.
+    shared weights; a tree of tasks then averages each row of the weights by
+    how much every task has learnt about it.  So what is averaged follows the
+    cluster, not the corpus, and the driver gets one set of weights.
     """
-    model, context = ClassModel.flat(), documents.sparkSession.sparkContext
+    model, context = WordModel.from_counts(vocabulary, table_bits), documents.sparkSession.sparkContext
+    words = context.broadcast(vocabulary)
     for turn in range(rounds):
         shared = context.broadcast(model.weights)
 
         def learnt(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            own, squares, n = ClassModel(shared.value.copy()), np.full(shared.value.shape, 1e-3, np.float32), 0
+            own, squares, n = WordModel(words.value, shared.value.copy()), np.ones(len(shared.value), np.float32), 0
             texts = (t for batch in batches for t in utf8(batch.column(0)))
-            for features, classes in gathered(coded(texts)):
-                own.learn(features, classes, squares, rate)
-                n += len(classes)
+            for features, symbols in gathered(coded(texts, words.value)):
+                own.learn(features, symbols, squares, rate)
+                n += len(symbols)
             if n:
-                yield pa.RecordBatch.from_arrays([pa.array([own.weights.tobytes()]), pa.array([n])], names=["weights", "n"])
+                columns = [pa.array([own.weights.astype(np.float16).tobytes()]), pa.array([(squares - 1).tobytes()])]
+                yield pa.RecordBatch.from_arrays(columns, names=["weights", "squares"])
 
         rows = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(rounds)) == turn).select(F.col("text").cast("binary"))
-        parts = rows.coalesce(2 * context.defaultParallelism).mapInArrow(learnt, "weights binary, n long").rdd
-        sums = parts.map(lambda r: (np.frombuffer(r["weights"], np.float32) * np.float32(r["n"]), r["n"]))
-        total, n = sums.treeAggregate((0.0, 0), _add, _add, 3)
-        if n:
-            model = ClassModel((total / n).astype(np.float32).reshape(model.weights.shape))
+        parts = rows.coalesce(2 * context.defaultParallelism).mapInArrow(learnt, "weights binary, squares binary").rdd
+        sums = parts.map(lambda r: (np.frombuffer(r["weights"], np.float16).reshape(-1, GROUP), np.frombuffer(r["squares"], np.float32)))
+        learnt_all = sums.treeAggregate(None, _mean, _mean, 3)
+        if learnt_all:
+            seen = np.flatnonzero(learnt_all[1])
+            model.weights[seen] = learnt_all[0][seen]
+        shared.unpersist()
     return model
 
 
-def _add(one: tuple, other: tuple) -> tuple:
-    return one[0] + other[0], one[1] + other[1]
+def _mean(one: tuple | None, other: tuple | None) -> tuple | None:
+    """Both sets of weights in one, each row in proportion to its squared slopes; half precision keeps what is sent small."""
+    if one is None or other is None:
+        return one or other
+    total = one[1] + other[1]
+    share = (other[1] / np.maximum(total, np.float32(1e-30)))[:, None]
+    return (one[0] + (other[0] - one[0]) * share).astype(np.float16), total
 
 
 def count_words(documents: DataFrame) -> DataFrame:
@@ -195,7 +266,7 @@ def count_words(documents: DataFrame) -> DataFrame:
     return rows.groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def score_documents(documents: DataFrame, training: DataFrame, head_words: int = 100_000) -> DataFrame:
+def score_documents(documents: DataFrame, training: DataFrame, head_words: int = 100_000, most_table_bits: int = 20) -> DataFrame:
     """Score every row of ``documents`` with a model learnt from all rows of ``training``.
 
     Returns per row ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in
@@ -204,44 +275,43 @@ def score_documents(documents: DataFrame, training: DataFrame, head_words: int =
     texts are only an end mark.  Repeated rows stay, an empty table gives no
     rows, and without training text every word is unseen.
 
-    The counts of the ``head_words`` most common words are sent to the tasks;
-    the tokens of all others meet their counts in a join, one row per text and
-    word.
+    The ``head_words`` most common words have outcomes of their own, and their
+    counts are sent to the tasks; the tokens of all others meet their counts in
+    a join, one row per text and word.  The table of context weights has a row
+    for every two to four distinct words, up to 2 to the power
+    ``most_table_bits``: each task holds it in memory, 32 bytes a row.
     """
     counts = staged(count_words(training), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     group = F.pmod(F.crc32(F.substring("word", -2, 2)), F.lit(CLASSES))
     sums = {r["c"]: r["n"] for r in counts.groupBy(group.alias("c")).agg(F.sum(F.col("n") + UNSEEN).alias("n")).collect()}
-    class_log = np.log10(np.array([sums.get(c, 0.0) + UNSEEN for c in range(CLASSES)]))
-    head = counts.orderBy(F.desc("n"), "word").limit(head_words)
-    head = {bytes(w): n for w, n in head.collect()}
-    head_log, head_code = np.log10(np.array([*head.values()]) + UNSEEN), np.fromiter(map(_hashed, head), np.int64, len(head))
-    head = dict(zip(head, range(len(head)), strict=True))
-    learnt = (train_classes(training).weights, class_log, head, head_log, head_code)
-    shared = documents.sparkSession.sparkContext.broadcast(learnt)
-    schema = "doc_id long, n_tokens long, n_head long, head_log double, class_log double, tail array<struct<h:long,k:int>>"
-    names = ["doc_id", "n_tokens", "n_head", "head_log", "class_log", "tail"]
+    head = {bytes(w): n for w, n in counts.orderBy(F.desc("n"), "word").limit(head_words).collect()}
+    vocabulary = Vocabulary(head, np.array([sums.get(c, 0.0) + UNSEEN for c in range(CLASSES)]))
+    model = train_words(training, vocabulary, min(most_table_bits, max(14, int(distinct).bit_length() - 2)))
+    head_log, rest_log = np.log10(np.array([*head.values()]) + UNSEEN), np.log10(vocabulary.rest)
+    shared = documents.sparkSession.sparkContext.broadcast((model, head_log, rest_log))
+    schema = "doc_id long, n_tokens long, n_head long, head_log double, model_log double, tail array<struct<h:long,k:int>>"
+    names = ["doc_id", "n_tokens", "n_head", "head_log", "model_log", "tail"]
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, class_log, head, head_log, head_code = shared.value
-        model, rare_codes = ClassModel(weights), Known(_hashed, 50_000)
+        model, head_log, rest_log = shared.value
+        known = Known(model.vocabulary.coded, 150_000)
         for batch in batches:
             for start in range(0, len(batch), 1_000):
                 ids, rows, codes = batch.column(0).slice(start, 1_000), [], []
                 for text in utf8(batch.column(1).slice(start, 1_000)):
                     words = tokens_of(text)
-                    number = np.fromiter(map(head.get, words, repeat(-1)), np.int64, len(words))
-                    common, rare = number >= 0, [words[i] for i in np.flatnonzero(number < 0).tolist()]
-                    code = np.empty(len(words), np.int64)
-                    code[common], code[~common] = head_code[number[common]], [rare_codes[w] for w in rare]
+                    code = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
                     codes.append(code)
-                    tail = Counter(rare)
+                    symbols = code >> 32
+                    common = symbols >= CLASSES
+                    tail = Counter([words[i] for i in np.flatnonzero(~common).tolist()])
                     hashes = np.array([xxhash.xxh64_intdigest(w, 42) for w in tail], np.uint64).view(np.int64)
-                    heads = float(head_log[number[common]].sum())
-                    rows.append((len(words), len(words) - len(rare), heads, hashes, list(tail.values())))
-                logs = np.concatenate([model.log10_chances(f, c) - class_log[c] for f, c in gathered(codes)])
-                n, n_head, heads, hashes, times = zip(*rows, strict=True)
-                own = np.add.reduceat(logs, np.cumsum([0, *n[:-1]]))
+                    heads, rest = float(head_log[symbols[common] - CLASSES].sum()), float(rest_log[symbols[~common]].sum())
+                    rows.append((len(words), int(common.sum()), heads, rest, hashes, list(tail.values())))
+                logs = np.concatenate([model.log10_chances(f, s) for f, s in gathered(codes)])
+                n, n_head, heads, rest, hashes, times = zip(*rows, strict=True)
+                own = np.add.reduceat(logs, np.cumsum([0, *n[:-1]])) - np.array(rest)
                 pairs = pa.StructArray.from_arrays(
                     [pa.array(np.concatenate(hashes)), pa.array(sum(times, []), pa.int32())], names=["h", "k"]
                 )
@@ -255,12 +325,12 @@ def score_documents(documents: DataFrame, training: DataFrame, head_words: int =
         F.sum(F.when(F.col("n").isNotNull(), F.col("k"))).alias("n_tail"),
         F.sum(F.col("k") * F.log10(F.coalesce("n", F.lit(0)) + UNSEEN)).alias("tail_log"),
     )
-    word_log = F.col("head_log") + F.coalesce("tail_log", F.lit(0.0))
+    tail_log = F.coalesce("tail_log", F.lit(0.0))
     return rows.drop("tail").join(times, "row", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("n_head") + F.coalesce("n_tail", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        (word_log - F.col("n_tokens") * float(np.log10(total + UNSEEN * (distinct + 1)))).alias("base_score"),
-        (word_log + F.col("class_log")).alias("score"),
+        (F.col("head_log") + tail_log - F.col("n_tokens") * float(np.log10(total + UNSEEN * (distinct + 1)))).alias("base_score"),
+        (F.col("model_log") + tail_log).alias("score"),
     )

@@ -270,3 +270,14 @@ def test_pipeline_keeps_clean_documents_and_drops_the_rest(spark):
     left = corpus_pipeline.pack(spark, docs, folder).select("doc_id").distinct().count()
     assert left == docs.count() > 500
     assert hashlib.sha256(b"").hexdigest() in {r[0] for r in queries.benchmark_overlap(spark, folder).select("items_sha256").collect()}
+
+
+def test_one_row_of_each_group_of_copies_stays(spark):
+    """Also when ids are null or repeated."""
+    import corpus_pipeline
+
+    one, two, three, four = sentences(4, 21, 60)
+    texts = [(1, one), (1, one), (None, two), (None, two), (5, three), (7, three), (7, four)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, one), (None, two), (5, three), (7, four)], key=str)

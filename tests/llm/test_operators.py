@@ -15,7 +15,7 @@ import xxhash
 from tokenizers import Tokenizer
 
 from tests.conftest import spark
-from trialrisk.llm import decontamination, language_model, packing, queries, sharding, simhash, text_rules, token_ids, warc
+from trialrisk.llm import decontamination, language_model, packing, queries, sharding, simhash, text_rules, token_ids, toxicity, warc
 from trialrisk.llm.components import connected_components
 
 ODD_TEXTS = [None, "", " \n\t ", "one", "Zwei Wörter", "x" * 50_000, "a b c " * 3_000, "é̂ 　 ẞ <|endoftext|> don't 12", "same text here", "same text here"]
@@ -281,3 +281,13 @@ def test_one_row_of_each_group_of_copies_stays(spark):
     docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(3)
     kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
     assert sorted(map(tuple, kept), key=str) == sorted([(1, one), (None, two), (5, three), (7, four)], key=str)
+
+
+def test_classifier_learns_from_positives_alone(spark):
+    """No text is labelled 0, and a third of the texts without a label are positive."""
+    texts = [t + (" vile slur" if i % 3 == 0 else " kind word") for i, t in enumerate(sentences(1_500, 31))]
+    labels = spark.createDataFrame([(i, 1) for i in range(0, 1_500, 6)], "doc_id long, label int")
+    frame = rows(spark, texts)
+    model = toxicity.fit_toxicity(frame, labels)
+    got = frame.select("doc_id", toxicity.toxicity_score(frame["text"], model).alias("score")).collect()
+    assert all((r["score"] >= 0.5) == (r["doc_id"] % 3 == 0) for r in got)

@@ -8,7 +8,20 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialrisk.llm import decontamination, language_model, packing, quality, sharding, simhash, text_rules, token_ids, toxicity, warc
+from trialrisk.llm import (
+    decontamination,
+    hard_negatives,
+    language_model,
+    packing,
+    phrases,
+    quality,
+    sharding,
+    simhash,
+    text_rules,
+    token_ids,
+    toxicity,
+    warc,
+)
 from trialrisk.llm.staging import in_fold, staged, table
 from trialrisk.session import run_dir
 
@@ -105,3 +118,15 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     documents, held_out = table(spark, data_dir, "documents"), in_fold(10, 0)
     scores = language_model.score_documents(documents, documents.where(~held_out))
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def mined_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth vector; every seventh vector counts under the next of the ten labels."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = table(spark, data_dir, "embeddings").withColumn("label", label)
+    return hard_negatives.mine_hard_negatives(rows, rows.where("vec_id % 100 = 0"))
+
+
+def corpus_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language."""
+    return phrases.mine_phrases(table(spark, data_dir, "documents"))

@@ -94,37 +94,34 @@ class Numbered(dict):
         return number
 
 
-def bits_of(*hashes: np.ndarray, size: int) -> np.ndarray:
-    """Where a phrase stands in a filter of ``size`` bits, by the hashes of its words."""
-    mixed = np.zeros(len(hashes[0]), np.uint64)
-    for h in hashes:
+def hash_of(words: list[np.ndarray]) -> np.ndarray:
+    """One hash for each phrase, from the hashes of its words."""
+    mixed = np.zeros(len(words[0]), np.uint64)
+    for h in words:
         mixed = (mixed ^ h) * WORD_FACTOR
-    return (mixed >> np.uint64(20)) % np.uint64(size)
+        mixed ^= mixed >> np.uint64(32)
+    return mixed
 
 
-def phrase_filter(phrases: DataFrame, bits: int) -> np.ndarray:
-    """A filter of 2 to the power ``bits`` bits that knows every row (``lang``, ``phrase``), and few others."""
-
-    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words = [[xxhash.xxh64_intdigest(lang + b" " + w) for w in phrase.split(b" ")]
-                     for lang, phrase in zip(*(utf8(c.cast(pa.binary())) for c in batch.columns), strict=True)]
-            at = bits_of(*np.array(words, np.uint64).reshape(len(words), -1).T, size=1 << bits) if words else np.empty(0, np.uint64)
-            columns = [pa.array((at >> np.uint64(6)).view(np.int64)), pa.array((np.uint64(1) << (at & np.uint64(63))).view(np.int64))]
-            yield pa.RecordBatch.from_arrays(columns, names=["slot", "bits"])
-
-    slots = phrases.select("lang", "phrase").mapInArrow(placed, "slot long, bits long")
+def hash_filter(hashes: DataFrame, bits: int) -> np.ndarray:
+    """A filter of 2 to the power ``bits`` bits that knows every ``hash``, and few others."""
+    slots = hashes.select(
+        F.expr(f"shiftright(hash & {(1 << bits) - 1}L, 6)").alias("slot"), F.expr("shiftleft(1L, cast(hash & 63 as int))").alias("bits")
+    )
     slots = slots.groupBy("slot").agg(F.bit_or("bits").alias("bits")).toArrow()
     known = np.zeros(1 << bits - 6, np.int64)
     known[slots["slot"].to_numpy()] = slots["bits"].to_numpy()
     return known.view(np.uint64)
 
 
-def count_phrases(dictionary: DataFrame, shortest: int, longest: int, known: np.ndarray | None = None, known_words: int = 1) -> DataFrame:
-    """``lang``, ``phrase``, ``words`` and ``f`` of all phrases of ``shortest`` to ``longest`` words in the dictionary.
+def count_phrases(
+    dictionary: DataFrame, shortest: int, longest: int, known: np.ndarray | None = None, known_words: int = 1, texts: bool = True
+) -> DataFrame:
+    """``lang``, ``phrase``, ``words``, ``hash`` and ``f`` of all phrases of ``shortest`` to ``longest`` words in the dictionary.
 
     With a filter ``known`` of frequent phrases of one or two words, phrases
-    that hold any others are left out.
+    that hold any others are left out.  Without ``texts`` phrases are told apart
+    by their hash alone: ``f`` is then the sum over all that share it.
     """
     shared = dictionary.sparkSession.sparkContext.broadcast(known)
 
@@ -152,7 +149,8 @@ def count_phrases(dictionary: DataFrame, shortest: int, longest: int, known: np.
         place = np.arange(ends[-1]) - np.repeat(ends - lengths, lengths)
         own, times = (np.repeat(np.array([h[i] for h in held]), lengths) for i in (2, 3))
         at = np.flatnonzero((place < own) & (ids[: ends[-1]] >= 0))
-        links = linked(ids, np.array(numbers.hashes, np.uint64))
+        hashes = np.array(numbers.hashes, np.uint64)
+        links = linked(ids, hashes)
         langs, number = np.repeat(np.arange(len(held)), lengths), ids[at]
         for words in range(1, longest + 1):
             if words > 1:
@@ -162,11 +160,14 @@ def count_phrases(dictionary: DataFrame, shortest: int, longest: int, known: np.
             _, first, number = np.unique(number, return_index=True, return_inverse=True)
             if words >= shortest and len(at):
                 f = np.bincount(number, times[at]).astype(np.int64)
-                spans = [ids[at[first] + i].tolist() for i in range(words)]
-                text = [b" ".join(w) for w in zip(*(map(numbers.words.__getitem__, s) for s in spans), strict=True)]
-                lang = [held[i][1] for i in langs[at[first]].tolist()]
-                columns = [pa.array(lang), pa.array(text, pa.binary()), pa.array(np.full(len(f), words, np.int32)), pa.array(f)]
-                yield from pa.Table.from_arrays(columns, ["lang", "phrase", "words", "f"]).to_batches(100_000)
+                spans = [ids[at[first] + i] for i in range(words)]
+                columns = {"hash": pa.array(hash_of([hashes[x] for x in spans]).view(np.int64)), "f": pa.array(f)}
+                if texts:
+                    named = zip(*(map(numbers.words.__getitem__, x.tolist()) for x in spans), strict=True)
+                    columns["phrase"] = pa.array([b" ".join(w) for w in named], pa.binary())
+                    columns["lang"] = pa.array([held[i][1] for i in langs[at[first]].tolist()])
+                    columns["words"] = pa.array(np.full(len(f), words, np.int32))
+                yield from pa.table(columns).to_batches(100_000)
 
     def linked(ids: np.ndarray, hashes: np.ndarray) -> np.ndarray:
         known = shared.value
@@ -174,7 +175,7 @@ def count_phrases(dictionary: DataFrame, shortest: int, longest: int, known: np.
             return np.ones(len(ids), bool)
 
         def holds(*words: np.ndarray) -> np.ndarray:
-            at = bits_of(*words, size=64 * len(known))
+            at = hash_of(words) & np.uint64(64 * len(known) - 1)
             return (known[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool)
 
         if known_words == 1:
@@ -182,27 +183,28 @@ def count_phrases(dictionary: DataFrame, shortest: int, longest: int, known: np.
             return np.append(frequent[:-1] & frequent[1:], False)
         return np.append(holds(hashes[ids[:-1]], hashes[ids[1:]]), False)
 
-    found = dictionary.select("lang", "chunk", "own", "n").mapInArrow(counted, "lang string, phrase binary, words int, f long")
-    return found.groupBy("lang", "phrase", "words").agg(F.sum("f").alias("f")).withColumn("phrase", F.col("phrase").cast("string"))
+    rows, keys = dictionary.select("lang", "chunk", "own", "n"), ["hash"]
+    schema = "hash long, f long" + texts * ", phrase binary, lang string, words int"
+    if texts:
+        keys = ["lang", F.col("phrase").cast("string").alias("phrase"), "words", "hash"]
+    return rows.mapInArrow(counted, schema).groupBy(*keys).agg(F.sum("f").alias("f"))
 
 
 def frequent_phrases(documents: DataFrame, least: int, most_words: int, filter_bits: int) -> tuple[DataFrame, DataFrame]:
     """All phrases of up to ``most_words`` words that occur ``least`` times, and the words of each language (``n``).
 
-    A phrase is at most as frequent as its parts: pairs are counted only where
-    both words are frequent, and longer phrases only where all pairs are.
+    A phrase is at most as frequent as its parts.  So pairs of frequent words
+    are first summed by their hash, and only phrases whose pairs all reach
+    ``least`` in that sum are then counted by their text.
     """
     dictionary = staged(chunk_dictionary(documents, most_words - 1), "chunks")
     words = staged(count_phrases(dictionary, 1, 1), "words")
     totals = staged(words.groupBy("lang").agg(F.sum("f").alias("n")), "word-totals")
     frequent = words.where(F.col("f") >= least)
-    pairs = count_phrases(dictionary, 2, 2, phrase_filter(frequent, filter_bits), 1)
-    pairs = staged(pairs.where(F.col("f") >= least), "pairs")
-    frequent = frequent.union(pairs)
-    if most_words > 2:
-        longer = count_phrases(dictionary, 3, most_words, phrase_filter(pairs, filter_bits), 2)
-        frequent = frequent.union(staged(longer.where(F.col("f") >= least), "longer-phrases"))
-    return frequent, totals
+    pairs = count_phrases(dictionary, 2, 2, hash_filter(frequent, filter_bits), 1, texts=False)
+    pairs = hash_filter(pairs.where(F.col("f") >= least), filter_bits)
+    phrases = staged(count_phrases(dictionary, 2, most_words, pairs, 2).where(F.col("f") >= least), "phrases")
+    return frequent.union(phrases).drop("hash"), totals
 
 
 def mine_phrases(
@@ -246,5 +248,7 @@ def mine_phrases(
     kept = scored.join(longer, ["lang", "phrase"], "left").where(~F.coalesce(inside, F.lit(False)))
     kept = kept.select("lang", "phrase", "a", "cut.*")
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    best = kept.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= top)
+    parts = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(16))).orderBy(F.desc("score"), F.desc("a"), "phrase")
+    best = kept.withColumn("rank", F.row_number().over(parts)).where(F.col("rank") <= top)
+    best = best.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= top)
     return best.join(totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")

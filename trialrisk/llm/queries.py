@@ -12,6 +12,7 @@ from trialrisk.llm import (
     decontamination,
     hard_negatives,
     language_model,
+    neighbour_graph,
     packing,
     phrases,
     quality,
@@ -130,3 +131,10 @@ def mined_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
 def corpus_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2,000 strongest phrases of each language."""
     return phrases.mine_phrases(table(spark, data_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest rows found for every fiftieth vector."""
+    rows = table(spark, data_dir, "embeddings")
+    queries = rows.where("vec_id % 50 = 0").withColumnRenamed("vec_id", "query_id")
+    return neighbour_graph.search(neighbour_graph.build_graph(rows), queries)

@@ -15,7 +15,7 @@ import xxhash
 from tokenizers import Tokenizer
 
 from tests.conftest import spark
-from trialrisk.llm import decontamination, language_model, packing, queries, sharding, simhash, text_rules, token_ids, toxicity, warc
+from trialrisk.llm import decontamination, language_model, packing, queries, sharding, simhash, staging, text_rules, token_ids, toxicity, warc
 from trialrisk.llm.components import connected_components
 
 ODD_TEXTS = [None, "", " \n\t ", "one", "Zwei Wörter", "x" * 50_000, "a b c " * 3_000, "é̂ 　 ẞ <|endoftext|> don't 12", "same text here", "same text here"]
@@ -156,6 +156,17 @@ def test_archives_read_back_exactly(spark):
     assert {r["page_id"] for r in warc.read_records(some).collect()} == {3, 5}
 
 
+def test_a_page_stored_twice_keeps_both_payloads(spark):
+    """One id with a payload of its own and one that repeats an earlier page; ids may be negative."""
+    pages = [(-4, None, "common"), (3, None, "common"), (3, None, "its own"), (3, None, "common")]
+    path = tempfile.mkdtemp() + "/archives"
+    warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), path)
+    got = warc.read_records(warc.index_archives(spark, path)).select("page_id", "record_type", "refers_to", "payload").collect()
+    assert sorted(map(tuple, got), key=str) == sorted(
+        [(-4, "response", None, b"common"), (3, "revisit", -4, None), (3, "revisit", -4, None), (3, "response", None, b"its own")], key=str
+    )
+
+
 def library_ids(texts, end):
     tokenizer = Tokenizer.from_str(queries.vocabulary())
     return [tokenizer.encode(t or "", add_special_tokens=False).ids + [end] for t in texts]
@@ -283,6 +294,17 @@ def test_one_row_of_each_group_of_copies_stays(spark):
     assert sorted(map(tuple, kept), key=str) == sorted([(1, one), (None, two), (5, three), (7, four)], key=str)
 
 
+@pytest.mark.parametrize("most", [1_000_000, 1])
+def test_rows_are_left_out_by_file_and_place(spark, most):
+    table = staging.staged(spark.range(40).selectExpr("id", "'own' AS file", "id AS place").repartition(4), "numbers")
+    table, file, place = staging.row_places(table)
+    dropped = staging.staged(table.where("id % 3 = 0").select(file.alias("file"), place.alias("place")), "dropped")
+    kept = staging.without_rows(table, dropped, most)
+    assert kept.columns == ["id", "file", "place"]
+    assert sorted(r["id"] for r in kept.collect()) == [i for i in range(40) if i % 3]
+    assert staging.without_rows(table, dropped.limit(0), most).count() == 40
+
+
 def test_classifier_learns_from_positives_alone(spark):
     """No text is labelled 0, and a third of the texts without a label are positive."""
     texts = [t + (" vile slur" if i % 3 == 0 else " kind word") for i, t in enumerate(sentences(1_500, 31))]

@@ -129,30 +129,42 @@ def near_duplicate_links(fingerprints: DataFrame, radius: int = 2) -> DataFrame:
     return dealt.repartition("shard").sortWithinPartitions("shard").mapInArrow(search, "a long, b long")
 
 
-def near_duplicates(documents: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
-    """Group documents whose fingerprints are linked by steps of ``radius`` or fewer differing bits.
+def grouped_copies(documents: DataFrame, shingle_words: int = 3, radius: int = 2, carried: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id``, ``fingerprint``, the ``carried`` columns (of type long), ``root`` and ``component_id`` of every row.
 
-    Returns one row per input row: ``doc_id``, ``fingerprint`` (16 hexadecimal
-    digits) and ``component_id``, the smallest ``doc_id`` of the group.  Null
-    and empty texts have fingerprint zero and are linked like any other.  A
-    null id gets the group of its text and never names one; equal rows stay.
-    An empty table gives no rows.  Other columns are ignored.
+    Rows of one group share ``root``, the least fingerprint that their links
+    reach, also where ids are null or repeated; ``component_id`` is the group's
+    smallest id.
     """
+    names = ["doc_id", "fingerprint", *carried]
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = np.array([fingerprint(t, shingle_words) for t in utf8(batch.column(1))], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values.view(np.int64))], names=["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values.view(np.int64)), *batch.columns[2:]], names=names)
 
-    rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-    rows = staged(rows.mapInArrow(hashed, "doc_id long, fingerprint long"), "fingerprints")
+    rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"), *carried)
+    rows = staged(rows.mapInArrow(hashed, ", ".join(f"{name} long" for name in names)), "fingerprints")
     distinct = staged(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
     members = connected_components(near_duplicate_links(distinct, radius)).withColumnRenamed("node", "fingerprint")
     members = staged(distinct.join(members, "fingerprint"), "linked-fingerprints")
     named = members.groupBy("root").agg(F.min("first_id").alias("least_id"))
-    members = members.join(named, "root").select("fingerprint", "least_id")
-    groups = distinct.join(members, "fingerprint", "left")
-    groups = staged(groups.select("fingerprint", F.coalesce("least_id", "first_id").alias("component_id")), "groups")
-    return rows.join(groups, "fingerprint").select(
+    members = members.join(named, "root").select("fingerprint", "root", "least_id")
+    groups = distinct.join(members, "fingerprint", "left").select(
+        "fingerprint", F.coalesce("root", "fingerprint").alias("root"), F.coalesce("least_id", "first_id").alias("component_id")
+    )
+    return rows.join(staged(groups, "groups"), "fingerprint")
+
+
+def near_duplicates(documents: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
+    """Group documents whose fingerprints are linked by steps of ``radius`` or fewer differing bits.
+
+    Returns one row per input row: ``doc_id``, ``fingerprint`` (16 hexadecimal
+    digits) and ``component_id``, the smallest ``doc_id`` of the group.  Null
+    and empty texts have fingerprint zero and are linked like any other.  A
+    null id gets the group of its text and never names one; equal rows stay.
+    An empty table gives no rows.  Other columns are ignored.
+    """
+    return grouped_copies(documents, shingle_words, radius).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )

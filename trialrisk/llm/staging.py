@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructType
@@ -55,6 +57,49 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def row_places(df: DataFrame) -> tuple[DataFrame, Column, Column]:
+    """``df`` with two columns that tell its rows apart: a hash of the file each is read from, and its place there.
+
+    They cost no copy of a table that is read from Parquet files; any other is
+    stored first.
+    """
+    try:
+        place = df.metadataColumn("_metadata")
+        df.select(place["row_index"])
+    except AnalysisException:
+        df = staged(df, "rows")
+        place = df.metadataColumn("_metadata")
+    return df, F.xxhash64(place["file_path"]), place["row_index"]
+
+
+def without_rows(df: DataFrame, dropped: DataFrame, most: int = 1_000_000) -> DataFrame:
+    """``df`` (as from :func:`row_places`) without the rows that ``dropped`` (``file``, ``place``) lists.
+
+    The rows of ``df`` stay where they are read.  The list is sent to them for
+    some files at a time: up to ``most`` places, or those of one file.
+    """
+    df, file, place = row_places(df)
+    counts = dropped.groupBy("file").count().orderBy("file").collect()
+    parts, size = [[]], 0
+    for row in counts:
+        if size and size + row["count"] > most:
+            parts.append([])
+            size = 0
+        parts[-1].append(row["file"])
+        size += row["count"]
+    firsts = [part[0] for part in parts[1:]]
+    kept = []
+    for low, high in zip([None, *firsts], [*firsts, None], strict=True):
+        few, rows = dropped, df
+        if low is not None:
+            few, rows = few.where(F.col("file") >= low), rows.where(file >= low)
+        if high is not None:
+            few, rows = few.where(F.col("file") < high), rows.where(file < high)
+        few = F.broadcast(few)
+        kept.append(rows.join(few, (file == few["file"]) & (place == few["place"]), "left_anti"))
+    return reduce(DataFrame.unionAll, kept)
+
+
 def utf8(column: pa.Array) -> list[bytes]:
     """The bytes of a binary column; null counts as empty."""
     return [value or b"" for value in column.to_pylist()]

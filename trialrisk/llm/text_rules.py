@@ -155,8 +155,9 @@ def judge_rules(
     passed = rows.where("NOT base_failed").join(good, "doc_id", "left")
     n_good, n = passed.agg(F.count("good"), F.count("*")).first()
     usual = F.col("good") | (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(10)) == 0) if n_good else F.lit(True)
-    share = F.lit(math.ceil(1e6 * min(1, trees * tree_rows / max(1, n_good or n))))
-    drawn = passed.where(usual & (F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share))
+    passed = passed.where(usual)
+    share = F.lit(math.ceil(2**40 * min(1, trees * tree_rows / max(1, passed.count() if n_good else n))))
+    drawn = passed.where(F.pmod(F.xxhash64("doc_id", *COUNTS), F.lit(2**40)) < share)
     sample = drawn.select(*COUNTS).toArrow()
     if not sample.num_rows:
         return rows.select("*", F.lit(0.5).alias("anomaly"), (~F.col("base_failed")).alias("kept"))

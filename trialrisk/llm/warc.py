@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import math
 import re
 from collections.abc import Iterator
 from itertools import groupby
@@ -21,6 +22,7 @@ INDEX = "archive string, offset long, length long, url string, digest string"
 RECORDS = "page_id long, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary"
 CHUNK = 8_000_000
 GAP = 65_536
+TASK_BYTES = 32_000_000
 
 
 def digest_of(payload: bytes) -> str:
@@ -61,7 +63,7 @@ def write_archives(pages: DataFrame, path: str, date: str = "2000-01-01T00:00:00
     firsts = staged(
         digests.groupBy("sha1").agg(F.min("page_id").alias("first_id"), F.count("*").alias("n")).where("n > 1"), "repeated-payloads"
     )
-    repeats = digests.join(firsts, "sha1").where("page_id != first_id").select("page_id", "first_id").distinct()
+    repeats = digests.join(firsts, "sha1").where("page_id != first_id").select("page_id", "sha1", "first_id").distinct()
     repeats = staged(repeats, "repeated-pages")
 
     @F.arrow_udf("binary")
@@ -69,7 +71,7 @@ def write_archives(pages: DataFrame, path: str, date: str = "2000-01-01T00:00:00
         rows = zip(ids.to_pylist(), urls.to_pylist(), utf8(payloads), firsts.to_pylist(), strict=True)
         return pa.array([record(*row, date) for row in rows], pa.binary())
 
-    rows = pages.select("page_id", "url", html.alias("html")).join(repeats, "page_id", "left")
+    rows = pages.select("page_id", "url", html.alias("html"), F.sha1(html).alias("sha1")).join(repeats, ["page_id", "sha1"], "left")
     line = records(F.col("page_id").cast("long"), F.col("url").cast("string"), "html", F.col("first_id").cast("long"))
     rows.select(line.cast("string").alias("record")).write.option("lineSep", END.decode()).text(path)
 
@@ -148,13 +150,15 @@ def read_records(index: DataFrame) -> DataFrame:
     def parsed(held: bytes) -> tuple:
         head, block = held.split(END, 1)
         fields = head_fields(head)
-        page = re.sub(r"\D", "", fields["WARC-Record-ID"])
+        page = re.sub(r"[^-\d]", "", fields["WARC-Record-ID"])
         page_id = int(page) if page else None
         if fields["WARC-Type"] == "revisit":
-            first = int(re.sub(r"\D", "", fields["WARC-Refers-To"]))
+            first = int(re.sub(r"[^-\d]", "", fields["WARC-Refers-To"]))
             return page_id, "revisit", first, int(fields["X-Payload-Length"]), fields["WARC-Payload-Digest"][5:], None
         payload = block.split(END, 1)[1]
         return page_id, "response", None, len(payload), digest_of(payload), payload
 
-    spans = index.select("archive", "offset", "length").repartitionByRange("archive", "offset")
+    size = index.agg(F.sum("length")).first()[0] or 0
+    tasks = max(1, math.ceil(size / TASK_BYTES))
+    spans = index.select("archive", "offset", "length").repartitionByRange(tasks, "archive", "offset")
     return spans.sortWithinPartitions("archive", "offset").mapInArrow(read, RECORDS)

@@ -116,6 +116,7 @@ def test_empty_input_gives_zero_counters(spark):
 def test_clean_and_write_returns_counters(spark, raw, tmp_path):
     stats = CL.clean_and_write(raw, str(tmp_path / "trials"))
     assert tuple(stats.first()) == (11, 3, 1, 1, 2, 1, 3, 2, 2, 9, 81.8)
+    assert stats.inputFiles() == []  # counted while writing, not by another scan
     stored = spark.read.parquet(str(tmp_path / "trials"))
     assert sorted(r["nct_id"] for r in stored.collect()) == [f"E0{i}" for i in range(1, 10)]
 

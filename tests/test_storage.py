@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from trialrisk.operators import cleaning as CL
 from trialrisk.schemas import RAW_SCHEMA, TRIALS_SCHEMA
 from trialrisk.sources import readers as R
 from trialrisk.sources import sinks as S
+from trialrisk.sources.csv_blocks import read_csv_blocks, record_parts
 
 # Made-up titles with the characters a CSV writer must preserve.
 TITLES = ['Comma, "quoted" title', "Line\nbreak", "  padded  ", "Ünïcødé – naïve café", "trailing ", "x"]
@@ -44,6 +46,35 @@ def test_publish_twice_keeps_only_second_load(spark, scratch_dir):
     assert sorted(spark.sql("SELECT * FROM trials").collect()) == sorted(second.collect())
 
 
+def test_failed_load_leaves_the_earlier_one(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "trials")
+    first = CL.clean_trials(raw_rows(spark, ["oncology"]))
+    S.publish_trials(first, path)
+    broken = first.withColumn("brief_title", F.when(F.col("nct_id") > "NCT00000003", F.raise_error(F.lit("lost"))).otherwise("new"))
+    with pytest.raises(Exception, match="lost"):
+        S.publish_trials(broken, path)
+    assert sorted(S.open_trials(spark, path).collect()) == sorted(first.collect())
+
+
+def test_large_csv_is_read_by_many_tasks(spark, scratch_dir):
+    """Quoted line breaks, quotes and commas stand wherever the file is cut into blocks."""
+    path = os.path.join(scratch_dir, "csv")
+    rows = raw_rows(spark, ["oncology", "cardiology"])
+    titles = F.concat_ws("\n\n", "brief_title", F.repeat(F.lit('a "b",\n'), (F.col("n") % 90).cast("int")))
+    rows = rows.crossJoin(spark.range(60).withColumnRenamed("id", "n")).withColumn("brief_title", titles).drop("n")
+    S.write_csv(rows.coalesce(1), path)
+    expected = sorted(S.read_csv(spark, path, RAW_SCHEMA).collect(), key=str)
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    for size in ("4k", "333"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        try:
+            tasks = record_parts(spark, path).select(F.spark_partition_id()).distinct().count()
+            got = sorted(read_csv_blocks(spark, path, RAW_SCHEMA).collect(), key=str)
+        finally:
+            spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
+        assert tasks > 10 and len(got) == 360 and got == expected
+
+
 def test_lookup_prunes_partitions_and_pushes_the_id(spark, scratch_dir):
     path = os.path.join(scratch_dir, "trials")
     S.publish_trials(CL.clean_trials(raw_rows(spark, ["oncology", "cardiology"])), path)

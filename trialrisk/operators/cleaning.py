@@ -9,7 +9,7 @@ global aggregate of it) come from the same rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from trialrisk import rules
@@ -78,11 +78,6 @@ def keep_study_type(df: DataFrame, study_type: str = rules.KEPT_STUDY_TYPE) -> D
     return df.filter(F.col("study_type") == F.lit(study_type))
 
 
-def select_trial_columns(df: DataFrame) -> DataFrame:
-    """The 14 columns of the ``trials`` table, in order."""
-    return df.select(*TRIAL_COLUMNS)
-
-
 def clean_annotated(annotated: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """The clean rows of an annotated frame, in the ``trials`` column order."""
     return annotated.filter(F.col("kept")).select(*extra, *_clean_projection(annotated))
@@ -159,14 +154,15 @@ def cleaning_stats_by(raw: DataFrame, keys: tuple[str, ...], na_tokens=rules.NA_
 def clean_and_write(raw: DataFrame, path: str, na_tokens=rules.NA_TOKENS) -> DataFrame:
     """Clean ``raw``, overwrite the clean table at ``path`` and return the audit counters.
 
-    Both come from the same annotated rows: the clean rows are a filter and
-    projection of them, written in one narrow job, and the counters are one
-    global aggregate over them, taken before the study-type filter so they
-    see every raw row.
+    One pass over the raw rows does both: the counters are observed before the
+    study-type filter, while the clean rows are written.
     """
-    annotated = annotate(normalize_na_tokens(raw, na_tokens))
+    seen = Observation("cleaning")
+    annotated = annotate(normalize_na_tokens(raw, na_tokens)).observe(seen, *_stats_aggs())
     clean_annotated(annotated).write.mode("overwrite").parquet(path)
-    return cleaning_stats_annotated(annotated)
+    counts = [int(seen.get.get(name) or 0) for name in STATS_COLUMNS[:-1]]
+    counted = [F.lit(n).cast("bigint").alias(name) for name, n in zip(STATS_COLUMNS, counts, strict=False)]
+    return _finish_stats(raw.sparkSession.range(1).select(*counted))
 
 
 def null_profile(raw: DataFrame, na_tokens=rules.NA_TOKENS) -> DataFrame:

@@ -175,13 +175,6 @@ def union_tagged(frames_by_term: dict[str, DataFrame], term_col: str = "search_t
     return out
 
 
-def require_non_empty(df: DataFrame, what: str = "rows") -> DataFrame:
-    """Fail before any write when ``df`` has no rows."""
-    if df.isEmpty():
-        raise EmptyInputError(f"no {what} found; nothing was written")
-    return df
-
-
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a fresh folder below the session's shared folder and read it back.
 

@@ -383,17 +383,17 @@ def trials_sql_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.sql("SELECT * FROM trials")
 
 
-def trial_lookup(spark: SparkSession, data_dir: str, nct_id: str | None = None) -> DataFrame:
-    """Publish the clean table, then look up one study id in the stored layout.
+def trial_lookup(spark: SparkSession, data_dir: str, nct_id: str | None = None, published: str | None = None) -> DataFrame:
+    """Look up one study id in the table published at ``published``; without one the clean table is published first.
 
     Without an id, the smallest stored id is looked up (one scalar read).
-    Against an already published table, call ``sinks.lookup_trial`` directly.
     """
-    path = run_dir(spark, "trials")
-    S.publish_trials(_trials(spark, data_dir), path)
+    if published is None:
+        published = run_dir(spark, "trials")
+        S.publish_trials(_trials(spark, data_dir), published)
     if nct_id is None:
-        nct_id = R.read_trials(spark, path).agg(F.min("nct_id")).first()[0]
-    return S.lookup_trial(spark, path, nct_id)
+        nct_id = S.published_trials(spark, published).agg(F.min("nct_id")).first()[0]
+    return S.lookup_trial(spark, published, nct_id)
 
 
 def export_trials_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,13 +6,15 @@ re-running a job replaces its earlier output instead of appending to it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from trialrisk.operators.tables import normalize_na_tokens
+from trialrisk.operators.tables import EmptyInputError, normalize_na_tokens
 from trialrisk.schemas import RAW_COLUMNS, RAW_SCHEMA, TRIALS_SCHEMA
-from trialrisk.sources.readers import read_trials
+from trialrisk.sources.readers import read_if_stored, read_trials
 
 TRIALS_VIEW = "trials"
 PARTITION_COLUMNS = ("therapeutic_area_search_term", "phase_clean")
@@ -44,7 +46,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, na_tokens=()) -
 
     ``na_tokens`` (for example ``rules.NA_TOKENS`` for raw exports) are turned
     into null in every text column.  A missing path raises, so a stage never
-    runs on nothing.
+    runs on nothing.  Each file is read by one task; for large files see
+    ``csv_blocks.read_csv_blocks``.
     """
     df = (
         spark.read.schema(schema)
@@ -94,25 +97,48 @@ def write_lookup_layout(
 
 
 def publish_trials(trials: DataFrame, path: str) -> None:
-    """Replace the stored ``trials`` table with ``trials`` (never appends)."""
-    write_lookup_layout(trials.select(*TRIALS_SCHEMA.fieldNames()), path)
+    """Replace the stored ``trials`` table with ``trials`` (never appends).
+
+    Each load is written to a folder of its own below ``path``, and noted in
+    the table ``loads`` once it is complete.  Readers take the newest noted
+    load, so a load that fails midway leaves the earlier one in place.  Earlier
+    loads stay on disk for whoever is still reading them.
+    """
+    spark, path = trials.sparkSession, path.rstrip("/")
+    newest = _newest_load(spark, path)
+    number = newest["number"] + 1 if newest else 1
+    folder = f"load-{number}-{uuid.uuid4().hex[:12]}"
+    write_lookup_layout(trials.select(*TRIALS_SCHEMA.fieldNames()), f"{path}/{folder}")
+    spark.range(1).select(F.lit(number).alias("number"), F.lit(folder).alias("folder")).write.mode("append").parquet(f"{path}/loads")
+
+
+def _newest_load(spark: SparkSession, path: str) -> Row | None:
+    loads = read_if_stored(spark, f"{path}/loads", StructType.fromDDL("number int, folder string"))
+    return None if loads is None else loads.orderBy(F.desc("number"), F.desc("folder")).first()
+
+
+def published_trials(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete load of the table published at ``path``; without one this fails."""
+    load = _newest_load(spark, path.rstrip("/"))
+    if load is None:
+        raise EmptyInputError(f"no trials are published at {path}")
+    return read_trials(spark, f"{path.rstrip('/')}/{load['folder']}")
 
 
 def open_trials(spark: SparkSession, path: str, view: str = TRIALS_VIEW) -> DataFrame:
-    """Scan the stored table with its declared schema and register it for SQL as ``view``."""
-    df = read_trials(spark, path)
-    df.createOrReplaceTempView(view)
+    """Scan the published table with its declared schema and register it for SQL as ``view``."""
+    published_trials(spark, path).createOrReplaceTempView(view)
     return spark.table(view)
 
 
 def lookup_trial(spark: SparkSession, path: str, nct_id: str) -> DataFrame:
-    """Every stored row of study ``nct_id`` (exact match).
+    """Every published row of study ``nct_id`` (exact match).
 
     The equality filter reaches the Parquet reader, where the id-sorted
     files' min/max statistics and the Bloom filter skip the row groups that
     cannot hold the id.
     """
-    return read_trials(spark, path).filter(F.col("nct_id") == F.lit(nct_id))
+    return published_trials(spark, path).filter(F.col("nct_id") == F.lit(nct_id))
 
 
 def write_raw_by_pull(raw: DataFrame, path: str) -> None:

@@ -133,7 +133,7 @@ def fit(
         return F.pmod(key, F.lit(1_000_000)) < math.ceil(1_000_000 * min(1, max_rows / 2 / n))
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (batch.slice(at, 1_000) for batch in batches for at in range(0, len(batch), 1_000)):
+        for part in (batch.slice(at, 200) for batch in batches for at in range(0, len(batch), 200)):
             sets = [list(features(t)) for t in utf8(part.column(2))]
             columns = [part.column(0), part.column(1), pa.array(sets, pa.list_(pa.binary()))]
             yield pa.RecordBatch.from_arrays(columns, names=["positive", "unlabelled", "features"])

@@ -42,8 +42,8 @@ class TextEncoder:
         )
         self.split = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
         self.id_bytes = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
-        self.words = Known(self._word, 150_000)
-        self.parts = Known(self._part, 300_000)
+        self.words = Known(self._word, 75_000)
+        self.parts = Known(self._part, 100_000)
 
     def _word(self, word: str) -> bytes:
         return b"".join([self.id_bytes[t.id] for t in self.model.tokenize(word)])

@@ -11,7 +11,7 @@ tests compare the two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trialrisk import rules
@@ -54,6 +54,12 @@ def _with_start_year(trials: DataFrame) -> DataFrame:
     )
 
 
+def listed_conditions() -> Column:
+    """The distinct conditions that a trial lists; none for the placeholder and empty items."""
+    items = F.array_distinct(F.split(F.col("conditions"), rules.CONDITION_SEPARATOR, -1))
+    return F.filter(items, lambda x: (x != F.lit("")) & (x != F.lit(rules.CONDITIONS_DEFAULT)))
+
+
 # --- termination rates -------------------------------------------------------
 
 
@@ -275,9 +281,7 @@ FROM trials WHERE start_date_parsed IS NOT NULL GROUP BY 1, 2 ORDER BY 2, 1 NULL
 
 def termination_by_condition(trials: DataFrame) -> DataFrame:
     """Termination rate per listed condition, each condition counted once per trial."""
-    items = F.array_distinct(F.split(F.col("conditions"), rules.CONDITION_SEPARATOR, -1))
-    items = F.filter(items, lambda x: (x != F.lit("")) & (x != F.lit(rules.CONDITIONS_DEFAULT)))
-    exploded = trials.select(F.explode(items).alias("condition"), "terminated_flag")
+    exploded = trials.select(F.explode(listed_conditions()).alias("condition"), "terminated_flag")
     out = T.rate_by(exploded, ["condition"])
     return T.order_by_metric(out, "total_trials", ["condition"]).select(
         "condition", "total_trials", "terminated_trials", "termination_rate_pct"
@@ -302,9 +306,7 @@ FROM condition_items GROUP BY 1 ORDER BY total_trials DESC, 1
 
 def condition_counts(trials: DataFrame) -> DataFrame:
     """Trials listing each condition within each area."""
-    items = F.array_distinct(F.split(F.col("conditions"), rules.CONDITION_SEPARATOR, -1))
-    items = F.filter(items, lambda x: (x != F.lit("")) & (x != F.lit(rules.CONDITIONS_DEFAULT)))
-    exploded = trials.select(AREA, F.explode(items).alias("condition"))
+    exploded = trials.select(AREA, F.explode(listed_conditions()).alias("condition"))
     out = T.count_by(exploded, [AREA, "condition"])
     return out.orderBy(F.col(AREA).asc_nulls_first(), F.col("n_trials").desc(), "condition")
 

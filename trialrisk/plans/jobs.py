@@ -365,6 +365,13 @@ def termination_by_pull(spark: SparkSession, data_dir: str) -> DataFrame:
     return CO.termination_by_pull(clean_trials_from_pages(spark, data_dir), CO.pull_times(_pages(spark, data_dir)))
 
 
+def stop_keyword_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next keywords to add to the stop-reason rules, each with the unrecognised trials it would newly match."""
+    from trialrisk.plans.keywords import suggest_keywords
+
+    return suggest_keywords(classify_stop_reasons(spark, data_dir))
+
+
 # --- storage and exports --------------------------------------------------------------
 
 
@@ -448,8 +455,10 @@ def refresh_trials(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     from trialrisk.plans.history import refresh_trials as refresh
 
     pages, terms, out_dir = _pages(spark, data_dir), _terms(spark, data_dir), out_dir or run_dir(spark, "refresh_trials")
-    for run in range(runs):
-        trials = refresh(pages.where(F.pmod("pull_id", F.lit(runs)) == run), terms, out_dir)
+    # Dealt by place among the ids that exist, so every run gets pulls if there are enough.
+    pulls = sorted(r["pull_id"] for r in pages.select("pull_id").distinct().collect())
+    for run in range(max(1, min(runs, len(pulls)))):
+        trials = refresh(pages.where(F.col("pull_id").isin(pulls[run::runs])), terms, out_dir)
     return trials
 
 
@@ -460,6 +469,27 @@ def termination_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan(refresh_trials(spark, data_dir, runs=1))
 
 
+def early_warning_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often running trials stop by their next appearance, per change of their registry record."""
+    from trialrisk.plans.signals import early_warning_signals as plan
+
+    return plan(clean_trials_from_pages(spark, data_dir), CO.pull_times(_pages(spark, data_dir)))
+
+
+def termination_rate_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pull and area, which trials account for the change of the termination rate since the pull before."""
+    from trialrisk.plans.signals import termination_rate_changes as plan
+
+    return plan(clean_trials_from_pages(spark, data_dir), CO.pull_times(_pages(spark, data_dir)))
+
+
+def trial_context_at_start(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each trial's sponsor record and competing trials on the day it started."""
+    from trialrisk.plans.signals import trial_context_at_start as plan
+
+    return plan(refresh_trials(spark, data_dir, runs=1))
+
+
 # --- streaming ---------------------------------------------------------------------------
 
 

@@ -10,6 +10,7 @@ import zlib
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from tokenizers import Tokenizer
@@ -209,6 +210,17 @@ def test_packing_is_whole_and_tight(spark):
     assert len(bins) <= 1.02 * sum(map(len, ids)) / 128 + 5
 
 
+def test_slices_of_weights_are_averaged_by_what_was_learnt():
+    def version(weights, squares):
+        table = np.repeat(np.array(weights, np.float16)[:, None], language_model.GROUP, axis=1)
+        columns = [pa.array([8]), pa.array([table.tobytes()]), pa.array([np.array(squares, np.float32).tobytes()])]
+        return pa.RecordBatch.from_arrays(columns, names=["at", "weights", "squares"])
+
+    (mean,) = language_model.mean_slice(iter([version([1, 5, 2], [1, 0, 0]), version([4, 3, 2], [3, 2, 0])]))
+    got = np.frombuffer(mean["weights"][0].as_buffer(), np.float16).reshape(-1, language_model.GROUP)
+    assert mean["at"].to_pylist() == [8] and got[:2, 0].tolist() == [3.25, 3] and np.isnan(got[2]).all()
+
+
 def test_language_model_is_a_distribution_and_beats_word_counts(spark):
     dice = random.Random(8)
     texts = [" ".join(dice.choice(("an en ir", "bos cos dot")[i % 2].split()) for _ in range(40)) for i in range(400)] + ODD_TEXTS

@@ -38,6 +38,7 @@ END = b"\n"
 CLASSES, LAGS = 64, 4
 GROUP = 8
 STEP_TOKENS = 16_384
+SLICE_ROWS = 8_192
 UNSEEN = 0.1
 #: Odd factors that spread the word at each place before, and the choice, over the table.
 PLACE_FACTORS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F], np.uint32)
@@ -206,9 +207,10 @@ def train_words(documents: DataFrame, vocabulary: Vocabulary, table_bits: int, r
 
     The rows are dealt to ``rounds`` rounds by the hash of their id.  In a
     round two tasks per core follow the gradient over their own texts from the
-    shared weights; a tree of tasks then averages each row of the weights by
-    how much every task has learnt about it.  So what is averaged follows the
-    cluster, not the corpus, and the driver gets one set of weights.
+    shared weights.  They return the weights they moved in slices of the table,
+    and each slice is averaged by itself, so no task holds the results of
+    others whole.  What is averaged follows the cluster, not the corpus, and
+    the driver gets one set of weights.
     """
     model, context = WordModel.from_counts(vocabulary, table_bits), documents.sparkSession.sparkContext
     words = context.broadcast(vocabulary)
@@ -216,33 +218,41 @@ def train_words(documents: DataFrame, vocabulary: Vocabulary, table_bits: int, r
         shared = context.broadcast(model.weights)
 
         def learnt(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            own, squares, n = WordModel(words.value, shared.value.copy()), np.ones(len(shared.value), np.float32), 0
+            own, squares = WordModel(words.value, shared.value.copy()), np.ones(len(shared.value), np.float32)
             texts = (t for batch in batches for t in utf8(batch.column(0)))
             for features, symbols in gathered(coded(texts, words.value)):
                 own.learn(features, symbols, squares, rate)
-                n += len(symbols)
-            if n:
-                columns = [pa.array([own.weights.astype(np.float16).tobytes()]), pa.array([(squares - 1).tobytes()])]
-                yield pa.RecordBatch.from_arrays(columns, names=["weights", "squares"])
+            squares -= 1
+            for at in range(0, len(squares), SLICE_ROWS):
+                part = squares[at : at + SLICE_ROWS]
+                if part.any():
+                    moved = own.weights[at : at + SLICE_ROWS].astype(np.float16)
+                    columns = [pa.array([at], pa.int32()), pa.array([moved.tobytes()]), pa.array([part.tobytes()])]
+                    yield pa.RecordBatch.from_arrays(columns, names=["at", "weights", "squares"])
 
         rows = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(rounds)) == turn).select(F.col("text").cast("binary"))
-        parts = rows.coalesce(2 * context.defaultParallelism).mapInArrow(learnt, "weights binary, squares binary").rdd
-        sums = parts.map(lambda r: (np.frombuffer(r["weights"], np.float16).reshape(-1, GROUP), np.frombuffer(r["squares"], np.float32)))
-        learnt_all = sums.treeAggregate(None, _mean, _mean, 3)
-        if learnt_all:
-            seen = np.flatnonzero(learnt_all[1])
-            model.weights[seen] = learnt_all[0][seen]
+        slices = rows.coalesce(2 * context.defaultParallelism).mapInArrow(learnt, "at int, weights binary, squares binary")
+        means = slices.groupBy("at").applyInArrow(mean_slice, "at int, weights binary").toArrow()
+        for at, weights in zip(*means.columns, strict=True):
+            mean = np.frombuffer(weights.as_buffer(), np.float16).reshape(-1, GROUP)
+            np.copyto(model.weights[at.as_py() : at.as_py() + len(mean)], mean, where=~np.isnan(mean))
         shared.unpersist()
     return model
 
 
-def _mean(one: tuple | None, other: tuple | None) -> tuple | None:
-    """Both sets of weights in one, each row in proportion to its squared slopes; half precision keeps what is sent small."""
-    if one is None or other is None:
-        return one or other
-    total = one[1] + other[1]
-    share = (other[1] / np.maximum(total, np.float32(1e-30)))[:, None]
-    return (one[0] + (other[0] - one[0]) * share).astype(np.float16), total
+def mean_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One slice of the weights from all tasks' versions of it, each row in proportion to its squared slopes.
+
+    Rows that no task has moved are not a number.
+    """
+    total = weighted = at = None
+    for batch in batches:
+        for place, weights, squares in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+            share = np.frombuffer(squares, np.float32).astype(np.float64)[:, None]
+            own = np.frombuffer(weights, np.float16).reshape(-1, GROUP) * share
+            at, total, weighted = place, share if total is None else total + share, own if weighted is None else weighted + own
+    mean = np.divide(weighted, total, out=np.full(weighted.shape, np.nan), where=total > 0)
+    yield pa.RecordBatch.from_arrays([pa.array([at], pa.int32()), pa.array([mean.astype(np.float16).tobytes()])], names=["at", "weights"])
 
 
 def count_words(documents: DataFrame) -> DataFrame:

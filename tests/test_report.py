@@ -9,9 +9,10 @@ import pytest
 from trialrisk.operators import cleaning as CL
 from trialrisk.operators import history as H
 from trialrisk.operators import ingest as I
+from trialrisk.operators.tables import exact_mean
 from trialrisk.plans import analyses as A
 from trialrisk.plans.collection import pull_times
-from trialrisk.plans.report import export_analyses, run_report
+from trialrisk.plans.report import export_results, run_report
 from trialrisk.schemas import RAW_COLUMNS
 from trialrisk.sources import readers as R
 from trialrisk.sources import sinks as S
@@ -23,7 +24,7 @@ def rows(df):
 
 def test_exports_read_back_unchanged(spark, sf_mid, scratch_dir):
     trials = CL.clean_trials(R.read_registry_export(spark, sf_mid))
-    index = {r["analysis"]: r for r in export_analyses(trials, scratch_dir).collect()}
+    index = {r["analysis"]: r for r in export_results(A.report_results(trials), scratch_dir).collect()}
     assert set(index) == set(A.REPORT_ANALYSES)
     for name, fn in A.REPORT_ANALYSES.items():
         expected = fn(trials)
@@ -32,6 +33,26 @@ def test_exports_read_back_unchanged(spark, sf_mid, scratch_dir):
         assert index[name]["n_rows"] == len(rows(expected))
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_one_scan_equals_the_single_analyses(spark, folder):
+    trials = CL.clean_trials(R.read_registry_export(spark, os.path.join(os.environ["TEST_DATA_DIR"], folder)))
+    for name, result in A.report_results(trials).items():
+        expected = A.REPORT_ANALYSES[name](trials)
+        assert result.columns == expected.columns and rows(result) == rows(expected), name
+
+
+def test_means_do_not_depend_on_the_order_of_rows(spark):
+    values = [(0.1 * i,) for i in range(1, 2_000)] + [(1e13,), (None,), (0.05,)]
+    means = {
+        spark.createDataFrame(part, "v double").repartition(n).agg(exact_mean("v", 12).alias("m")).first()["m"]
+        for n, part in ((1, values), (3, values[::-1]), (7, values))
+    }
+    assert len(means) == 1
+    huge = spark.createDataFrame([(1e300,), (2.0,)], "v double")
+    assert huge.agg(exact_mean("v")).first()[0] == 5e299
+    assert huge.limit(0).agg(exact_mean("v")).first()[0] is None
+
+
 @pytest.fixture(scope="module")
 def report(spark, tmp_path_factory):
     data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

@@ -80,6 +80,18 @@ def rate_by(
     )
 
 
+def exact_mean(value: str, scale: int = 1) -> Column:
+    """Aggregate: the mean of the non-null values, which no order of the rows changes.
+
+    Doubles are summed as decimals, whose sum is exact; only values of 10 to
+    the 14 or more, which don't fit, are added as doubles.
+    """
+    exact = F.col(value).try_cast("decimal(28,14)")
+    beyond = F.sum(F.when(exact.isNull(), F.col(value)))
+    total = F.coalesce(F.sum(exact).cast("double"), F.lit(0.0)) + F.coalesce(beyond, F.lit(0.0))
+    return F.round(F.try_divide(total, F.count(value)), scale)
+
+
 def mean_by(
     df: DataFrame,
     keys: Sequence[str | Column],
@@ -91,7 +103,7 @@ def mean_by(
     return (
         df.filter(F.col(value).isNotNull())
         .groupBy(*keys)
-        .agg(F.round(F.avg(F.col(value)), 1).alias(mean), F.count(F.lit(1)).alias(count))
+        .agg(exact_mean(value).alias(mean), F.count(F.lit(1)).alias(count))
     )
 
 

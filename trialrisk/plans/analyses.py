@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from trialrisk import rules
 from trialrisk.functions import columns as C
 from trialrisk.operators import tables as T
+from trialrisk.operators.tables import stored
 from trialrisk.plans.sql_base import (
     CLEAN_TRIALS_CTE,
     ascii_lower_sql,
@@ -767,3 +768,57 @@ REPORT_ANALYSES = {
     "termination_by_enrollment": termination_by_enrollment,
     "trials_started_by_year": trials_started_by_year,
 }
+
+
+def report_results(trials: DataFrame) -> dict[str, DataFrame]:
+    """The results of all ``REPORT_ANALYSES`` from one scan of ``trials``.
+
+    All groupings are counted together and stored; each result then reads its
+    own few groups.  What an analysis leaves out is a value of its keys, so it
+    is dropped after counting.
+    """
+    reason = F.when(F.col("terminated_flag") == 1, C.classify_keywords("why_stopped"))
+    rows = trials.select(
+        AREA,
+        "phase_clean",
+        "lead_sponsor_class",
+        C.bucketize("enrollment_count").alias("enrollment_bucket"),
+        reason.alias("stop_reason_category"),
+        C.year_text("start_date_parsed").alias("start_year"),
+        "terminated_flag",
+        "duration_months",
+    )
+    traits = rows.columns[:6]
+    groupings = [[AREA], ["phase_clean"], [AREA, "phase_clean"], *([t] for t in traits[2:5]), [AREA, "start_year"]]
+    counted = rows.groupingSets(groupings, *traits).agg(
+        F.grouping_id().alias("grouping"),
+        F.count(F.lit(1)).alias("total_trials"),
+        F.sum("terminated_flag").alias("terminated_trials"),
+        F.count("duration_months").alias("n_timed"),
+        T.exact_mean("duration_months").alias("avg_duration_months"),
+    )
+    rate = C.percent("terminated_trials", "total_trials")
+    counted = stored(counted.withColumn("termination_rate_pct", rate), "report_groups")
+
+    def by(*keys: str) -> DataFrame:
+        left_out = sum(1 << i for i, trait in enumerate(reversed(traits)) if trait not in keys)
+        groups = counted.where(F.col("grouping") == left_out)
+        return groups.where(F.col(keys[-1]).isNotNull()) if keys[-1] in traits[3:] else groups
+
+    rates, ordinal = ("total_trials", "termination_rate_pct"), T.order_by_ordinal
+    area_phase = _with_phase(by(AREA, "phase_clean"))
+    timed = area_phase.where("n_timed > 0").select(AREA, "phase_clean", "avg_duration_months", F.col("n_timed").alias("n_trials"))
+    reasons = by("stop_reason_category").select("stop_reason_category", F.col("total_trials").alias("n_trials"))
+    started = by(AREA, "start_year").select(AREA, "start_year", F.col("total_trials").alias("trials_started"))
+    areas = by(AREA).select(AREA, "total_trials", "terminated_trials", "termination_rate_pct")
+    classes, buckets = by("lead_sponsor_class"), by("enrollment_bucket")
+    return {
+        "termination_by_area": T.order_by_metric(areas, "termination_rate_pct", [AREA]),
+        "termination_by_phase": ordinal(_with_phase(by("phase_clean")), "phase_clean", rules.PHASE_ORDER).select("phase_clean", *rates),
+        "termination_by_area_phase": ordinal(area_phase, "phase_clean", rules.PHASE_ORDER, leading=[AREA]).select(AREA, "phase_clean", *rates),
+        "duration_by_area_phase": T.order_by_keys(timed, [AREA, "phase_clean"]),
+        "stop_reasons": T.order_by_metric(reasons, "n_trials", ["stop_reason_category"]),
+        "termination_by_sponsor_class": T.order_by_metric(classes, "termination_rate_pct", ["lead_sponsor_class"]).select("lead_sponsor_class", *rates),
+        "termination_by_enrollment": ordinal(buckets, "enrollment_bucket", rules.ENROLLMENT_LABELS, unlisted_first=False).select("enrollment_bucket", *rates),
+        "trials_started_by_year": T.order_by_keys(started, ["start_year", AREA]),
+    }

@@ -567,9 +567,9 @@ def stream_current_trials(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_analysis_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the eight analyses as CSV files; return the index of what was written."""
-    from trialrisk.plans.report import export_analyses
+    from trialrisk.plans.report import export_results
 
-    return export_analyses(stored(_trials(spark, data_dir), "trials"), run_dir(spark, "exports")).orderBy("analysis")
+    return export_results(A.report_results(_trials(spark, data_dir)), run_dir(spark, "exports")).orderBy("analysis")
 
 
 def trial_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:

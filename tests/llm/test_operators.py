@@ -192,6 +192,24 @@ def test_token_files_read_back(spark):
         start += len(ids)
 
 
+def test_islands_beat_plain_best_fit_and_crossover_keeps_every_piece():
+    plain_bins = evolved_bins = 0
+    for seed in range(12):
+        dice = random.Random(seed)
+        lengths = [dice.randint(15, 60) for _ in range(300)]
+        longest_first = sorted(range(300), key=lambda i: -lengths[i])
+        plain = packing.best_fit([], longest_first, lengths, 100)
+        islands = [packing.evolve([], lengths, 100, 3, 4, island) for island in range(3)]
+        best = packing.evolve(islands, lengths, 100, 3, 4, 3)
+        child = packing.crossover(plain, islands[1], lengths, 100, dice)
+        for bins in (best, child):
+            assert sorted(i for b in bins for i in b) == list(range(300))
+            assert max(sum(lengths[i] for i in b) for b in bins) <= 100
+        assert len(best) <= len(plain)
+        plain_bins, evolved_bins = plain_bins + len(plain), evolved_bins + len(best)
+    assert evolved_bins < plain_bins
+
+
 def test_packing_is_whole_and_tight(spark):
     texts = ODD_TEXTS + sentences(300, 6, 60)
     packed = packing.pack_sequences(rows(spark, texts), queries.vocabulary(), capacity=128, end_id=0, block_pieces=200).collect()

@@ -115,7 +115,8 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame, window: int = 10,
     Only the rarest word of a window, by its count in the whole corpus, is
     looked up; its place fixes where the window would begin and whether the
     text is long enough, and all words are then compared.  The benchmark is
-    sent to the tasks in blocks of about ``block_bytes``, whatever its size.
+    sent to the tasks in blocks of about ``block_bytes``, which they hold
+    together, so it has to fit in their memory.
     """
     size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, math.ceil(size / block_bytes))

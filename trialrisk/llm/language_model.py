@@ -37,7 +37,7 @@ from trialrisk.llm.staging import Known, staged, utf8
 END = b"\n"
 CLASSES, LAGS = 64, 4
 GROUP = 8
-STEP_TOKENS = 16_384
+STEP_TOKENS = 8_192
 SLICE_ROWS = 8_192
 UNSEEN = 0.1
 #: Odd factors that spread the word at each place before, and the choice, over the table.
@@ -155,16 +155,21 @@ class WordModel:
         np.exp(error, out=error)
         error /= (error @ np.ones(GROUP, np.float32))[:, None]
         error[np.arange(len(came)), came] -= 1
-        by_outcome, places = np.ascontiguousarray(error.T, np.float64), np.arange(len(came), dtype=np.int32)
-        last = np.empty(len(self.weights), np.int32)
+        places, last = np.arange(len(came), dtype=np.int32), np.empty(len(self.weights), np.int32)
+        whole_rows = self.weights.view(f"V{GROUP * 4}")[:, 0]
         for row in rows:
+            # The last choice that a row of weights votes on gathers the slopes of the others.
             last[row] = places
-            one = last[row]
-            first = one == places
-            seen, number = row[first], (np.cumsum(first) - 1)[one]
-            slope = np.stack([np.bincount(number, e, len(seen)) for e in by_outcome], axis=1).astype(np.float32)
-            squares[seen] = square = squares[seen] + np.einsum("ij,ij->i", slope, slope)
-            self.weights[seen] -= slope * (rate / np.sqrt(square))[:, None]
+            heir = last.take(row)
+            other, kept = np.flatnonzero(heir != places), np.flatnonzero(heir == places)
+            slope = error.copy()
+            cells = heir.take(other).astype(np.int64)[:, None] * GROUP + np.arange(GROUP)
+            np.add.at(slope.reshape(-1), cells.reshape(-1), error.take(other, axis=0).reshape(-1))
+            slope, seen = slope.take(kept, axis=0), row.take(kept)
+            squares[seen] = square = squares.take(seen) + np.einsum("ij,ij->i", slope, slope)
+            slope *= (rate / np.sqrt(square))[:, None]
+            moved = self.weights.take(seen, axis=0) - slope
+            np.put(whole_rows, seen, moved.view(whole_rows.dtype)[:, 0])
 
 
 def contexts(codes: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:

@@ -25,6 +25,7 @@ from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from heapq import heapify, heappop, heappush
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -328,7 +329,7 @@ def score_documents(documents: DataFrame, training: DataFrame, head_words: int =
                 n, n_head, heads, rest, hashes, times = zip(*rows, strict=True)
                 own = np.add.reduceat(logs, np.cumsum([0, *n[:-1]])) - np.array(rest)
                 pairs = pa.StructArray.from_arrays(
-                    [pa.array(np.concatenate(hashes)), pa.array(sum(times, []), pa.int32())], names=["h", "k"]
+                    [pa.array(np.concatenate(hashes)), pa.array(list(chain.from_iterable(times)), pa.int32())], names=["h", "k"]
                 )
                 tails = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, times)]), pa.int32()), pairs)
                 yield pa.RecordBatch.from_arrays([ids, *map(pa.array, (n, n_head, heads, own)), tails], names=names)

@@ -490,6 +490,13 @@ def trial_context_at_start(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan(refresh_trials(spark, data_dir, runs=1))
 
 
+def trial_precedents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ended trials most like each running one, with how they ended and why they stopped."""
+    from trialrisk.plans.precedents import trial_precedents as plan
+
+    return plan(refresh_trials(spark, data_dir, runs=1))
+
+
 # --- streaming ---------------------------------------------------------------------------
 
 

@@ -80,3 +80,15 @@ def test_no_more_than_asked_and_none_without_ended_trials(spark):
     assert [(r["nct_id"], r["similarity"]) for r in got] == [("R", pytest.approx(1.0))] * 3
     assert trial_precedents(spark.createDataFrame(rows, COLUMNS)).count() == 0
     assert trial_precedents(spark.createDataFrame([], COLUMNS)).count() == 0
+
+
+def test_common_words_split_over_tasks_lose_no_pair(spark, monkeypatch):
+    from trialrisk.plans import precedents
+
+    monkeypatch.setattr(precedents, "TASK_PAIRS", 7)
+    rows = [(f"R{i}", f"heart study w{i % 4}", None, "RECRUITING", 0, None) for i in range(12)]
+    rows += [(f"E{i}", f"heart trial w{i % 5}", None, "COMPLETED", 0, None) for i in range(12)]
+    trials = spark.createDataFrame(rows, COLUMNS)
+    got, expected = found_similarities(trial_precedents(trials).collect()), best_similarities([r.asDict() for r in trials.collect()])
+    # "heart" is in every trial and weighs nothing, so only the numbered words link trials.
+    assert got == {i: pytest.approx(s) for i, s in expected.items()} and len(got) == 12

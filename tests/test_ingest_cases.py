@@ -120,6 +120,14 @@ def test_null_ids_form_one_key(spark):
     assert len(out) == 1 and out[0]["overall_status"] == "FIRST"
 
 
+def test_null_ids_of_several_pages_and_terms_keep_the_first(spark):
+    rows = [page("oncology", 2, [study(None, status="LATER")], token=None), page("cardiology", 1, [study(None, status="OTHER")], token=None)]
+    rows.append(page("oncology", 1, [study("A"), study(None, status="FIRST"), None, study(None, status="SECOND"), study("B")]))
+    for by_pull in (False, True):
+        out = {r["nct_id"]: r["overall_status"] for r in I.collect_trials(frame(spark, rows), by_pull=by_pull).collect()}
+        assert out.keys() == {None, "A", "B"} and out[None] == "FIRST"
+
+
 def test_no_studies_fails_before_writing(spark):
     rows = [page("oncology", 1, [], token=None)]
     with pytest.raises(EmptyInputError):

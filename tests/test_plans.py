@@ -56,6 +56,17 @@ def test_per_study_choice_is_partially_aggregated_before_the_shuffle(spark, sf_s
     assert "partial_min" in plan
 
 
+@pytest.mark.parametrize("by_pull", [False, True])
+def test_studies_are_shuffled_once_and_never_sorted_before(spark, sf_small, by_pull):
+    from trialrisk.operators import ingest as I
+    from trialrisk.sources import readers as R
+
+    plan = plan_text(I.collect_trials(R.read_study_pages(spark, sf_small), R.read_search_terms(spark, sf_small), by_pull=by_pull))
+    from_top = plan[: plan.index("Generate posexplode")]
+    assert from_top.count("Exchange") == 1
+    assert "Sort" not in from_top[from_top.index("Exchange") :]
+
+
 @pytest.mark.parametrize("name", ["termination_by_area", "sponsor_portfolio", "termination_by_condition"])
 def test_group_rates_are_partially_aggregated(spark, sf_small, name):
     plan = plan_text(getattr(J, name)(spark, sf_small))

@@ -67,6 +67,18 @@ def test_studies_are_shuffled_once_and_never_sorted_before(spark, sf_small, by_p
     assert "Sort" not in from_top[from_top.index("Exchange") :]
 
 
+def test_first_merge_needs_no_further_shuffle_of_studies(spark, sf_small, scratch_dir):
+    from trialrisk.operators import history as H
+    from trialrisk.operators import ingest as I
+    from trialrisk.plans.collection import pull_times
+    from trialrisk.sources import readers as R
+
+    pages = R.read_study_pages(spark, sf_small)
+    rows = H.as_current_rows(I.collect_trials(pages, R.read_search_terms(spark, sf_small)), pull_times(pages))
+    plan = plan_text(H.latest_per_study(rows))
+    assert plan[: plan.index("Generate posexplode")].count("Exchange") == 1
+
+
 @pytest.mark.parametrize("name", ["termination_by_area", "sponsor_portfolio", "termination_by_condition"])
 def test_group_rates_are_partially_aggregated(spark, sf_small, name):
     plan = plan_text(getattr(J, name)(spark, sf_small))

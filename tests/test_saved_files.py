@@ -69,3 +69,19 @@ def test_cleaning_from_csv_keeps_texts_and_needs_its_file(spark, scratch_dir):
     with pytest.raises(AnalysisException):
         clean_csv(spark, f"{scratch_dir}/missing", f"{scratch_dir}/never")
     assert not os.path.exists(f"{scratch_dir}/never")
+
+
+def test_large_pages_are_read_a_few_at_a_time(spark, sf_small, monkeypatch):
+    from trialrisk.operators import ingest as I
+    from trialrisk.plans import jobs as J
+
+    name, seen, require = "spark.sql.parquet.columnarReaderBatchSize", [], I.require_studies
+    before = spark.conf.get(name)
+
+    def watched(*args):
+        seen.append(int(spark.conf.get(name)))
+        require(*args)
+
+    monkeypatch.setattr(I, "require_studies", watched)
+    J.collect_trials(spark, sf_small)
+    assert seen and max(seen) <= 16 and spark.conf.get(name) == before

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from trialrisk.functions import columns as C
 from trialrisk.operators.tables import stored
+from trialrisk.session import run_dir
 
 NO_AREA = "(none)"
 CATEGORICAL = ("therapeutic_area_search_term", "phase_clean", "enrollment_bucket", "lead_sponsor_class")
@@ -78,14 +79,26 @@ def risk_pipeline(reg_param: float = 0.01, max_iter: int = 50, weighted: bool =
     return Pipeline(stages=[*idx, enc, assemble, lr])
 
 
+def fitted(pipeline: Pipeline, rows: DataFrame) -> PipelineModel:
+    """Fit ``pipeline`` and return its model as stored and loaded again.
+
+    A freshly fitted model holds its training summary and through it the
+    session, which can't be sent to tasks once the session has observed counts.
+    """
+    path = run_dir(rows.sparkSession, "risk_model")
+    pipeline.fit(rows).write().save(path)
+    return PipelineModel.load(path)
+
+
 def fit_risk_model(trials: DataFrame, reg_param: float = 0.01, max_iter: int = 50) -> PipelineModel:
     """Fit the termination model on the per-combination counts of clean trials."""
-    return risk_pipeline(reg_param, max_iter).fit(training_table(stored(trait_counts(risk_features(trials)), "trait_counts")))
+    counts = stored(trait_counts(risk_features(trials)), "trait_counts")
+    return fitted(risk_pipeline(reg_param, max_iter), training_table(counts))
 
 
 def fit_risk_model_per_trial(trials: DataFrame, reg_param: float = 0.01, max_iter: int = 50) -> PipelineModel:
     """The same model fitted on one row per trial (slower; for checking the weighted fit)."""
-    return risk_pipeline(reg_param, max_iter, weighted=False).fit(risk_features(trials))
+    return fitted(risk_pipeline(reg_param, max_iter, weighted=False), risk_features(trials))
 
 
 def score_trials(model: PipelineModel, trials: DataFrame) -> DataFrame:
@@ -127,7 +140,7 @@ def held_out_risks(trials: DataFrame, folds: int = 5, reg_param: float = 1e-5, m
         if others.isEmpty():
             scored = own.withColumn("risk", F.lit(0.5))
         else:
-            model = risk_pipeline(reg_param, max_iter).fit(training_table(others))
+            model = fitted(risk_pipeline(reg_param, max_iter), training_table(others))
             scored = model.transform(own).withColumn("risk", vector_to_array("probability")[1])
         scored = scored.select(CATEGORICAL[0], "risk", F.col("n").cast("long").alias("n"), F.col("stopped").cast("long").alias("stopped"))
         out = scored if out is None else out.union(scored)

@@ -67,6 +67,14 @@ def test_studies_are_shuffled_once_and_never_sorted_before(spark, sf_small, by_p
     assert "Sort" not in from_top[from_top.index("Exchange") :]
 
 
+def test_saved_pages_are_never_shuffled(spark, sf_mid):
+    from trialrisk.operators import ingest as I
+    from trialrisk.sources import readers as R
+
+    plan = plan_text(I.hits_with_copies(R.read_study_pages(spark, sf_mid)))
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+
+
 def test_first_merge_needs_no_further_shuffle_of_studies(spark, sf_small, scratch_dir):
     from trialrisk.operators import history as H
     from trialrisk.operators import ingest as I

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -92,3 +93,25 @@ def test_common_words_split_over_tasks_lose_no_pair(spark, monkeypatch):
     got, expected = found_similarities(trial_precedents(trials).collect()), best_similarities([r.asDict() for r in trials.collect()])
     # "heart" is in every trial and weighs nothing, so only the numbered words link trials.
     assert got == {i: pytest.approx(s) for i, s in expected.items()} and len(got) == 12
+
+
+def test_large_tables_are_searched_without_comparing_all_pairs(spark, monkeypatch):
+    from trialrisk.plans import precedents
+
+    monkeypatch.setattr(precedents, "EXACT_PAIRS", 0)
+    monkeypatch.setattr(precedents, "COMPARED", 32)
+    dice, rows = random.Random(5), []
+    for family in range(30):
+        shared = dice.sample(range(300), 9)
+        for i in range(15):
+            title = " ".join(f"w{w}" for w in dice.sample(shared, 7) + dice.sample(range(300), 2))
+            rows.append((f"T{family}-{i}", title, None, "RECRUITING" if i < 5 else "COMPLETED", 0, None))
+    # Copies of an ended trial are precedents of their own.
+    rows += [(f"C{i}", *r[1:]) for i, r in enumerate(rows) if r[3] == "COMPLETED" and i % 3 == 0]
+    trials = spark.createDataFrame(rows, COLUMNS)
+    got, expected = trial_precedents(trials).collect(), best_similarities([r.asDict() for r in trials.collect()])
+    assert len({(r["nct_id"], r["precedent_id"]) for r in got}) == len(got)
+    found = found_similarities(got)
+    good = sum(s >= alike[-1] - 1e-9 for i, alike in expected.items() for s in found.get(i, []))
+    assert good >= 0.9 * sum(map(len, expected.values()))
+    assert all(len(s) <= 5 and s[0] <= expected[i][0] + 1e-9 for i, s in found.items())

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialrisk.llm.staging import staged
-from trialrisk.llm.token_ids import encoder
+from trialrisk.llm.token_ids import ENCODED_ROWS, encoder
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 Bins = list[list[int]]
@@ -24,18 +24,17 @@ def cut_pieces(documents: DataFrame, vocabulary: str, capacity: int, end_id: int
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = encoder(shared.value).encode, np.array([end_id], "<u4").tobytes()
-        for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                ids = encode(text) + end
-                for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
-                    part = ids[at : at + 4 * capacity]
-                    rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
+        encode = encoder(shared.value).encode_column
+        for batch in (b.slice(at, ENCODED_ROWS) for b in batches for at in range(0, len(b), ENCODED_ROWS)):
+            tokens, rows = encode(batch.column(1), end_id), []
+            ends, ids = tokens.offsets.to_pylist(), tokens.values.to_numpy()
+            for doc_id, first, end in zip(batch.column(0).to_pylist(), ends, ends[1:], strict=False):
+                for piece, at in enumerate(range(first, end, capacity)):
+                    part = ids[at : min(at + capacity, end)]
+                    rows.append((doc_id, piece, at - first, len(part), zlib.crc32(part)))
             types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
-            columns = list(zip(*rows, strict=True)) or [()] * 5
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=[c.split()[0] for c in PIECES.split(", ")]
+                [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names=[c.split()[0] for c in PIECES.split(", ")]
             )
 
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(cut, PIECES)

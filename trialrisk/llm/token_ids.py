@@ -9,6 +9,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ from trialrisk.llm.staging import Known, running_total, staged
 #: Printable Latin-1 characters: each is one code point before and after normalisation.
 PLAIN = regex.compile("[!-~¡-¬®-ÿ]*")
 KEPT_BYTES = [*range(33, 127), *range(161, 173), *range(174, 256)]
+#: Texts encoded at a time: more share more parts, fewer need less memory.
+ENCODED_ROWS = 2_500
 #: How byte-level vocabularies write each byte: printable ones as themselves, the others from code point 256 on.
 BYTE_CHARS = {b: chr(b) for b in KEPT_BYTES} | {b: chr(256 + i) for i, b in enumerate(sorted({*range(256)} - {*KEPT_BYTES}))}
 
@@ -28,9 +31,9 @@ class TextEncoder:
     """Encodes texts with a word-level byte-pair vocabulary that drops white space.
 
     The ids equal those of the library's ``encode``.  As no token spans white
-    space, a text is encoded by its space-separated parts, each of them once:
-    parts of plain Latin characters by the vocabulary's merges alone, all
-    others by the full tokenizer.
+    space, texts are encoded by their space-separated parts, and each different
+    part of a column only once: parts of plain Latin characters by the
+    vocabulary's merges alone, all others by the full tokenizer.
     """
 
     def __init__(self, vocabulary: str):
@@ -42,25 +45,39 @@ class TextEncoder:
         )
         self.split = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
         self.id_bytes = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
-        self.words = Known(self._word, 75_000)
-        self.parts = Known(self._part, 100_000)
+        self.words = Known(self._word, 150_000)
 
     def _word(self, word: str) -> bytes:
+        if not word.isascii():
+            word = "".join(map(BYTE_CHARS.__getitem__, word.encode()))
         return b"".join([self.id_bytes[t.id] for t in self.model.tokenize(word)])
 
     def _part(self, part: str) -> bytes:
-        if part.isascii() and part.isalpha():
-            return self.words[part.lower()]
-        if "<|" in part or not PLAIN.fullmatch(part):
+        plain = part.isascii() and part.isprintable() or PLAIN.fullmatch(part)
+        if not plain or "<|" in part:
             return np.array(self.tokenizer.encode(part, add_special_tokens=False).ids, "<u4").tobytes()
-        words = self.split(part.lower())
-        if not part.isascii():
-            words = ["".join(map(BYTE_CHARS.__getitem__, w.encode())) for w in words]
-        return b"".join(map(self.words.__getitem__, words))
+        # Most parts are one word, or one and the character that ends a clause.
+        if part.isalpha():
+            return self.words[part.lower()]
+        if part[:-1].isalpha():
+            return self.words[part[:-1].lower()] + self.words[part[-1]]
+        return b"".join(map(self.words.__getitem__, self.split(part.lower())))
 
     def encode(self, text: str | None) -> bytes:
-        """Ids of a text as little-endian unsigned 32-bit integers; null gives none."""
-        return b"".join(map(self.parts.__getitem__, text.replace("\n", " ").split(" "))) if text else b""
+        """Ids of one text as little-endian unsigned 32-bit integers; null gives none."""
+        return self.encode_column(pa.array([text], pa.string()), 0).values[:-1].to_numpy().tobytes()
+
+    def encode_column(self, texts: pa.Array, end_id: int) -> pa.ListArray:
+        """The ids of each text, closed by ``end_id``; a null text is only that."""
+        parts = pc.split_pattern(pc.replace_substring(texts.fill_null(""), "\n", " "), " ")
+        different = parts.flatten().dictionary_encode()
+        ids = [self._part(part) for part in different.dictionary.to_pylist()]
+        ends = np.cumsum([0, *map(len, ids)]) // 4
+        ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
+        ids = ids.take(different.indices)
+        ends = ids.offsets.to_numpy()[parts.offsets.to_numpy()]
+        closed = np.insert(ids.values.to_numpy(), ends[1:], end_id)
+        return pa.ListArray.from_arrays(pa.array(ends + np.arange(len(ends)), pa.int32()), pa.array(closed))
 
 
 @lru_cache(maxsize=1)
@@ -81,13 +98,11 @@ def write_token_files(documents: DataFrame, vocabulary: str, path: str, end_id:
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = encoder(shared.value).encode, np.array([end_id], "<u4").tobytes()
+        encode = encoder(shared.value).encode_column
         for batch in batches:
-            for at in range(0, len(batch), 1_000):
-                ids = [encode(t) + end for t in batch.column(1).slice(at, 1_000).to_pylist()]
-                ends = np.cumsum([0, *(len(i) // 4 for i in ids)]).astype(np.int32)
-                tokens = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), "<i4")))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, 1_000), tokens], names=["doc_id", "tokens"])
+            for at in range(0, len(batch), ENCODED_ROWS):
+                rows = batch.slice(at, ENCODED_ROWS)
+                yield pa.RecordBatch.from_arrays([rows.column(0), encode(rows.column(1), end_id)], names=["doc_id", "tokens"])
 
     rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     rows = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(encoded, "doc_id long, tokens array<int>")

@@ -210,6 +210,15 @@ def test_islands_beat_plain_best_fit_and_crossover_keeps_every_piece():
     assert evolved_bins < plain_bins
 
 
+def test_packing_reaches_the_least_number_of_sequences(spark):
+    """Made-up texts of 15 to 60 ids, which plain best fit packs into more sequences than needed."""
+    dice = random.Random(29)
+    lengths = [dice.randint(15, 60) for _ in range(300)]
+    texts = [" ".join(["the"] * (n - 1)) for n in lengths]
+    packed = packing.pack_sequences(rows(spark, texts), queries.vocabulary(), capacity=100, end_id=0)
+    assert packed.select("sequence_id").distinct().count() == -(-sum(lengths) // 100)
+
+
 def test_packing_is_whole_and_tight(spark):
     texts = ODD_TEXTS + sentences(300, 6, 60)
     packed = packing.pack_sequences(rows(spark, texts), queries.vocabulary(), capacity=128, end_id=0, block_pieces=200).collect()

@@ -6,6 +6,7 @@ import math
 import random
 import zlib
 from collections.abc import Iterator
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -68,42 +69,47 @@ def best_fit(bins: Bins, pieces: list[int], lengths: list[int], capacity: int) -
 
 def fitness(bins: Bins, lengths: list[int]) -> tuple[int, int]:
     """Smaller is better: fewer bins, then space gathered in few of them."""
-    return len(bins), -sum(sum(lengths[i] for i in b) ** 2 for b in bins)
+    return len(bins), -sum([sum([lengths[i] for i in b]) ** 2 for b in bins])
 
 
 def crossover(one: Bins, other: Bins, lengths: list[int], capacity: int, dice: random.Random) -> Bins:
-    """Inject well-filled bins of ``other`` into ``one``.
+    """Inject about half of the full bins of ``other`` into ``one``, and keep the full bins of ``one`` that they leave whole.
 
-    Bins of ``one`` that hold an injected piece are dissolved; what they held
-    besides is displaced and put back by best fit, longest first.
+    All other pieces are put back by best fit, longest first with the order
+    shaken: mostly a little, now and then a lot.
     """
-    full = [b for b in other if sum(lengths[i] for i in b) >= 0.99 * capacity and dice.random() < 0.5]
-    taken = {i for b in full for i in b}
-    whole = [list(b) for b in one if taken.isdisjoint(b)]
-    displaced = [i for b in one if not taken.isdisjoint(b) for i in b if i not in taken]
-    displaced.sort(key=lambda i: -lengths[i])
-    return best_fit([*map(list, full), *whole], displaced, lengths, capacity)
+    size = lengths.__getitem__
+    injected = [b for b in other if dice.random() < 0.5 and sum(map(size, b)) == capacity]
+    taken = {i for b in injected for i in b}
+    whole = [b for b in one if sum(map(size, b)) == capacity and taken.isdisjoint(b)]
+    taken.update(*whole)
+    noise = 0.2 * capacity * dice.random() ** 4
+    displaced = sorted((i for i in range(len(lengths)) if i not in taken), key=lambda i: noise * dice.random() - lengths[i])
+    return injected + whole + best_fit([], displaced, lengths, capacity)
 
 
 def evolve(elites: list[Bins], lengths: list[int], capacity: int, population: int, generations: int, seed: int) -> Bins:
     """The best solution of one island, from ``elites`` and fresh best-fit solutions.
 
     The first of island 0 takes the pieces longest first, so the result is never
-    worse than plain best fit; all others start from shaken orders.
+    worse than plain best fit; all others start from shaken orders.  The island
+    ends early only with a solution that no other can beat.
     """
     dice = random.Random(seed)
-    people = list(elites)
+    people = [(fitness(bins, lengths), bins) for bins in elites]
+    least = math.ceil(sum(lengths) / capacity)
     while len(people) < population:
         noise = 0.02 * capacity if people or seed else 0
-        order = sorted(range(len(lengths)), key=lambda i: -lengths[i] + noise * dice.random())
-        people.append(best_fit([], order, lengths, capacity))
-    people.sort(key=lambda b: fitness(b, lengths))
+        bins = best_fit([], sorted(range(len(lengths)), key=lambda i: noise * dice.random() - lengths[i]), lengths, capacity)
+        people.append((fitness(bins, lengths), bins))
+    people.sort(key=itemgetter(0))
     for _ in range(generations):
-        if len(people[0]) <= math.ceil(sum(lengths) / capacity):
+        if len(people[0][1]) <= least:
             break
-        people.append(crossover(*dice.sample(people, 2), lengths, capacity, dice))
-        people = sorted(people, key=lambda b: fitness(b, lengths))[:population]
-    return people[0]
+        (_, one), (_, other) = dice.sample(people, 2)
+        child = crossover(one, other, lengths, capacity, dice)
+        people = sorted([*people, (fitness(child, lengths), child)], key=itemgetter(0))[:population]
+    return people[0][1]
 
 
 def pack_sequences(
@@ -113,8 +119,8 @@ def pack_sequences(
     end_id: int = 0,
     block_pieces: int = 4096,
     islands: int = 3,
-    population: int = 3,
-    generations: int = 4,
+    population: int = 8,
+    generations: int = 100,
 ) -> DataFrame:
     """Pack all rows (``doc_id``, ``text``) into as few sequences of ``capacity`` token ids as it can.
 
@@ -126,8 +132,8 @@ def pack_sequences(
 
     The pieces are dealt at random into blocks of about ``block_pieces``, which
     costs a partly filled sequence per block.  Every block is evolved on
-    ``islands`` islands; their best solutions then migrate to one another and
-    evolve together.
+    ``islands`` islands for up to ``generations`` children each; their best
+    solutions then migrate to one another and evolve together as long.
     """
     pieces = staged(cut_pieces(documents, vocabulary, capacity, end_id), "pieces")
     blocks = max(1, round(pieces.count() / block_pieces))
@@ -150,7 +156,7 @@ def pack_sequences(
             for i, number in enumerate(where):
                 bins[number].append(i)
             people.append(bins)
-        best = evolve(people, lengths, capacity, len(people), generations, islands)
+        best = evolve(people, lengths, capacity, max(population, islands), generations, islands)
         sequence, offset = np.empty(len(lengths), np.int64), np.empty(len(lengths), np.int64)
         for number, bin_ in enumerate(best):
             sizes = [lengths[i] for i in bin_]

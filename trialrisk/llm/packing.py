@@ -69,7 +69,8 @@ def best_fit(bins: Bins, pieces: list[int], lengths: list[int], capacity: int) -
 
 def fitness(bins: Bins, lengths: list[int]) -> tuple[int, int]:
     """Smaller is better: fewer bins, then space gathered in few of them."""
-    return len(bins), -sum([sum([lengths[i] for i in b]) ** 2 for b in bins])
+    size = lengths.__getitem__
+    return len(bins), -sum([sum(map(size, b)) ** 2 for b in bins])
 
 
 def crossover(one: Bins, other: Bins, lengths: list[int], capacity: int, dice: random.Random) -> Bins:
@@ -81,10 +82,14 @@ def crossover(one: Bins, other: Bins, lengths: list[int], capacity: int, dice: r
     size = lengths.__getitem__
     injected = [b for b in other if dice.random() < 0.5 and sum(map(size, b)) == capacity]
     taken = {i for b in injected for i in b}
-    whole = [b for b in one if sum(map(size, b)) == capacity and taken.isdisjoint(b)]
-    taken.update(*whole)
+    whole, displaced = [], []
+    for b in one:
+        if sum(map(size, b)) == capacity and taken.isdisjoint(b):
+            whole.append(b)
+        else:
+            displaced += b
     noise = 0.2 * capacity * dice.random() ** 4
-    displaced = sorted((i for i in range(len(lengths)) if i not in taken), key=lambda i: noise * dice.random() - lengths[i])
+    displaced = sorted([i for i in displaced if i not in taken], key=lambda i: noise * dice.random() - lengths[i])
     return injected + whole + best_fit([], displaced, lengths, capacity)
 
 
@@ -93,15 +98,18 @@ def evolve(elites: list[Bins], lengths: list[int], capacity: int, population: in
 
     The first of island 0 takes the pieces longest first, so the result is never
     worse than plain best fit; all others start from shaken orders.  The island
-    ends early only with a solution that no other can beat.
+    ends early only with a solution that no other can beat.  Pieces that fill a
+    bin by themselves stay out of the search.
     """
     dice = random.Random(seed)
-    people = [(fitness(bins, lengths), bins) for bins in elites]
-    least = math.ceil(sum(lengths) / capacity)
-    while len(people) < population:
+    alone = [[i] for i, length in enumerate(lengths) if length == capacity]
+    shared = [i for i, length in enumerate(lengths) if length < capacity]
+    least = math.ceil(sum(lengths) / capacity) - len(alone)
+    people = [[b for b in bins if lengths[b[0]] < capacity] for bins in elites]
+    while len(people) < population and all(len(bins) > least for bins in people):
         noise = 0.02 * capacity if people or seed else 0
-        bins = best_fit([], sorted(range(len(lengths)), key=lambda i: noise * dice.random() - lengths[i]), lengths, capacity)
-        people.append((fitness(bins, lengths), bins))
+        people.append(best_fit([], sorted(shared, key=lambda i: noise * dice.random() - lengths[i]), lengths, capacity))
+    people = [(fitness(bins, lengths), bins) for bins in people]
     people.sort(key=itemgetter(0))
     for _ in range(generations):
         if len(people[0][1]) <= least:
@@ -109,7 +117,7 @@ def evolve(elites: list[Bins], lengths: list[int], capacity: int, population: in
         (_, one), (_, other) = dice.sample(people, 2)
         child = crossover(one, other, lengths, capacity, dice)
         people = sorted([*people, (fitness(child, lengths), child)], key=itemgetter(0))[:population]
-    return people[0][1]
+    return people[0][1] + alone
 
 
 def pack_sequences(

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import tempfile
+import tracemalloc
 import zlib
 from itertools import combinations
 
@@ -16,7 +17,7 @@ import xxhash
 from tokenizers import Tokenizer
 
 from tests.conftest import spark
-from trialrisk.llm import decontamination, language_model, packing, queries, sharding, simhash, staging, text_rules, token_ids, toxicity, warc
+from trialrisk.llm import decontamination, language_model, packing, pu_learning, queries, sharding, simhash, staging, text_rules, token_ids, toxicity, warc
 from trialrisk.llm.components import connected_components
 
 ODD_TEXTS = [None, "", " \n\t ", "one", "Zwei Wörter", "x" * 50_000, "a b c " * 3_000, "é̂ 　 ẞ <|endoftext|> don't 12", "same text here", "same text here"]
@@ -352,3 +353,13 @@ def test_classifier_learns_from_positives_alone(spark):
     model = toxicity.fit_toxicity(frame, labels)
     got = frame.select("doc_id", toxicity.toxicity_score(frame["text"], model).alias("score")).collect()
     assert all((r["score"] >= 0.5) == (r["doc_id"] % 3 == 0) for r in got)
+
+
+def test_features_are_numbered_without_an_object_for_each():
+    features, names = pa.array([[b"x"], [b"a", b"b", b"zz"], [], [b"b"]] * 20_000, pa.list_(pa.binary())), pa.array([b"b", b"a"])
+    tracemalloc.start()
+    found = pu_learning.numbered(features.slice(1), names)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.to_pylist() == [[1, 0], [], [0], []] * 19_999 + [[1, 0], [], [0]]
+    assert peak < 4_000_000

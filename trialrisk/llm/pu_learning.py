@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,6 +40,16 @@ class PuModel:
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, logit))))
 
 
+def numbered(features: pa.ListArray, names: pa.Array) -> pa.ListArray:
+    """Each list of features as the places they have in ``names``; others are left out.
+
+    No feature becomes a Python object: a batch of texts has millions of them.
+    """
+    ends, places = features.offsets.to_numpy(), pc.index_in(features.values, names)
+    kept = np.concatenate([[0], np.cumsum(places.is_valid().to_numpy(zero_copy_only=False))])
+    return pa.ListArray.from_arrays(pa.array(kept[ends] - kept[ends[0]], pa.int32()), places[ends[0] : ends[-1]].drop_null())
+
+
 def minimise_risk(
     active: list[np.ndarray],
     positive: np.ndarray,
@@ -156,13 +167,14 @@ def fit(
         return {bytes(r["feature"]): i for i, r in enumerate(strong.orderBy(F.desc("z"), "feature").limit(max_features).collect())}
 
     def sampled(number: dict[bytes, int]) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, int]:
-        def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = pa.array(list(number), pa.binary())
+
+        def reduced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                active = [[number[f] for f in row if f in number] for row in batch.column(2).to_pylist()]
-                columns = [batch.column(0), batch.column(1), pa.array(active, pa.list_(pa.int32()))]
+                columns = [batch.column(0), batch.column(1), numbered(batch.column(2), names)]
                 yield pa.RecordBatch.from_arrays(columns, names=["positive", "unlabelled", "active"])
 
-        rows = sample.mapInArrow(numbered, "positive int, unlabelled int, active array<int>").toArrow()
+        rows = sample.mapInArrow(reduced, "positive int, unlabelled int, active array<int>").toArrow()
         active = [np.array(a, np.int64) for a in rows.column("active").to_pylist()]
         positive, unlabelled = (rows.column(name).to_numpy().astype(np.float64) for name in ("positive", "unlabelled"))
         return active, positive, unlabelled, len(number)

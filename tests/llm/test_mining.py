@@ -123,3 +123,18 @@ def test_phrases_match_a_plain_count(spark, filter_bits):
     mined = phrases.mine_phrases(table.repartition(4), least=5, top=60, filter_bits=filter_bits)
     assert mined.columns == ["lang", "rank", "phrase", "a", "l", "r", "n", "score"]
     assert sorted(map(tuple, mined.collect())) == phrases_slowly(texts, 5, 60)
+
+
+def test_only_frequent_phrases_are_counted_by_text(spark):
+    texts = [(f"often seen by {' '.join(f'{i}x{j} often seen' for j in range(50))}", "en") for i in range(40)]
+    dictionary = phrases.chunk_dictionary(spark.createDataFrame(texts, "text string, lang string"), 3)
+    short = phrases.frequent_hashes(dictionary, 1, 2, 30, 20)
+    long = phrases.frequent_hashes(dictionary, 3, 4, 30, 20, short)
+    counted = {r["phrase"]: r["f"] for r in phrases.count_phrases(dictionary, [short, short, long, long]).collect()}
+    assert {p: f for p, f in counted.items() if f >= 30} == {"often": 2040, "seen": 2040, "by": 40, "often seen": 2040, "seen by": 40, "often seen by": 40}
+    assert len(counted) < 60
+
+
+def test_sums_of_hashes_stop_at_the_count_that_matters():
+    keys = np.array([5 << 5 | 20, 7 << 5 | 1, 5 << 5 | 20, 7 << 5 | 2], np.uint64)
+    assert phrases.summed(keys, 30).tolist() == [5 << 5 | 30, 7 << 5 | 3]

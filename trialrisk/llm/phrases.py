@@ -13,6 +13,7 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -35,16 +36,16 @@ def tokens_of(text: bytes) -> list[bytes]:
     return text.translate(PIECE_BYTES).replace(STOP, b" . ").split()
 
 
-def chunks_of(tokens: list[bytes], triggers: dict[bytes, bool], overlap: int) -> Iterator[tuple[bytes, int]]:
-    """Chunks of ``tokens`` and how many of their tokens are their own; the rest is the start of what follows."""
+def chunks_of(tokens: list[bytes], triggers: dict[bytes, bool], overlap: int) -> Iterator[tuple[bytes, int, int]]:
+    """Chunks of ``tokens`` and how many of their tokens and words are their own; the rest is the start of what follows."""
     starts = [0, *(i for i, word in enumerate(tokens) if i and triggers[word]), len(tokens)]
     for start, end in zip(starts[:-1], starts[1:], strict=True):
         if end > start:
-            yield b" ".join(tokens[start : end + overlap]), end - start
+            yield b" ".join(tokens[start : end + overlap]), end - start, end - start - tokens[start:end].count(STOP)
 
 
 def chunk_dictionary(documents: DataFrame, overlap: int) -> DataFrame:
-    """Every distinct chunk of the texts of a language, with the number of its own tokens and of its occurrences."""
+    """Every distinct chunk of the texts of a language, with the number of its own tokens and words and of its occurrences."""
 
     def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         triggers, held, size = Known(lambda w: w != STOP and zlib.crc32(w) % CHUNK_WORDS == 0), Counter(), 0
@@ -61,13 +62,13 @@ def chunk_dictionary(documents: DataFrame, overlap: int) -> DataFrame:
         found = list(held.items())
         for at in range(0, len(found), 50_000):
             (keys, times) = zip(*found[at : at + 50_000], strict=True)
-            lang, chunk, own = zip(*keys, strict=True)
-            columns = [pa.array(lang), pa.array(chunk, pa.binary()), pa.array(own, pa.int32()), pa.array(times, pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, names=["lang", "chunk", "own", "n"])
+            lang, chunk, own, words = zip(*keys, strict=True)
+            columns = [pa.array(lang), pa.array(chunk, pa.binary()), pa.array(own, pa.int32()), pa.array(words, pa.int32()), pa.array(times, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, names=["lang", "chunk", "own", "own_words", "n"])
 
     rows_of = documents.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")), F.col("text").cast("binary"))
-    found = rows_of.mapInArrow(parsed, "lang string, chunk binary, own int, n long")
-    return found.groupBy("lang", "chunk", "own").agg(F.sum("n").alias("n"))
+    found = rows_of.mapInArrow(parsed, "lang string, chunk binary, own int, own_words int, n long")
+    return found.groupBy("lang", "chunk", "own", "own_words").agg(F.sum("n").alias("n"))
 
 
 class WordNumbers:
@@ -94,117 +95,177 @@ class Numbered(dict):
         return number
 
 
-def hash_of(words: list[np.ndarray]) -> np.ndarray:
-    """One hash for each phrase, from the hashes of its words."""
-    mixed = np.zeros(len(words[0]), np.uint64)
-    for h in words:
-        mixed = (mixed ^ h) * WORD_FACTOR
-        mixed ^= mixed >> np.uint64(32)
-    return mixed
+def extended(hashes: np.ndarray | np.uint64, words: np.ndarray) -> np.ndarray:
+    """The hash of each phrase with one more word, from the hash of the phrase (0 if empty) and of the word."""
+    mixed = (hashes ^ words) * WORD_FACTOR
+    return mixed ^ mixed >> np.uint64(32)
 
 
-def hash_filter(hashes: DataFrame, bits: int) -> np.ndarray:
-    """A filter of 2 to the power ``bits`` bits that knows every ``hash``, and few others."""
-    slots = hashes.select(
-        F.expr(f"shiftright(hash & {(1 << bits) - 1}L, 6)").alias("slot"), F.expr("shiftleft(1L, cast(hash & 63 as int))").alias("bits")
-    )
-    slots = slots.groupBy("slot").agg(F.bit_or("bits").alias("bits")).toArrow()
-    known = np.zeros(1 << bits - 6, np.int64)
-    known[slots["slot"].to_numpy()] = slots["bits"].to_numpy()
-    return known.view(np.uint64)
+class HashFilter:
+    """Knows every hash it was made from, and few others; ``bits`` has two to some power of them, one for each first part of a hash."""
 
+    def __init__(self, bits: np.ndarray):
+        self.bits, self.shift = bits, np.uint64(65 - (8 * len(bits)).bit_length())
 
-def count_phrases(
-    dictionary: DataFrame, shortest: int, longest: int, known: np.ndarray | None = None, known_words: int = 1, texts: bool = True
-) -> DataFrame:
-    """``lang``, ``phrase``, ``words``, ``hash`` and ``f`` of all phrases of ``shortest`` to ``longest`` words in the dictionary.
+    def holds(self, hashes: np.ndarray) -> np.ndarray:
+        at = hashes >> self.shift
+        return (self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
+@dataclass
+class Line:
+    """The tokens of some chunks in one line, with gaps between the chunks: word numbers, -1 for stops and gaps.
+
+    ``at`` lists the places of the chunks' own words, ``times`` and ``chunk``
+    say for every place how often its chunk occurs and which one it is.
+    """
 
-    With a filter ``known`` of frequent phrases of one or two words, phrases
-    that hold any others are left out.  Without ``texts`` phrases are told apart
-    by their hash alone: ``f`` is then the sum over all that share it.
+    ids: np.ndarray
+    at: np.ndarray
+    times: np.ndarray
+    chunk: np.ndarray
+    langs: list[str]
+    words: list[bytes]
+    hashes: np.ndarray
+
+
+def lines(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[Line]:
+    """The chunks of a dictionary (``lang``, ``chunk``, ``own``, ``n``), about ``STEP_TOKENS`` tokens at a time."""
+    numbers, held, size = WordNumbers(), [], 0
+    for batch in batches:
+        for lang, chunk, own, n in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            tokens = chunk.split()
+            held.append((np.fromiter(map(numbers.of(lang).__getitem__, tokens), np.int64, len(tokens)), lang, own, n))
+            size += len(tokens) + 1
+            if size > STEP_TOKENS:
+                yield _line(held, numbers, longest)
+                held, size = [], 0
+                numbers = numbers if len(numbers.words) < MOST_WORDS else WordNumbers()
+    if held:
+        yield _line(held, numbers, longest)
+
+
+def _line(held: list[tuple[np.ndarray, str, int, int]], numbers: WordNumbers, longest: int) -> Line:
+    codes, langs, own, times = zip(*held, strict=True)
+    lengths = np.array([len(c) + 1 for c in codes])
+    ends = np.cumsum(lengths)
+    ids = np.full(ends[-1] + longest, -1)
+    inside = np.ones(ends[-1], bool)
+    inside[ends - 1] = False
+    ids[: ends[-1]][inside] = np.concatenate(codes)
+    place = np.arange(ends[-1]) - np.repeat(ends - lengths, lengths)
+    at = np.flatnonzero((place < np.repeat(own, lengths)) & (ids[: ends[-1]] >= 0))
+    return Line(ids, at, np.repeat(times, lengths), np.repeat(np.arange(len(held)), lengths), langs, numbers.words, np.array(numbers.hashes, np.uint64))
+
+
+def summed(keys: np.ndarray, most: int) -> np.ndarray:
+    """Add up the counts that ``keys`` hold in their last bits, for each hash in the bits before; sums stop at ``most``."""
+    keys, mask = np.sort(keys), np.uint64((1 << most.bit_length()) - 1)
+    if not len(keys):
+        return keys
+    first = np.flatnonzero(np.r_[True, keys[1:] & ~mask != keys[:-1] & ~mask])
+    return keys[first] & ~mask | np.minimum(np.add.reduceat(keys & mask, first), np.uint64(most))
+
+
+def known_phrases(line: Line, longest: int, known: list[HashFilter | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places and hashes of the phrases of 1, 2 and up to ``longest`` words.
+
+    ``known`` has a filter for each length or None; a phrase that it lacks is
+    left out, and so are the longer ones that begin with it or hold such a pair.
+    """
+    at, hashes, linked = line.at, np.uint64(0), np.ones(len(line.ids), bool)
+    if known[1]:
+        one, two = line.ids[:-1], line.ids[1:]
+        pairs = np.flatnonzero((one >= 0) & (two >= 0))
+        linked[pairs] = known[1].holds(extended(extended(np.uint64(0), line.hashes[one[pairs]]), line.hashes[two[pairs]]))
+    for length in range(1, longest + 1):
+        last = line.ids[at + length - 1]
+        on = last >= 0 if length == 1 else (last >= 0) & linked[at + length - 2]
+        at, hashes = at[on], extended(hashes if length == 1 else hashes[on], line.hashes[last[on]])
+        if known[length - 1] and length != 2:
+            on = known[length - 1].holds(hashes)
+            at, hashes = at[on], hashes[on]
+        yield at, hashes
+
+
+def frequent_hashes(dictionary: DataFrame, shortest: int, longest: int, least: int, filter_bits: int, known: HashFilter | None = None) -> HashFilter:
+    """A filter of the hashes of all phrases of ``shortest`` to ``longest`` words that occur ``least`` times.
+
+    With ``known`` words and pairs, phrases that hold others are left out.  The
+    hashes are dealt to parts by their first bits.  A task sends each part one
+    row with its hashes and counts, of which no more than ``least`` matters, and
+    the part returns its own piece of the filter.
     """
+    part_bits, count = max(0, min(10, filter_bits - 3)), least.bit_length()
+    kept, own_bits = 32 + part_bits, filter_bits - part_bits
+    shared = dictionary.sparkSession.sparkContext.broadcast([known, known, *[None] * longest])
+    count_type = np.min_scalar_type(least)
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for line in lines(batches, longest):
+            times = np.minimum(line.times, least).astype(np.uint64)
+            found = list(known_phrases(line, longest, shared.value))[shortest - 1 :]
+            keys = summed(np.concatenate([h >> np.uint64(64 - kept) << np.uint64(count) | times[at] for at, h in found]), least)
+            hashes, times = keys >> np.uint64(count), (keys & np.uint64((1 << count) - 1)).astype(count_type)
+            part, rest = (hashes >> np.uint64(32)).astype(np.int32), hashes.astype(np.uint32)
+            ends = np.searchsorted(part, np.arange((1 << part_bits) + 1, dtype=np.int32)).tolist()
+            spans = [(p, a, b) for p, (a, b) in enumerate(zip(ends[:-1], ends[1:], strict=True)) if b > a]
+            columns = [[p for p, _, _ in spans], [rest[a:b].tobytes() for _, a, b in spans], [times[a:b].tobytes() for _, a, b in spans]]
+            types = (pa.int32(), pa.binary(), pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["part", "hashes", "times"])
+
+    def frequent(rows: pa.Table) -> pa.Table:
+        hashes = np.frombuffer(b"".join(rows["hashes"].to_pylist()), np.uint32).astype(np.uint64)
+        times = np.frombuffer(b"".join(rows["times"].to_pylist()), count_type)
+        keys = summed(hashes << np.uint64(count) | times, least)
+        found = keys[keys & np.uint64((1 << count) - 1) == least] >> np.uint64(count)
+        bits = np.zeros(1 << own_bits, bool)
+        bits[found >> np.uint64(32 - own_bits)] = True
+        return pa.table([rows["part"][:1], pa.array([np.packbits(bits, bitorder="little").tobytes()])], names=["part", "bits"])
+
+    rows = dictionary.select("lang", "chunk", "own", "n").mapInArrow(counted, "part int, hashes binary, times binary")
+    pieces = np.zeros((1 << part_bits, 1 << own_bits - 3), np.uint8)
+    for part, bits in zip(*rows.groupBy("part").applyInArrow(frequent, "part int, bits binary").toArrow().to_pydict().values(), strict=True):
+        pieces[part] = np.frombuffer(bits, np.uint8)
+    return HashFilter(pieces.reshape(-1))
+
+
+def count_phrases(dictionary: DataFrame, known: list[HashFilter]) -> DataFrame:
+    """``lang``, ``phrase``, ``words`` and ``f`` of all phrases in the filters ``known``, one for each number of words."""
     shared = dictionary.sparkSession.sparkContext.broadcast(known)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers, held, size = WordNumbers(), [], 0
-        for batch in batches:
-            for lang, chunk, own, n in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                tokens = chunk.split()
-                held.append((np.fromiter(map(numbers.of(lang).__getitem__, tokens), np.int64, len(tokens)), lang, own, n))
-                size += len(tokens) + 1
-                if size > STEP_TOKENS:
-                    yield from step(held, numbers)
-                    held, size = [], 0
-                    numbers = numbers if len(numbers.words) < MOST_WORDS else WordNumbers()
-        if held:
-            yield from step(held, numbers)
-
-    def step(held: list[tuple[np.ndarray, str, int, int]], numbers: WordNumbers) -> Iterator[pa.RecordBatch]:
-        lengths = np.array([len(h[0]) + 1 for h in held])
-        ends = np.cumsum(lengths)
-        ids = np.full(ends[-1] + longest, -1)
-        inside = np.ones(ends[-1], bool)
-        inside[ends - 1] = False
-        ids[: ends[-1]][inside] = np.concatenate([h[0] for h in held])
-        place = np.arange(ends[-1]) - np.repeat(ends - lengths, lengths)
-        own, times = (np.repeat(np.array([h[i] for h in held]), lengths) for i in (2, 3))
-        at = np.flatnonzero((place < own) & (ids[: ends[-1]] >= 0))
-        hashes = np.array(numbers.hashes, np.uint64)
-        links = linked(ids, hashes)
-        langs, number = np.repeat(np.arange(len(held)), lengths), ids[at]
-        for words in range(1, longest + 1):
-            if words > 1:
-                on = links[at + words - 2] & (ids[at + words - 1] >= 0)
-                at = at[on]
-                number = number[on] * len(numbers.words) + ids[at + words - 1]
-            _, first, number = np.unique(number, return_index=True, return_inverse=True)
-            if words >= shortest and len(at):
-                f = np.bincount(number, times[at]).astype(np.int64)
-                spans = [ids[at[first] + i] for i in range(words)]
-                columns = {"hash": pa.array(hash_of([hashes[x] for x in spans]).view(np.int64)), "f": pa.array(f)}
-                if texts:
-                    named = zip(*(map(numbers.words.__getitem__, x.tolist()) for x in spans), strict=True)
-                    columns["phrase"] = pa.array([b" ".join(w) for w in named], pa.binary())
-                    columns["lang"] = pa.array([held[i][1] for i in langs[at[first]].tolist()])
-                    columns["words"] = pa.array(np.full(len(f), words, np.int32))
-                yield from pa.table(columns).to_batches(100_000)
-
-    def linked(ids: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-        known = shared.value
-        if known is None or not len(hashes):
-            return np.ones(len(ids), bool)
-
-        def holds(*words: np.ndarray) -> np.ndarray:
-            at = hash_of(words) & np.uint64(64 * len(known) - 1)
-            return (known[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool)
-
-        if known_words == 1:
-            frequent = np.append(holds(hashes), False)[ids]
-            return np.append(frequent[:-1] & frequent[1:], False)
-        return np.append(holds(hashes[ids[:-1]], hashes[ids[1:]]), False)
-
-    rows, keys = dictionary.select("lang", "chunk", "own", "n"), ["hash"]
-    schema = "hash long, f long" + texts * ", phrase binary, lang string, words int"
-    if texts:
-        keys = ["lang", F.col("phrase").cast("string").alias("phrase"), "words", "hash"]
-    return rows.mapInArrow(counted, schema).groupBy(*keys).agg(F.sum("f").alias("f"))
+        for line in lines(batches, len(known)):
+            number = np.full(len(line.ids), 0)
+            for length, (at, _) in enumerate(known_phrases(line, len(known), shared.value), 1):
+                _, first, same = np.unique(number[at] * len(line.words) + line.ids[at + length - 1], return_index=True, return_inverse=True)
+                number[at] = same
+                if len(at):
+                    f = np.bincount(same, line.times[at]).astype(np.int64)
+                    named = zip(*(map(line.words.__getitem__, line.ids[at[first] + i].tolist()) for i in range(length)), strict=True)
+                    langs = pa.array([line.langs[i] for i in line.chunk[at[first]].tolist()])
+                    columns = [langs, pa.array([b" ".join(w) for w in named], pa.binary()), pa.array(f)]
+                    yield from pa.table(columns, names=["lang", "phrase", "f"]).to_batches(100_000)
+
+    rows = dictionary.select("lang", "chunk", "own", "n").mapInArrow(counted, "lang string, phrase binary, f long")
+    counts = rows.groupBy("lang", F.col("phrase").cast("string").alias("phrase")).agg(F.sum("f").alias("f"))
+    return counts.select("lang", "phrase", F.size(F.split("phrase", " ")).alias("words"), "f")
 
 
 def frequent_phrases(documents: DataFrame, least: int, most_words: int, filter_bits: int) -> tuple[DataFrame, DataFrame]:
     """All phrases of up to ``most_words`` words that occur ``least`` times, and the words of each language (``n``).
 
-    A phrase is at most as frequent as its parts.  So pairs of frequent words
-    are first summed by their hash, and only phrases whose pairs all reach
-    ``least`` in that sum are then counted by their text.
+    Phrases are first summed by their hash, and only those that reach ``least``
+    in that sum are then counted by their text.  A phrase is at most as frequent
+    as its parts, so words and pairs come first, and longer phrases are summed
+    only if all their pairs are frequent.
     """
     dictionary = staged(chunk_dictionary(documents, most_words - 1), "chunks")
-    words = staged(count_phrases(dictionary, 1, 1), "words")
-    totals = staged(words.groupBy("lang").agg(F.sum("f").alias("n")), "word-totals")
-    frequent = words.where(F.col("f") >= least)
-    pairs = count_phrases(dictionary, 2, 2, hash_filter(frequent, filter_bits), 1, texts=False)
-    pairs = hash_filter(pairs.where(F.col("f") >= least), filter_bits)
-    phrases = staged(count_phrases(dictionary, 2, most_words, pairs, 2).where(F.col("f") >= least), "phrases")
-    return frequent.union(phrases).drop("hash"), totals
+    totals = staged(dictionary.groupBy("lang").agg(F.sum(F.col("n") * F.col("own_words")).alias("n")), "word-totals")
+    short = frequent_hashes(dictionary, 1, 2, least, filter_bits)
+    long = frequent_hashes(dictionary, 3, most_words, least, filter_bits, short) if most_words > 2 else None
+    phrases = count_phrases(dictionary, [short, short, *[long] * (most_words - 2)])
+    return staged(phrases.where(F.col("f") >= least), "phrases"), totals
 
 
 def mine_phrases(
